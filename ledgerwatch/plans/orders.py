@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.calendar import (
@@ -377,3 +377,24 @@ def run_orphan_billed_orders(
     t = Tables(spark, root)
     rows = orphan_billed_orders(billed_order_first_seen(t.bill_orders, t.bill_flows, months, since), t.wms_orders)
     return append_table(rows, _report_dir(spark, "orphan_orders", report_dir))
+
+
+def top_mismatch_customers(history: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customers with the largest total absolute fee gap over the
+    mismatch history (ties by customer code, NULL last), ranked 1..n."""
+    gap = F.abs(F.col("wms_money") - (F.col("out_money") - F.col("in_money")))
+    per_customer = history.groupBy("customer_code").agg(
+        F.count(F.lit(1)).alias("mismatch_rows"), F.sum(gap).cast("decimal(38,4)").alias("abs_gap")
+    )
+    order = [F.col("abs_gap").desc(), F.col("customer_code").asc_nulls_last()]
+    top = per_customer.orderBy(*order).limit(n)
+    # The window sees only the n rows left after the limit.
+    return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def run_top_mismatch_customers(spark: SparkSession, root: str, first_run="2020-05-03", last_run="2021-01-02") -> DataFrame:
+    t = Tables(spark, root)
+    history = fee_mismatch_history(
+        t.wms_orders, t.bil_business, t.bil_income, t.bill_orders, t.bill_flows, first_run, last_run
+    )
+    return top_mismatch_customers(history)

@@ -33,7 +33,10 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it reliably (cuts the lineage)."""
+    """Compute ``df`` once and store it reliably in the checkpoint folder (cuts the lineage)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(workspace(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
 
 
