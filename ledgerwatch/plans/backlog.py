@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerwatch.functions.calendar import as_date, date_range, month_of, shift_days, ts_lit, year_month
+from ledgerwatch.functions.calendar import as_date, date_lit, date_range, month_of, shift_days, ts_lit, year_month
 from ledgerwatch.functions.codes import OPEN_CHARGE
 from ledgerwatch.schemas import BACKLOG_COLUMNS, BILL_FLOWS
-from ledgerwatch.sources.sinks import materialize, read_report, replace_table, workspace
+from ledgerwatch.sources.sinks import materialize, read_report, replace_partitions, replace_table, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 AGE_DAYS = 91
@@ -146,29 +146,98 @@ def advance_backlog(store: BacklogStore, flows: DataFrame, as_of) -> DataFrame:
     return store.write(advance_open_flows(previous, flows, as_of), as_of)
 
 
-def replay_backlog(store: BacklogStore, flows: DataFrame, first_run, last_run, work_dir: str) -> DataFrame:
-    """Run the daily step for every date of [first_run, last_run] in order, from an
-    empty state before ``first_run``. Dates whose snapshot is already complete
-    are skipped, so a stopped replay resumes from its latest snapshot.
-
-    The open flows are copied once, partitioned by shard, so each step reads
-    only the shards it needs instead of the whole ledger.
+def backlog_entry_days(flows: DataFrame, first_run, last_run, previous: DataFrame | None = None) -> DataFrame:
+    """For a replay of the daily step over [first_run, last_run] that starts from
+    ``previous`` (empty when None), the first run date on which each backlog row
+    is in the state. Rows never leave once in: over a fixed ledger each state
+    contains the one before it. So the state of run date D is the rows whose
+    entry day is at most D, and every snapshot follows from one table.
+
+    A flow f (open, day a = date(AddTime)) enters
+      * by (b) on D = a + 91 when it is filed in its own month's shard, or
+      * by (a) on the first D with a + 92 <= D, its order tracked by D - 1 and
+        its shard among the state's AddTime months by D - 1.
+    An order is tracked from the first (b) entry of one of its flows; a month is
+    in the state from the earliest entry of a row with an AddTime in it. Month
+    entries feed flow entries, so they are found by iterating over the few
+    months until nothing moves (each round can only make entries earlier).
     """
+    spark = flows.sparkSession
+    first, last = as_date(first_run), as_date(last_run)
+    start = shift_days(first, -1)
+    horizon = shift_days(last, -AGE_DAYS + 1)
+    open_flows = flows.where(
+        (F.col("ChargeType") == OPEN_CHARGE) & (F.col("AddTime") < ts_lit(horizon))
+    ).select("shard_month", *BACKLOG_COLUMNS)
+    day = F.to_date("AddTime")
+    own_shard = F.col("shard_month") == year_month("AddTime")
+    b_day = F.date_add(day, AGE_DAYS)
+    by_b = F.when(own_shard & (b_day >= date_lit(first)) & (b_day <= date_lit(last)), b_day)
+    staged = open_flows.withColumn("day", day).withColumn("month", year_month("AddTime")).withColumn("b_entry", by_b)
+    tracked = staged.where(F.col("b_entry").isNotNull()).groupBy("OrderNumber").agg(
+        F.min("b_entry").alias("tracked_from")
+    )
+    initial_months: dict[int, object] = {}
+    if previous is not None:
+        prev_orders = previous.select("OrderNumber").distinct().withColumn("tracked_from", date_lit(start))
+        tracked = tracked.unionByName(prev_orders).groupBy("OrderNumber").agg(F.min("tracked_from").alias("tracked_from"))
+        # Months of the starting state: at most one per month of history.
+        initial_months = {r[0]: start for r in previous.select(year_month("AddTime")).distinct().collect()}
+    flows_in = materialize(staged.join(tracked, "OrderNumber", "left"))
+    months = dict(initial_months)
+    while True:
+        if months:
+            pairs = [x for m, dday in sorted(months.items()) for x in (F.lit(m), date_lit(dday))]
+            shard_in = F.element_at(F.create_map(*pairs), F.col("shard_month"))
+        else:
+            shard_in = F.lit(None).cast("date")
+        by_a = F.greatest(
+            date_lit(first), F.date_add("tracked_from", 1), F.date_add(shard_in, 1), F.date_add("day", AGE_DAYS + 1)
+        )
+        by_a = F.when(F.col("tracked_from").isNotNull() & shard_in.isNotNull(), by_a)
+        entry = F.least(F.col("b_entry"), by_a)
+        entered = flows_in.withColumn("entry", entry).where(F.col("entry") <= date_lit(last))
+        found = {r[0]: r[1] for r in entered.groupBy("month").agg(F.min("entry")).collect()}
+        updated = dict(found)
+        for m, dday in initial_months.items():
+            updated[m] = min(dday, updated.get(m, dday))
+        if updated == months:
+            break
+        months = updated
+    return entered.groupBy(*BACKLOG_COLUMNS).agg(F.min("entry").alias("entry_day"))
+
+
+def replay_backlog(store: BacklogStore, flows: DataFrame, first_run, last_run) -> DataFrame:
+    """The daily step for every date of [first_run, last_run], from an empty state
+    before ``first_run``, writing one snapshot per date. Dates whose snapshot is
+    already complete are kept, so a stopped replay resumes from its latest
+    snapshot; all remaining snapshots are derived in one plan and written in one
+    job (see :func:`backlog_entry_days`)."""
+    spark = flows.sparkSession
     first, last = as_date(first_run), as_date(last_run)
     done = store.latest(before=shift_days(last, 1), since=first)
-    days = [d for d in date_range(first, last) if done is None or d > done]
-    if days:
-        open_copy = flows.where(F.col("ChargeType") == OPEN_CHARGE).select("shard_month", *BACKLOG_COLUMNS)
-        replace_table(open_copy, work_dir, partition_by=["shard_month"], staged=False)
-        opened = flows.sparkSession.read.schema(
-            T.StructType([BILL_FLOWS[c] for c in BACKLOG_COLUMNS] + [BILL_FLOWS["shard_month"]])
-        ).parquet(work_dir)
-        for day in days:
-            if day == first:
-                previous = flows.sparkSession.createDataFrame([], BACKLOG_SCHEMA)
-            else:
-                previous = store.read(shift_days(day, -1))
-            store.write(advance_open_flows(previous, opened, day), day)
+    if done is None or done < last:
+        begin = first if done is None else shift_days(done, 1)
+        previous = None if done is None else materialize(store.read(done))
+        entries = materialize(backlog_entry_days(flows, begin, last, previous))
+        earliest = entries.agg(F.min("entry_day")).first()[0]
+        days = date_range(begin, last)
+        # One writer per snapshot date, so each date is one file rather than one per task.
+        snapshots = entries.select(
+            *BACKLOG_COLUMNS, F.explode(F.sequence("entry_day", date_lit(last))).alias("snapshot_date")
+        ).repartition("snapshot_date")
+        present = [] if earliest is None else [d for d in days if d >= earliest]
+        replace_partitions(snapshots, store.path, "snapshot_date", days, staged=False, present=present)
+        spark.createDataFrame([(d,) for d in days], "snapshot_date date").write.mode("append").parquet(store.progress_path)
+    return store.read(last)
+
+
+def replay_backlog_stepwise(store: BacklogStore, flows: DataFrame, first_run, last_run) -> DataFrame:
+    """The same replay run one daily step at a time (a job per date)."""
+    first, last = as_date(first_run), as_date(last_run)
+    for day in date_range(first, last):
+        previous = flows.sparkSession.createDataFrame([], BACKLOG_SCHEMA) if day == first else store.read(shift_days(day, -1))
+        store.write(advance_open_flows(previous, flows, day), day)
     return store.read(last)
 
 
@@ -196,6 +265,5 @@ def run_backfill_open_flows(spark: SparkSession, root: str, start="2020-09-01 00
 def run_backlog_replay(spark: SparkSession, root: str, first_run="2020-08-01", last_run="2020-12-30",
                        backlog_dir: str | None = None) -> DataFrame:
     """Replay the daily backlog over [first_run, last_run] and return the final state."""
-    path = backlog_dir or workspace(spark, "backlog", "replay")
-    store = BacklogStore(spark, path)
-    return replay_backlog(store, Tables(spark, root).bill_flows, first_run, last_run, path + "_open_flows_copy")
+    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "replay"))
+    return replay_backlog(store, Tables(spark, root).bill_flows, first_run, last_run)

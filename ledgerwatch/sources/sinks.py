@@ -41,9 +41,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report table; an absent table reads as empty."""
+    """Read a report table with the columns in ``schema`` order (Spark lists
+    partition columns last); an absent table reads as empty."""
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
     except Exception as exc:  # the table has not been written yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -86,18 +87,23 @@ def replace_partitions(
     column: str,
     values: Iterable,
     staged: bool = True,
+    present: Iterable | None = None,
 ) -> DataFrame:
     """Replace the partitions ``column = v`` for every ``v`` in ``values``.
 
     Rows of ``df`` must fall in the listed partitions. Partitions with new rows
     are swapped in by Spark's dynamic partition overwrite (at job commit);
     listed partitions without new rows are cleared; all others are untouched.
-    Returns the written rows.
+    ``present`` may name the partitions that have rows when the caller knows
+    them, which saves a pass over ``df``. Returns the written rows.
     """
     spark = df.sparkSession
     values = sorted(set(values))
     data = materialize(df) if staged else df
-    present = {r[0] for r in data.select(column).distinct().collect()}
+    if present is None:
+        present = {r[0] for r in data.select(column).distinct().collect()}
+    else:
+        present = set(present)
     stray = present - set(values)
     if stray:
         raise ValueError(f"rows outside the partitions being replaced: {sorted(stray)[:5]}")
