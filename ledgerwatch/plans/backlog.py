@@ -222,10 +222,9 @@ def replay_backlog(store: BacklogStore, flows: DataFrame, first_run, last_run) -
         entries = materialize(backlog_entry_days(flows, begin, last, previous))
         earliest = entries.agg(F.min("entry_day")).first()[0]
         days = date_range(begin, last)
-        # One writer per snapshot date, so each date is one file rather than one per task.
         snapshots = entries.select(
             *BACKLOG_COLUMNS, F.explode(F.sequence("entry_day", date_lit(last))).alias("snapshot_date")
-        ).repartition("snapshot_date")
+        )
         present = [] if earliest is None else [d for d in days if d >= earliest]
         replace_partitions(snapshots, store.path, "snapshot_date", days, staged=False, present=present)
         spark.createDataFrame([(d,) for d in days], "snapshot_date date").write.mode("append").parquet(store.progress_path)

@@ -18,6 +18,7 @@ report as it was; only a plain copy of already computed rows touches it.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,27 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return data
 
 
+# Empty partitions are cleared by concurrent small jobs; a backfill may clear hundreds of days.
+CLEAR_THREADS = 16
+
+
 def _clear_partition(spark: SparkSession, path: str, column: str, value, data_schema: T.StructType) -> None:
     """Replace one partition with no rows."""
     target = f"{path.rstrip('/')}/{column}={_partition_literal(value)}"
-    spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
+    # No partitions: one empty file, no tasks.
+    spark.createDataFrame(spark.sparkContext.emptyRDD(), data_schema).write.mode("overwrite").parquet(target)
+
+
+def _clear_partitions(spark: SparkSession, path: str, column: str, values: list, data_schema: T.StructType) -> None:
+    """Replace each listed partition with no rows. Each clear is its own tiny job
+    touching one folder, so they run side by side from a few driver threads."""
+    if len(values) <= 1:
+        for value in values:
+            _clear_partition(spark, path, column, value, data_schema)
+        return
+    with ThreadPoolExecutor(max_workers=min(CLEAR_THREADS, len(values))) as pool:
+        for done in [pool.submit(_clear_partition, spark, path, column, v, data_schema) for v in values]:
+            done.result()
 
 
 def replace_partitions(
@@ -108,16 +126,17 @@ def replace_partitions(
     if stray:
         raise ValueError(f"rows outside the partitions being replaced: {sorted(stray)[:5]}")
     if present:
+        # Rebalance on the partition column: about one file per partition, and
+        # adaptive execution splits a partition holding a large share of rows.
         (
-            data.write.mode("overwrite")
+            data.hint("rebalance", column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(path)
         )
     data_schema = T.StructType([f for f in data.schema.fields if f.name != column])
-    for value in values:
-        if value not in present:
-            _clear_partition(spark, path, column, value, data_schema)
+    _clear_partitions(spark, path, column, [v for v in values if v not in present], data_schema)
     return data
 
 
@@ -128,7 +147,5 @@ def replace_since(df: DataFrame, path: str, column: str, cutoff, schema: T.Struc
     existing = read_report(spark, path, schema)
     later = [r[0] for r in existing.where(F.col(column) >= F.lit(cutoff)).select(column).distinct().collect()]
     data_schema = T.StructType([f for f in data.schema.fields if f.name != column])
-    for value in later:
-        if value != cutoff:
-            _clear_partition(spark, path, column, value, data_schema)
+    _clear_partitions(spark, path, column, [v for v in later if v != cutoff], data_schema)
     return replace_partitions(data, path, column, [cutoff], staged=False)
