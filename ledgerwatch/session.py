@@ -7,10 +7,21 @@ from pyspark.sql import SparkSession
 # Settings for large inputs: adaptive execution re-plans joins and splits
 # skewed partitions at runtime; ANSI mode makes bad casts and overflow fail
 # loudly; wall-clock times are kept zone-free.
+#
+# Broadcasts: a Parquet scan's size estimate is its compressed file size, and
+# rows take several times that in memory. Estimates are scaled by 4 before the
+# 10 MB planning limit, so only inputs of a few MB on disk are broadcast from
+# estimates; beyond that adaptive execution broadcasts a side only once its
+# shuffle stage has run and its measured size is under 64 MB, and keeps the
+# sort-merge join otherwise.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.sources.fileCompressionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
