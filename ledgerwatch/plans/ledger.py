@@ -288,6 +288,26 @@ def running_account_balance(flows: DataFrame) -> DataFrame:
     )
 
 
+def running_account_balance_by_day(flows: DataFrame) -> DataFrame:
+    """Closing net balance (in minus out) of each account and currency at the end
+    of every day it has flows, with that day's flow count and net.
+
+    Flows are summed per account, currency and day first (map-side), so the
+    running sum is a window over one row per active day of an account: its
+    size follows the calendar, not the account's flow volume.
+    """
+    keyed = flows.where(F.col("AccountCode").isNotNull() & F.col("CurrencyCode").isNotNull())
+    acct = ["AccountCode", "CurrencyCode"]
+    days = keyed.groupBy(*acct, F.to_date("AddTime").alias("flow_date")).agg(
+        F.count(F.lit(1)).alias("flow_count"),
+        F.sum(signed("FlowType", "Amount", MONEY_IN, MONEY_OUT)).cast(MONEY_WIDE).alias("day_net"),
+    )
+    to_date = Window.partitionBy(*acct).orderBy("flow_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select(
+        *acct, "flow_date", "flow_count", "day_net", F.sum("day_net").over(to_date).cast(MONEY_WIDE).alias("closing_net")
+    )
+
+
 # -- shard hygiene -------------------------------------------------------------------
 
 def misrouted_flows(flows: DataFrame) -> DataFrame:
@@ -417,6 +437,10 @@ def run_running_account_balance(spark: SparkSession, root: str) -> DataFrame:
     return running_account_balance(Tables(spark, root).bill_flows)
 
 
+def run_running_account_balance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return running_account_balance_by_day(Tables(spark, root).bill_flows)
+
+
 def run_misrouted_flows(spark: SparkSession, root: str) -> DataFrame:
     return misrouted_flows(Tables(spark, root).bill_flows)
 

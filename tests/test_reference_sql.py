@@ -63,6 +63,7 @@ QUERIES = {
     "balance_rollforward_history": ledger.run_balance_rollforward_history,
     "daily_ledger_totals": ledger.run_daily_ledger_totals,
     "running_account_balance": ledger.run_running_account_balance,
+    "running_account_balance_by_day": ledger.run_running_account_balance_by_day,
     "top_mismatch_customers": orders.run_top_mismatch_customers,
     "duplicate_charges_all": ledger.run_duplicate_charges_all,
     "return_fee_by_carrier": returns.run_return_fee_by_carrier,
