@@ -57,3 +57,46 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     An aggregate and a semi join, so no key's rows meet in one window task."""
     top = df.groupBy(key).agg(F.max(order).alias(order))
     return df.join(top, [key, order], "left_semi")
+
+
+# Largest key set broadcast to filter a big table before it is shuffled.
+SMALL_KEY_ROWS = 1_000_000
+SMALL_KEY_BYTES = 64 * 1024 * 1024
+
+
+def small_key_set(keys: DataFrame, key: str, max_rows: int | None = None,
+                  max_bytes: int | None = None) -> DataFrame | None:
+    """The distinct non-NULL values of ``keys[key]`` (as column ``_key``) when
+    they are proven small, else None: at most ``max_rows`` non-NULL rows taking
+    at most ``max_bytes`` as UTF-8 text (defaults :data:`SMALL_KEY_ROWS`,
+    :data:`SMALL_KEY_BYTES`). Repeated keys count each time, so the bound only
+    overstates the distinct set.
+
+    The check is one aggregate over ``keys``: each task sends Spark's driver a
+    single partial count, whatever the size of ``keys``.
+    """
+    max_rows = SMALL_KEY_ROWS if max_rows is None else max_rows
+    max_bytes = SMALL_KEY_BYTES if max_bytes is None else max_bytes
+    present = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    row = present.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length(F.col("_key").cast("string"))).alias("chars")
+    ).first()
+    if row["n"] > max_rows or (row["chars"] or 0) * 4 > max_bytes:
+        return None
+    return present.distinct()
+
+
+def restrict_to_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``big_key`` occurs in ``keys[key]``, for a ``big``
+    that is about to meet ``keys`` in an equi-join on these columns anyway.
+
+    When the key set is proven small (:func:`small_key_set`) it is broadcast
+    and applied by a semi join inside ``big``'s scan stage, so only matching
+    rows reach the later shuffle. Otherwise ``big`` is returned unchanged and
+    the caller's join does the same filtering after its shuffle. NULL keys
+    never match an equi-join, so dropping them changes no result.
+    """
+    small = small_key_set(keys, key)
+    if small is None:
+        return big
+    return big.join(F.broadcast(small), big[big_key] == small["_key"], "left_semi")

@@ -24,6 +24,7 @@ from ledgerwatch.functions.calendar import (
     year_month,
 )
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, ORDER_LABEL, when_type
+from ledgerwatch.operators.relational import restrict_to_keys
 from ledgerwatch.schemas import MONEY_SUM
 from ledgerwatch.sources.sinks import append_table, replace_partitions, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
@@ -36,10 +37,20 @@ MISMATCH_COLUMNS = [
 UNSYNCED_COLUMNS = ["dtdate", "customer_code", "ds_code", "order_code", "bb_charge_time"]
 
 
-def _fee_lines(orders: DataFrame, business: DataFrame, income: DataFrame, how: str) -> DataFrame:
-    """Orders joined to their fee headers and then (left) to the headers' lines."""
+def _fee_lines(orders: DataFrame, business: DataFrame, income: DataFrame, how: str, small: str) -> DataFrame:
+    """Orders joined to their fee headers and then (left) to the headers' lines.
+
+    ``small`` names the side cut down by a time window ("orders" or
+    "headers"): the other tables are first restricted to its keys
+    (:func:`restrict_to_keys`), so a day's report does not shuffle whole tables.
+    """
     headers = business.select("bb_id", "bb_refer_code", "bb_charge_time")
     lines = income.select("bb_id", "bi_amount", "create_currency_code")
+    if small == "orders":
+        headers = restrict_to_keys(headers, "bb_refer_code", orders, "order_code")
+    else:
+        orders = restrict_to_keys(orders, "order_code", headers, "bb_refer_code")
+    lines = restrict_to_keys(lines, "bb_id", headers, "bb_id")
     joined = orders.join(headers, orders["order_code"] == headers["bb_refer_code"], how)
     return joined.join(lines, "bb_id", "left")
 
@@ -54,6 +65,14 @@ def _flow_totals(flows: DataFrame, keys: list[str]) -> DataFrame:
 
 # -- order fee totals --------------------------------------------------------------
 
+def shipped_orders(orders: DataFrame, as_of) -> DataFrame:
+    """Orders shipped on day D-2."""
+    d = as_date(as_of)
+    return orders.where(
+        (F.col("ship_time") >= ts_lit(shift_days(d, -2))) & (F.col("ship_time") < ts_lit(shift_days(d, -1)))
+    ).select("order_id", "order_code", "customer_code", "warehouse_id", "ship_time")
+
+
 def order_fee_totals(orders: DataFrame, business: DataFrame, income: DataFrame, as_of) -> DataFrame:
     """Warehouse fee total per order shipped on day D-2.
 
@@ -62,11 +81,7 @@ def order_fee_totals(orders: DataFrame, business: DataFrame, income: DataFrame,
     with NULL currency and amount. Two orders sharing a code each take all of
     that code's lines.
     """
-    d = as_date(as_of)
-    shipped = orders.where(
-        (F.col("ship_time") >= ts_lit(shift_days(d, -2))) & (F.col("ship_time") < ts_lit(shift_days(d, -1)))
-    ).select("order_id", "order_code", "customer_code", "warehouse_id", "ship_time")
-    lines = _fee_lines(shipped, business, income, "left")
+    lines = _fee_lines(shipped_orders(orders, as_of), business, income, "left", "orders")
     return lines.groupBy(*FEE_KEYS).agg(F.sum("bi_amount").cast(MONEY_SUM).alias("order_amount")).select(
         "warehouse_id", "customer_code", F.lit(ORDER_LABEL).alias("ds_code"), "order_code",
         "ship_time", "create_currency_code", "order_amount",
@@ -75,20 +90,25 @@ def order_fee_totals(orders: DataFrame, business: DataFrame, income: DataFrame,
 
 # -- ledger order totals -----------------------------------------------------------
 
-def ledger_order_totals(bill_orders: DataFrame, flows: DataFrame, as_of) -> DataFrame:
+def ledger_order_totals(bill_orders: DataFrame, flows: DataFrame, as_of, codes: DataFrame | None = None) -> DataFrame:
     """Ledger money in and out per (shard_month, OrderNumber) for billing orders
     received since D-7, in the shards of D-2 and D-7.
 
     Every (order row, flow) pair counts, so an order row repeated k times counts
     its flows k times. Flows are summed per order before the join, which gives
-    the same totals while shuffling one row per order instead of every flow.
+    the same totals while shuffling one row per order instead of every flow;
+    they are also restricted to the received orders' numbers first. With
+    ``codes`` (a frame with column ``order_code``) only those orders are kept.
     """
     d = as_date(as_of)
     shards = {month_of(shift_days(d, -2)), month_of(shift_days(d, -7))}
     received = read_month_shards(bill_orders, shards).where(
         F.col("AddTime") >= ts_lit(shift_days(d, -7))
     ).select("shard_month", "OrderNumber")
-    totals = _flow_totals(read_month_shards(flows, shards), ["shard_month", "OrderNumber"])
+    if codes is not None:
+        received = restrict_to_keys(received, "OrderNumber", codes, "order_code")
+    shard_flows = restrict_to_keys(read_month_shards(flows, shards), "OrderNumber", received, "OrderNumber")
+    totals = _flow_totals(shard_flows, ["shard_month", "OrderNumber"])
     return (
         received.join(totals, ["shard_month", "OrderNumber"], "left")
         .groupBy("shard_month", "OrderNumber")
@@ -129,9 +149,11 @@ def fee_mismatch(fee_totals: DataFrame, ledger_totals: DataFrame, as_of) -> Data
 
 
 def fee_mismatch_for(t: Tables, as_of) -> DataFrame:
+    """The report of one run date; only the ledger orders of the day's shipped
+    order codes are totalled (the inner join keeps no others)."""
     return fee_mismatch(
         order_fee_totals(t.wms_orders, t.bil_business, t.bil_income, as_of),
-        ledger_order_totals(t.bill_orders, t.bill_flows, as_of),
+        ledger_order_totals(t.bill_orders, t.bill_flows, as_of, codes=shipped_orders(t.wms_orders, as_of)),
         as_of,
     )
 
@@ -152,7 +174,7 @@ def fee_mismatch_history(
         (F.col("ship_time") >= ts_lit(shift_days(first, -2))) & (F.col("ship_time") < ts_lit(shift_days(last, -1)))
     ).select("order_id", "order_code", "customer_code", "warehouse_id", "ship_time")
     fees = (
-        _fee_lines(shipped, business, income, "left")
+        _fee_lines(shipped, business, income, "left", "orders")
         .groupBy(*FEE_KEYS)
         .agg(F.sum("bi_amount").cast(MONEY_SUM).alias("order_amount"))
         .withColumn("dtdate", F.to_date("ship_time"))
@@ -160,8 +182,11 @@ def fee_mismatch_history(
     )
     shard_lo, shard_hi = month_of(shift_days(first, -7)), month_of(shift_days(last, -2))
     shard_range = (F.col("shard_month") >= shard_lo) & (F.col("shard_month") <= shard_hi)
-    order_rows = bill_orders.where(shard_range).select("shard_month", "OrderNumber", "AddTime")
-    totals = _flow_totals(flows.where(shard_range), ["shard_month", "OrderNumber"])
+    order_rows = restrict_to_keys(
+        bill_orders.where(shard_range).select("shard_month", "OrderNumber", "AddTime"), "OrderNumber", shipped, "order_code"
+    )
+    totals = _flow_totals(restrict_to_keys(flows.where(shard_range), "OrderNumber", order_rows, "OrderNumber"),
+                          ["shard_month", "OrderNumber"])
     ledger_rows = order_rows.join(totals, ["shard_month", "OrderNumber"], "left")
     cond = (
         (fees["order_code"] == ledger_rows["OrderNumber"])
@@ -195,7 +220,7 @@ def fee_mismatch_by_currency(
     keys = ["warehouse_id", "customer_code", "order_code", "bb_charge_time", "create_currency_code"]
     charged = business.where((F.col("bb_charge_time") >= lo) & (F.col("bb_charge_time") < hi))
     fees = (
-        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner")
+        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner", "headers")
         .groupBy(*keys)
         .agg(F.sum("bi_amount").cast(MONEY_SUM).alias("order_amount"))
     )
@@ -203,7 +228,9 @@ def fee_mismatch_by_currency(
     received = read_month_shards(bill_orders, shard).where(
         (F.col("AddTime") >= lo) & (F.col("AddTime") < hi)
     ).select("shard_month", "OrderNumber", "CurrencyCode")
-    totals = _flow_totals(read_month_shards(flows, shard), ["shard_month", "OrderNumber"])
+    received = restrict_to_keys(received, "OrderNumber", charged, "bb_refer_code")
+    shard_flows = restrict_to_keys(read_month_shards(flows, shard), "OrderNumber", received, "OrderNumber")
+    totals = _flow_totals(shard_flows, ["shard_month", "OrderNumber"])
     ledger = (
         received.join(totals, ["shard_month", "OrderNumber"], "left")
         .groupBy("OrderNumber", "CurrencyCode")
@@ -225,7 +252,7 @@ def fee_mismatch_by_currency(
 def _charged_fee_keys(orders, business, income, lo, hi) -> DataFrame:
     charged = business.where((F.col("bb_charge_time") >= lo) & (F.col("bb_charge_time") < hi))
     return (
-        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner")
+        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner", "headers")
         .select("warehouse_id", "customer_code", "order_code", "bb_charge_time", "create_currency_code")
         .distinct()
     )
@@ -240,6 +267,7 @@ def unsynced_orders(orders, business, income, bill_orders, as_of) -> DataFrame:
     billed = read_month_shards(bill_orders, shards).where(
         F.col("AddTime") >= ts_lit(shift_days(d, -13))
     ).select("OrderNumber")
+    billed = restrict_to_keys(billed, "OrderNumber", fees, "order_code")
     missing = fees.join(billed, fees["order_code"] == billed["OrderNumber"], "left_anti")
     return missing.select(
         date_lit(shift_days(d, -3)).alias("dtdate"), "customer_code",
@@ -259,6 +287,7 @@ def unsynced_orders_history(orders, business, income, bill_orders, first_run, la
     billed = bill_orders.where(
         (F.col("shard_month") >= shard_lo) & (F.col("shard_month") <= shard_hi)
     ).select("OrderNumber", "shard_month", "AddTime")
+    billed = restrict_to_keys(billed, "OrderNumber", fees, "order_code")
     cond = (
         (fees["order_code"] == billed["OrderNumber"])
         & (billed["AddTime"] >= fees["since_day"].cast("timestamp_ntz"))
