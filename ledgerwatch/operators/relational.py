@@ -86,6 +86,14 @@ def small_key_set(keys: DataFrame, key: str, max_rows: int | None = None,
     return present.distinct()
 
 
+def semi_join_keys(big: DataFrame, big_key: str, small: DataFrame | None) -> DataFrame:
+    """Rows of ``big`` whose ``big_key`` is in a key set from :func:`small_key_set`,
+    by a broadcast semi join; ``big`` unchanged when the set is None (not small)."""
+    if small is None:
+        return big
+    return big.join(F.broadcast(small), big[big_key] == small["_key"], "left_semi")
+
+
 def restrict_to_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``big`` whose ``big_key`` occurs in ``keys[key]``, for a ``big``
     that is about to meet ``keys`` in an equi-join on these columns anyway.
@@ -96,7 +104,4 @@ def restrict_to_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str) ->
     the caller's join does the same filtering after its shuffle. NULL keys
     never match an equi-join, so dropping them changes no result.
     """
-    small = small_key_set(keys, key)
-    if small is None:
-        return big
-    return big.join(F.broadcast(small), big[big_key] == small["_key"], "left_semi")
+    return semi_join_keys(big, big_key, small_key_set(keys, key))
