@@ -1,9 +1,14 @@
 """One run date of the daily reconciliation: the four daily reports, each
-written on its own so one failing report leaves the others' content intact."""
+written on its own so one failing report leaves the others' content intact.
+
+The reports share no output and are submitted side by side from driver
+threads, so the small jobs of one report (key checks, writes of single days)
+overlap with the scans of the others instead of leaving executors idle."""
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,12 +41,13 @@ def run_daily_reconciliation(spark: SparkSession, root: str, as_of="2020-10-04",
     }
     summary: list[tuple[str, dt.date, int]] = []
     failures: dict[str, Exception] = {}
-    for name in REPORTS:
-        day, step = steps[name]
-        try:
-            summary.append((name, day, step().count()))
-        except Exception as exc:  # keep writing the other reports, then report the failure
-            failures[name] = exc
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        running = {name: pool.submit(lambda step=steps[name][1]: step().count()) for name in REPORTS}
+        for name in REPORTS:
+            try:
+                summary.append((name, steps[name][0], running[name].result()))
+            except Exception as exc:  # the other reports are still written; the failure is raised after
+                failures[name] = exc
     if failures:
         raise ReportFailures(f"reports not written: {sorted(failures)}") from next(iter(failures.values()))
     return spark.createDataFrame(summary, "report string, report_date date, row_count bigint")
