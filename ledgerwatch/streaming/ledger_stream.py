@@ -22,7 +22,7 @@ from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, signed
 from ledgerwatch.plans.ingest import FLOW_COLUMNS, validate_flows
 from ledgerwatch.plans.ledger import DUPLICATE_KEYS
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS, MONEY_SUM, MONEY_WIDE
-from ledgerwatch.sources.sinks import read_report, workspace
+from ledgerwatch.sources.sinks import read_report, replace_partitions, workspace
 from ledgerwatch.sources.tables import read_table
 
 
@@ -127,6 +127,39 @@ def _latest(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFra
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> DataFrame:
+    """Current values from the newest compacted snapshot (if any) and the
+    changelog batches after it; the batch filter prunes older partitions."""
+    snapshots = read_report(spark, f"{out_dir}/snapshots", schema)
+    covered = snapshots.agg(F.max("batch_id")).first()[0]
+    changes = read_report(spark, f"{out_dir}/changes", schema)
+    if covered is None:
+        return _latest(changes, keys, values)
+    base = snapshots.where(F.col("batch_id") == covered)
+    return _latest(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
+
+
+def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> int | None:
+    """Fold the changelog into a snapshot of current values, stamped with the
+    last batch id it covers, and return that id (None without batches).
+
+    Readers then read that snapshot and only the batches after it, so their
+    cost follows the number of keys, not the stream's age. A snapshot is
+    written once per id; compacting again without new batches writes nothing.
+    """
+    changes = read_report(spark, f"{out_dir}/changes", schema)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    done = read_report(spark, f"{out_dir}/snapshots", schema).agg(F.max("batch_id")).first()[0]
+    if done is not None and done >= last:
+        return done
+    current = _current(spark, out_dir, schema, keys, values)
+    rows = current.withColumn("batch_id", F.lit(last).cast("long")).select(*schema.fieldNames())
+    replace_partitions(rows, f"{out_dir}/snapshots", "batch_id", [last])
+    return last
+
+
 # -- duplicate groups -------------------------------------------------------------------
 
 def stream_duplicate_charges(flows: DataFrame, out_dir: str, until_done: bool = True):
@@ -140,13 +173,19 @@ def stream_duplicate_charges(flows: DataFrame, out_dir: str, until_done: bool =
     )
 
 
+DUPLICATE_CHANGES_SCHEMA = T.StructType(
+    [BILL_FLOWS[k] for k in DUPLICATE_KEYS]
+    + [BILL_FLOWS["FlowId"], T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def compact_duplicate_changes(spark: SparkSession, out_dir: str) -> int | None:
+    return compact_changelog(spark, out_dir, DUPLICATE_CHANGES_SCHEMA, [*DUPLICATE_KEYS, "FlowId"], ["n"])
+
+
 def duplicate_groups(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current duplicate groups: repeat count and distinct FlowIds per group."""
-    schema = T.StructType(
-        [BILL_FLOWS[k] for k in DUPLICATE_KEYS]
-        + [BILL_FLOWS["FlowId"], T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
-    )
-    current = _latest(read_report(spark, f"{out_dir}/changes", schema), [*DUPLICATE_KEYS, "FlowId"], ["n"])
+    current = _current(spark, out_dir, DUPLICATE_CHANGES_SCHEMA, [*DUPLICATE_KEYS, "FlowId"], ["n"])
     groups = current.groupBy(*DUPLICATE_KEYS).agg(
         F.sum("n").cast("bigint").alias("repeat_cnt"), F.count(F.lit(1)).cast("bigint").alias("distinct_flow_ids")
     )
@@ -181,13 +220,19 @@ def stream_order_match_status(
     )
 
 
+MATCH_CHANGES_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("wms_sum", MONEY_WIDE),
+    T.StructField("ledger_sum", MONEY_WIDE), T.StructField("batch_id", T.LongType()),
+])
+
+
+def compact_match_changes(spark: SparkSession, out_dir: str) -> int | None:
+    return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
+
+
 def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, bill_orders: DataFrame) -> DataFrame:
     """Current match status per code from the streamed sums and the code lists."""
-    schema = T.StructType([
-        T.StructField("code", T.StringType()), T.StructField("wms_sum", MONEY_WIDE),
-        T.StructField("ledger_sum", MONEY_WIDE), T.StructField("batch_id", T.LongType()),
-    ])
-    sums = _latest(read_report(spark, f"{out_dir}/changes", schema), ["code"], ["wms_sum", "ledger_sum"])
+    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
     wms_codes = business.where(F.col("bb_status") == "y").select(F.col("bb_refer_code").alias("code")).distinct()
     ledger_codes = bill_orders.select(F.col("OrderNumber").alias("code")).distinct()
     codes = wms_codes.withColumn("in_wms", F.lit(True)).join(

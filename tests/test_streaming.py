@@ -29,3 +29,22 @@ def test_stream_restart_neither_loses_nor_doubles_rows(spark, odd, tmp_path):
     assert_same_rows(ledger_stream.ingested_flows(spark, out), expected.collect(), None)
     assert_same_rows(ledger_stream.daily_totals_result(spark, totals_out), ledger.daily_ledger_totals(flows).collect())
     assert_same_rows(ledger_stream.duplicate_groups(spark, dup_out), ledger.duplicate_charges_all(flows).collect())
+
+
+def test_compacted_changelog_reads_the_same_current_values(spark, odd, tmp_path):
+    flows = Tables(spark, odd).bill_flows
+    landing = str(tmp_path / "landing")
+    dup_out = str(tmp_path / "dups")
+    assert ledger_stream.compact_duplicate_changes(spark, dup_out) is None
+    covered = []
+    for part in range(3):
+        _land(flows, landing, part)
+        ledger_stream.stream_duplicate_charges(ledger_stream.read_stream(spark, f"{landing}/batch*", BILL_FLOWS), dup_out)
+        if part < 2:
+            covered.append(ledger_stream.compact_duplicate_changes(spark, dup_out))
+            # Compacting again without new batches changes nothing.
+            assert ledger_stream.compact_duplicate_changes(spark, dup_out) == covered[-1]
+    assert covered[0] < covered[1]
+    assert_same_rows(ledger_stream.duplicate_groups(spark, dup_out), ledger.duplicate_charges_all(flows).collect())
+    ledger_stream.compact_duplicate_changes(spark, dup_out)
+    assert_same_rows(ledger_stream.duplicate_groups(spark, dup_out), ledger.duplicate_charges_all(flows).collect())
