@@ -11,6 +11,7 @@ same snapshot.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,16 @@ class BacklogStore:
         row = p.agg(F.max("snapshot_date")).first()
         return row[0] if row else None
 
+    def snapshots(self, first, last) -> DataFrame:
+        """Every completed snapshot dated in [first, last], with its ``snapshot_date``.
+        The date filter prunes the snapshot folders before any file is read."""
+        lo, hi = date_lit(as_date(first)), date_lit(as_date(last))
+        schema = T.StructType(list(BACKLOG_SCHEMA.fields) + [T.StructField("snapshot_date", T.DateType())])
+        rows = read_report(self.spark, self.path, schema).where(F.col("snapshot_date").between(lo, hi))
+        # One row per completed date of the range: bounded by the calendar.
+        done = self._progress().where(F.col("snapshot_date").between(lo, hi)).distinct()
+        return rows.join(F.broadcast(done), "snapshot_date", "left_semi").select(*BACKLOG_COLUMNS, "snapshot_date")
+
     def _snapshot_path(self, day) -> str:
         return f"{self.path}/snapshot_date={as_date(day).isoformat()}"
 
@@ -261,8 +272,43 @@ def run_backfill_open_flows(spark: SparkSession, root: str, start="2020-09-01 00
     return store.replace_all(backfill_open_flows(Tables(spark, root).bill_flows, start, end), as_date(end))
 
 
+def _replay_store(spark: SparkSession, root: str, backlog_dir: str | None) -> BacklogStore:
+    """The replay's snapshot store: ``backlog_dir``, or one folder per input
+    folder in the workspace, so a resumed replay never mixes two ledgers."""
+    if backlog_dir:
+        return BacklogStore(spark, backlog_dir)
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return BacklogStore(spark, workspace(spark, "backlog", "replay", tag))
+
+
 def run_backlog_replay(spark: SparkSession, root: str, first_run="2020-08-01", last_run="2020-12-30",
                        backlog_dir: str | None = None) -> DataFrame:
     """Replay the daily backlog over [first_run, last_run] and return the final state."""
-    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "replay"))
+    store = _replay_store(spark, root, backlog_dir)
     return replay_backlog(store, Tables(spark, root).bill_flows, first_run, last_run)
+
+
+# Age of a backlog row on a snapshot date (days since its AddTime); rows enter after 91 days.
+AGE_BUCKETS = (("91-120", 120), ("121-180", 180), ("181-365", 365))
+OLDEST_BUCKET = "over 365"
+
+
+def backlog_age_profile(snapshots: DataFrame) -> DataFrame:
+    """Backlog rows and distinct orders per snapshot date and age bucket: how
+    long the open charges of each run date have been waiting."""
+    age = F.datediff("snapshot_date", F.to_date("AddTime"))
+    bucket = F.lit(OLDEST_BUCKET)
+    for label, upper in reversed(AGE_BUCKETS):
+        bucket = F.when(age <= upper, label).otherwise(bucket)
+    return snapshots.groupBy("snapshot_date", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("backlog_rows"), F.countDistinct("OrderNumber").alias("open_orders")
+    )
+
+
+def run_backlog_age_profile(spark: SparkSession, root: str, first_run="2020-08-01", last_run="2020-12-30",
+                            backlog_dir: str | None = None) -> DataFrame:
+    """Replay (or resume) the backlog over [first_run, last_run], then profile the
+    age of every snapshot's rows."""
+    store = _replay_store(spark, root, backlog_dir)
+    replay_backlog(store, Tables(spark, root).bill_flows, first_run, last_run)
+    return backlog_age_profile(store.snapshots(first_run, last_run))

@@ -52,3 +52,29 @@ def test_empty_previous_gives_only_the_new_day(spark, flows):
     state = backlog.advance_open_flows(empty, flows, "2020-12-30")
     assert state.where("AddTime < TIMESTAMP_NTZ '2020-09-30 00:00:00'").count() == 0
     assert state.where("AddTime >= TIMESTAMP_NTZ '2020-10-01 00:00:00'").count() == 0
+
+
+def _bucket(age):
+    for label, upper in backlog.AGE_BUCKETS:
+        if age <= upper:
+            return label
+    return backlog.OLDEST_BUCKET
+
+
+def test_age_profile_counts_every_snapshot_row_once(spark, flows, tmp_path):
+    from ledgerwatch.functions.calendar import date_range
+
+    store = backlog.BacklogStore(spark, str(tmp_path / "b"))
+    backlog.replay_backlog_stepwise(store, flows, FIRST, LAST)
+    expected = {}
+    for day in date_range(FIRST, LAST):
+        for r in store.read(day).collect():
+            key = (day, _bucket((day - r["AddTime"].date()).days))
+            rows, orders = expected.get(key, (0, set()))
+            expected[key] = (rows + 1, orders | ({r["OrderNumber"]} - {None}))
+    got = {
+        (r["snapshot_date"], r["age_bucket"]): (r["backlog_rows"], r["open_orders"])
+        for r in backlog.backlog_age_profile(store.snapshots(FIRST, LAST)).collect()
+    }
+    assert expected, "the sample range has backlog rows"
+    assert got == {k: (n, len(o)) for k, (n, o) in expected.items()}
