@@ -25,7 +25,7 @@ from ledgerwatch.functions.calendar import (
 )
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, OPEN_CHARGE, signed, when_type
 from ledgerwatch.schemas import MONEY, MONEY_SUM, MONEY_WIDE
-from ledgerwatch.sources.sinks import replace_partitions, replace_since, read_report, workspace
+from ledgerwatch.sources.sinks import materialize, replace_partitions, replace_since, read_report, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 DUPLICATE_KEYS = ["CustomerCode", "OrderNumber", "TypesOfFee", "FlowType", "CurrencyCode", "Amount", "AddTime"]
@@ -258,34 +258,53 @@ def daily_ledger_totals(flows: DataFrame) -> DataFrame:
     )
 
 
-def running_account_balance(flows: DataFrame) -> DataFrame:
+def running_account_balance(flows: DataFrame, parts: int | None = None) -> DataFrame:
     """Running net balance (in minus out) of each account and currency after every
-    flow, ordered by (AddTime, FlowId); exact copies share their value.
-
-    A single window over an account would put all its flows in one task, so the
-    sum is split: totals per account, currency and hour are prefixed-summed
-    (one row per hour), and the window inside one hour adds the rest.
+    flow, ordered by (AddTime, FlowId); rows sharing both share their value.
+
+    A distributed prefix sum, so no account, hour or group of copies meets in
+    one task:
+
+    1. Rows sharing (account, currency, AddTime, FlowId) are folded into one
+       key with their net (map-side, so a large group of copies costs one
+       partial row per task).
+    2. The keys are range-partitioned in running order; the sampled bounds
+       split even one account's keys over many partitions. The layout is
+       checkpointed, so a recomputation cannot move keys between partitions.
+    3. Each partition's total per account is carried into the later
+       partitions of that account (a window over at most one row per
+       partition), and added to the running sum inside the partition.
+    4. The keys' values are joined back to the rows; adaptive execution splits
+       a key shared by very many rows.
     """
-    keyed = flows.where(F.col("AccountCode").isNotNull() & F.col("CurrencyCode").isNotNull()).withColumn(
-        "net", signed("FlowType", "Amount", MONEY_IN, MONEY_OUT)
-    ).withColumn("bucket", F.date_trunc("hour", F.col("AddTime")))
+    spark = flows.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     acct = ["AccountCode", "CurrencyCode"]
-    buckets = keyed.groupBy(*acct, "bucket").agg(F.sum("net").alias("bucket_net"))
-    before = buckets.withColumn(
-        "carried",
+    order = ["AddTime", "FlowId"]
+    keyed = flows.where(F.col("AccountCode").isNotNull() & F.col("CurrencyCode").isNotNull())
+    peers = keyed.groupBy(*acct, *order).agg(F.sum(signed("FlowType", "Amount", MONEY_IN, MONEY_OUT)).alias("key_net"))
+    ranged = materialize(
+        peers.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*acct, *order]]).withColumn(
+            "part", F.spark_partition_id()
+        )
+    )
+    part_totals = ranged.groupBy(*acct, "part").agg(F.sum("key_net").alias("part_net"))
+    carried = part_totals.select(
+        *acct, "part",
         F.coalesce(
-            F.sum("bucket_net").over(
-                Window.partitionBy(*acct).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("part_net").over(Window.partitionBy(*acct).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
-        ),
-    ).select(*acct, "bucket", "carried")
-    inner = Window.partitionBy(*acct, "bucket").orderBy("AddTime", "FlowId")
-    within = keyed.withColumn("within", F.sum("net").over(inner))
-    return within.join(before, [*acct, "bucket"], "inner").select(
-        "FlowId", "AccountCode", "CurrencyCode", "AddTime", "FlowType", "Amount",
-        (F.col("carried") + F.col("within")).cast(MONEY_WIDE).alias("running_net"),
+        ).alias("carried"),
+    )
+    inside = Window.partitionBy(*acct, "part").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    key_running = ranged.withColumn("within", F.sum("key_net").over(inside)).join(carried, [*acct, "part"]).select(
+        *acct, *order, (F.col("carried") + F.col("within")).cast(MONEY_WIDE).alias("running_net")
     )
+    joined = keyed.join(key_running.select(*[F.col(c).alias(f"_k_{c}") for c in [*acct, *order]], "running_net"),
+                        [keyed[c].eqNullSafe(F.col(f"_k_{c}")) for c in [*acct, *order]])
+    return joined.select("FlowId", "AccountCode", "CurrencyCode", "AddTime", "FlowType", "Amount", "running_net")
 
 
 def running_account_balance_by_day(flows: DataFrame) -> DataFrame:
