@@ -171,7 +171,7 @@ def backlog_entry_days(flows: DataFrame, first_run, last_run, previous: DataFram
     An order is tracked from the first (b) entry of one of its flows; a month is
     in the state from the earliest entry of a row with an AddTime in it. Month
     entries feed flow entries, so they are found by iterating over the few
-    months until nothing moves (each round can only make entries earlier).
+    months until nothing moves (each pass can only make entries earlier).
     """
     spark = flows.sparkSession
     first, last = as_date(first_run), as_date(last_run)
