@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.calendar import year_month
 from ledgerwatch.operators.relational import rows_occurring_once
+from ledgerwatch.schemas import MONEY_SUM
 from ledgerwatch.sources.sinks import replace_table, workspace
 from ledgerwatch.sources.tables import Tables
 
@@ -94,6 +95,25 @@ def _receipt_rows(t: Tables) -> DataFrame:
     return receipts_with_reservations(t.receipts, t.reservation_lines)
 
 
+def receipt_charge_amounts(charges: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Storage charge lines and their total amount per receipt and currency: every
+    charge line covering the receipt (directly or through its reservation) with
+    its full amount, each charge counted once per receipt it covers.
+
+    Charge lines are summed per charge code and currency first, so a code with
+    many lines meets its receipts as one row.
+    """
+    per_code = charges.groupBy("wsc_code", "currency_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("wsc_amount").alias("amount")
+    )
+    pairs = resolved.where(F.col("receiving_code").isNotNull()).select("wsc_code", "receiving_code").distinct()
+    return (
+        pairs.join(per_code, "wsc_code", "inner")
+        .groupBy("receiving_code", "currency_code")
+        .agg(F.sum("lines").cast("bigint").alias("charge_lines"), F.sum("amount").cast(MONEY_SUM).alias("charge_amount"))
+    )
+
+
 def _resolved(t: Tables) -> DataFrame:
     return resolve_storage_charges(t.storage_charges, t.reservation_lines)
 
@@ -129,3 +149,8 @@ def run_unresolved_storage_charges(spark: SparkSession, root: str) -> DataFrame:
 def run_receipt_charge_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return receipt_charge_coverage(t.receipts, _resolved(t))
+
+
+def run_receipt_charge_amounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return receipt_charge_amounts(t.storage_charges, _resolved(t))

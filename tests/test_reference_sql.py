@@ -17,6 +17,7 @@ QUERIES = {
     "flows_without_order": ledger.run_flows_without_order,
     "unresolved_storage_charges": inbound.run_unresolved_storage_charges,
     "receipt_charge_coverage": inbound.run_receipt_charge_coverage,
+    "receipt_charge_amounts": inbound.run_receipt_charge_amounts,
     "manual_receivable_month_totals": receivables.run_manual_receivable_month_totals,
     "unapproved_latest_bills": ledger.run_unapproved_latest_bills,
     "accounts_without_balance": ledger.run_accounts_without_balance,
