@@ -7,9 +7,10 @@ exactly-once: the Parquet file sink commits through its own log, and
 ``foreachBatch`` sinks write each micro-batch idempotently (a replayed batch
 rewrites the same output).
 
-No watermark is used: rows are never dropped as late. The state this keeps is
-one row per output group (day, currency and direction; duplicate candidate;
-order code).
+No watermark is used: rows are never dropped as late. The state kept is one
+row per output group (day, currency and direction; duplicate candidate).
+Order matching keeps no state store: each batch writes additive per-code
+partial sums, looking up only its own keys in the static tables.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, signed
+from ledgerwatch.operators.relational import restrict_to_keys
 from ledgerwatch.plans.ingest import FLOW_COLUMNS, validate_flows
 from ledgerwatch.plans.ledger import DUPLICATE_KEYS
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS, MONEY_SUM, MONEY_WIDE
@@ -127,19 +129,27 @@ def _latest(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFra
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> DataFrame:
+def _summed(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Totals of every key over additive per-batch parts."""
+    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str],
+             fold=_latest) -> DataFrame:
     """Current values from the newest compacted snapshot (if any) and the
-    changelog batches after it; the batch filter prunes older partitions."""
+    changelog batches after it; the batch filter prunes older partitions.
+    ``fold`` combines a key's rows: the latest value, or the sum of parts."""
     snapshots = read_report(spark, f"{out_dir}/snapshots", schema)
     covered = snapshots.agg(F.max("batch_id")).first()[0]
     changes = read_report(spark, f"{out_dir}/changes", schema)
     if covered is None:
-        return _latest(changes, keys, values)
+        return fold(changes, keys, values)
     base = snapshots.where(F.col("batch_id") == covered)
-    return _latest(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
+    return fold(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
 
 
-def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> int | None:
+def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str],
+                      fold=_latest) -> int | None:
     """Fold the changelog into a snapshot of current values, stamped with the
     last batch id it covers, and return that id (None without batches).
 
@@ -154,7 +164,7 @@ def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, k
     done = read_report(spark, f"{out_dir}/snapshots", schema).agg(F.max("batch_id")).first()[0]
     if done is not None and done >= last:
         return done
-    current = _current(spark, out_dir, schema, keys, values)
+    current = _current(spark, out_dir, schema, keys, values, fold)
     rows = current.withColumn("batch_id", F.lit(last).cast("long")).select(*schema.fieldNames())
     replace_partitions(rows, f"{out_dir}/snapshots", "batch_id", [last])
     return last
@@ -197,27 +207,55 @@ def duplicate_groups(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_order_match_status(
     income: DataFrame, flows: DataFrame, business: DataFrame, bill_orders: DataFrame, out_dir: str, until_done: bool = True
 ):
-    """Per-code fee and ledger sums, updated as fee lines and flows stream in;
-    headers and billing orders are read as they stand."""
-    headers = business.where(F.col("bb_status") == "y").select("bb_id", "bb_refer_code")
-    order_keys = bill_orders.select("shard_month", "OrderNumber").distinct()
-    fee_side = income.join(headers, "bb_id", "inner").select(
-        F.col("bb_refer_code").alias("code"),
-        F.col("bi_amount").cast(MONEY_WIDE).alias("wms_amt"),
-        F.lit(None).cast(MONEY_WIDE).alias("ledger_amt"),
-    )
-    ledger_side = flows.join(order_keys, ["shard_month", "OrderNumber"], "inner").select(
-        F.col("OrderNumber").alias("code"),
-        F.lit(None).cast(MONEY_WIDE).alias("wms_amt"),
-        signed("FlowType", "Amount", MONEY_OUT, MONEY_IN).cast(MONEY_WIDE).alias("ledger_amt"),
-    )
-    sums = fee_side.unionByName(ledger_side).groupBy("code").agg(
-        F.sum("wms_amt").alias("wms_sum"), F.sum("ledger_amt").alias("ledger_sum")
+    """Per-code fee and ledger sums, kept current as fee lines and flows stream in;
+    headers and billing orders are read as they stand.
+
+    Each micro-batch looks up only its own keys in the static tables (a
+    size-checked broadcast semi join, :func:`restrict_to_keys`) instead of
+    joining whole tables per batch, and writes its per-code partial sums under
+    its batch id. The sums are additive, so the current value of a code is the
+    total over batches; a replayed batch rewrites its own partition.
+    """
+    fees = income.select(
+        F.lit("fee").alias("side"), "bb_id", "bi_amount",
+        F.lit(None).cast("int").alias("shard_month"), F.lit(None).cast("string").alias("OrderNumber"),
+        F.lit(None).cast("int").alias("FlowType"), F.lit(None).cast(BILL_FLOWS["Amount"].dataType).alias("Amount"),
     )
-    return _run(
-        sums.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out_dir}/changes")),
-        f"{out_dir}/_checkpoints/match", until_done,
+    ledger = flows.select(
+        F.lit("ledger").alias("side"), F.lit(None).cast("bigint").alias("bb_id"),
+        F.lit(None).cast(BIL_INCOME["bi_amount"].dataType).alias("bi_amount"),
+        "shard_month", "OrderNumber", "FlowType", "Amount",
     )
+    headers = business.where(F.col("bb_status") == "y").select("bb_id", "bb_refer_code")
+    order_keys = bill_orders.select("shard_month", "OrderNumber")
+    path = f"{out_dir}/changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        fee_rows = batch.where(F.col("side") == "fee")
+        flow_rows = batch.where(F.col("side") == "ledger")
+        fee_sums = fee_rows.join(restrict_to_keys(headers, "bb_id", fee_rows, "bb_id"), "bb_id", "inner").select(
+            F.col("bb_refer_code").alias("code"),
+            F.col("bi_amount").cast(MONEY_WIDE).alias("wms_sum"),
+            F.lit(None).cast(MONEY_WIDE).alias("ledger_sum"),
+        )
+        known = restrict_to_keys(order_keys, "OrderNumber", flow_rows, "OrderNumber").distinct()
+        ledger_sums = flow_rows.join(known, ["shard_month", "OrderNumber"], "inner").select(
+            F.col("OrderNumber").alias("code"),
+            F.lit(None).cast(MONEY_WIDE).alias("wms_sum"),
+            signed("FlowType", "Amount", MONEY_OUT, MONEY_IN).cast(MONEY_WIDE).alias("ledger_sum"),
+        )
+        parts = _summed(fee_sums.unionByName(ledger_sums), ["code"], ["wms_sum", "ledger_sum"])
+        (
+            parts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+        batch.unpersist()
+
+    return _run(fees.unionByName(ledger).writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/match", until_done)
 
 
 MATCH_CHANGES_SCHEMA = T.StructType([
@@ -227,12 +265,12 @@ MATCH_CHANGES_SCHEMA = T.StructType([
 
 
 def compact_match_changes(spark: SparkSession, out_dir: str) -> int | None:
-    return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
+    return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"], _summed)
 
 
 def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, bill_orders: DataFrame) -> DataFrame:
     """Current match status per code from the streamed sums and the code lists."""
-    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
+    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"], _summed)
     wms_codes = business.where(F.col("bb_status") == "y").select(F.col("bb_refer_code").alias("code")).distinct()
     ledger_codes = bill_orders.select(F.col("OrderNumber").alias("code")).distinct()
     codes = wms_codes.withColumn("in_wms", F.lit(True)).join(

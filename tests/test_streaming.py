@@ -48,3 +48,26 @@ def test_compacted_changelog_reads_the_same_current_values(spark, odd, tmp_path)
     assert_same_rows(ledger_stream.duplicate_groups(spark, dup_out), ledger.duplicate_charges_all(flows).collect())
     ledger_stream.compact_duplicate_changes(spark, dup_out)
     assert_same_rows(ledger_stream.duplicate_groups(spark, dup_out), ledger.duplicate_charges_all(flows).collect())
+
+
+def test_order_matching_over_slices_and_compaction_equals_the_whole_tables(spark, odd, tmp_path):
+    from conftest import duck_rows
+
+    from ledgerwatch.plans import reference_sql
+    from ledgerwatch.schemas import BIL_INCOME
+
+    t = Tables(spark, odd)
+    income_in, flows_in = str(tmp_path / "income"), str(tmp_path / "flows")
+    out = str(tmp_path / "match")
+    for part in range(3):
+        t.bil_income.where(f"bb_id % 3 = {part}").coalesce(1).write.parquet(f"{income_in}/batch{part}")
+        _land(t.bill_flows, flows_in, part)
+        ledger_stream.stream_order_match_status(
+            ledger_stream.read_stream(spark, f"{income_in}/batch*", BIL_INCOME),
+            ledger_stream.read_stream(spark, f"{flows_in}/batch*", BILL_FLOWS),
+            t.bil_business, t.bill_orders, out,
+        )
+        if part == 1:
+            ledger_stream.compact_match_changes(spark, out)
+    got = ledger_stream.order_match_result(spark, out, t.bil_business, t.bill_orders)
+    assert_same_rows(got, duck_rows(odd, reference_sql("order_match_status")))
