@@ -7,10 +7,11 @@ exactly-once: the Parquet file sink commits through its own log, and
 ``foreachBatch`` sinks write each micro-batch idempotently (a replayed batch
 rewrites the same output).
 
-No watermark is used: rows are never dropped as late. The state kept is one
-row per output group (day, currency and direction; duplicate candidate).
-Order matching keeps no state store: each batch writes additive per-code
-partial sums, looking up only its own keys in the static tables.
+No watermark is used: rows are never dropped as late. The daily volume keeps
+one state row per day, currency and direction. Duplicate groups and order
+matching keep no state store: their counts and sums are additive, so each
+batch writes its own partial values under its batch id (order matching looks
+up only the batch's keys in the static tables) and readers add them up.
 """
 
 from __future__ import annotations
@@ -107,26 +108,16 @@ def daily_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- changelog helper -----------------------------------------------------------------
 
-def _changelog_sink(path: str):
-    """foreachBatch sink appending each batch's updated rows under its batch id;
-    a replayed batch overwrites its own partition only."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
-
-
-def _latest(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of every key: its row of the highest batch id."""
-    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _write_parts(parts: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's partial values under its batch id; a replayed
+    batch overwrites its own partition only."""
+    (
+        parts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
 
 def _summed(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -134,23 +125,20 @@ def _summed(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str],
-             fold=_latest) -> DataFrame:
-    """Current values from the newest compacted snapshot (if any) and the
-    changelog batches after it; the batch filter prunes older partitions.
-    ``fold`` combines a key's rows: the latest value, or the sum of parts."""
+def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> DataFrame:
+    """Current totals from the newest compacted snapshot (if any) and the
+    changelog batches after it; the batch filter prunes older partitions."""
     snapshots = read_report(spark, f"{out_dir}/snapshots", schema)
     covered = snapshots.agg(F.max("batch_id")).first()[0]
     changes = read_report(spark, f"{out_dir}/changes", schema)
     if covered is None:
-        return fold(changes, keys, values)
+        return _summed(changes, keys, values)
     base = snapshots.where(F.col("batch_id") == covered)
-    return fold(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
+    return _summed(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
 
 
-def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str],
-                      fold=_latest) -> int | None:
-    """Fold the changelog into a snapshot of current values, stamped with the
+def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> int | None:
+    """Fold the changelog into a snapshot of current totals, stamped with the
     last batch id it covers, and return that id (None without batches).
 
     Readers then read that snapshot and only the batches after it, so their
@@ -164,7 +152,7 @@ def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, k
     done = read_report(spark, f"{out_dir}/snapshots", schema).agg(F.max("batch_id")).first()[0]
     if done is not None and done >= last:
         return done
-    current = _current(spark, out_dir, schema, keys, values, fold)
+    current = _current(spark, out_dir, schema, keys, values)
     rows = current.withColumn("batch_id", F.lit(last).cast("long")).select(*schema.fieldNames())
     replace_partitions(rows, f"{out_dir}/snapshots", "batch_id", [last])
     return last
@@ -173,14 +161,16 @@ def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, k
 # -- duplicate groups -------------------------------------------------------------------
 
 def stream_duplicate_charges(flows: DataFrame, out_dir: str, until_done: bool = True):
-    """Keep counts per duplicate candidate and FlowId current; each batch emits the
-    changed counts to a changelog table. Counting per FlowId keeps every state
-    row small however many copies a group collects."""
-    per_id = flows.groupBy(*DUPLICATE_KEYS, "FlowId").agg(F.count(F.lit(1)).alias("n"))
-    return _run(
-        per_id.writeStream.outputMode("update").foreachBatch(_changelog_sink(f"{out_dir}/changes")),
-        f"{out_dir}/_checkpoints/duplicates", until_done,
-    )
+    """Keep counts per duplicate candidate and FlowId current. Counts are
+    additive, so each batch writes its own counts per candidate and FlowId
+    (aggregated map-side within the batch) under its batch id, and readers add
+    them up: no state store grows with the number of flows, and a replayed
+    batch rewrites its own partition."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*DUPLICATE_KEYS, "FlowId").agg(F.count(F.lit(1)).alias("n"))
+        _write_parts(counts, f"{out_dir}/changes", batch_id)
+
+    return _run(flows.writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/duplicates", until_done)
 
 
 DUPLICATE_CHANGES_SCHEMA = T.StructType(
@@ -245,14 +235,7 @@ def stream_order_match_status(
             F.lit(None).cast(MONEY_WIDE).alias("wms_sum"),
             signed("FlowType", "Amount", MONEY_OUT, MONEY_IN).cast(MONEY_WIDE).alias("ledger_sum"),
         )
-        parts = _summed(fee_sums.unionByName(ledger_sums), ["code"], ["wms_sum", "ledger_sum"])
-        (
-            parts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        _write_parts(_summed(fee_sums.unionByName(ledger_sums), ["code"], ["wms_sum", "ledger_sum"]), path, batch_id)
         batch.unpersist()
 
     return _run(fees.unionByName(ledger).writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/match", until_done)
@@ -265,12 +248,12 @@ MATCH_CHANGES_SCHEMA = T.StructType([
 
 
 def compact_match_changes(spark: SparkSession, out_dir: str) -> int | None:
-    return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"], _summed)
+    return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
 
 
 def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, bill_orders: DataFrame) -> DataFrame:
     """Current match status per code from the streamed sums and the code lists."""
-    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"], _summed)
+    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
     wms_codes = business.where(F.col("bb_status") == "y").select(F.col("bb_refer_code").alias("code")).distinct()
     ledger_codes = bill_orders.select(F.col("OrderNumber").alias("code")).distinct()
     codes = wms_codes.withColumn("in_wms", F.lit(True)).join(
