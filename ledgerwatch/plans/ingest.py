@@ -97,11 +97,20 @@ def to_snake_case_layout(flows: DataFrame) -> DataFrame:
     return flows.select(*[F.col(src).alias(dst) for src, dst in SNAKE_CASE_NAMES.items()])
 
 
-def export_ledger_flows(flows: DataFrame, table: str) -> DataFrame:
+def export_ledger_flows(flows: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Publish the ledger as catalog table ``table`` partitioned by shard_month,
-    replacing it as a whole."""
+    replacing it as a whole.
+
+    The table's files live at ``location`` (default: below the workspace), so a
+    session whose catalog does not know the table yet, such as one with an
+    in-memory catalog, still replaces the earlier files instead of failing on them.
+    """
     spark = flows.sparkSession
-    to_snake_case_layout(flows).write.mode("overwrite").partitionBy("shard_month").format("parquet").saveAsTable(table)
+    path = location or workspace(spark, "catalog", table)
+    (
+        to_snake_case_layout(flows).write.mode("overwrite").partitionBy("shard_month").format("parquet")
+        .option("path", path).saveAsTable(table)
+    )
     return spark.table(table).select(*SNAKE_CASE_NAMES.values())
 
 
