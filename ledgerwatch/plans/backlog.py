@@ -11,7 +11,6 @@ same snapshot.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from ledgerwatch.functions.calendar import as_date, date_lit, date_range, month_of, shift_days, ts_lit, year_month
 from ledgerwatch.functions.codes import OPEN_CHARGE
 from ledgerwatch.schemas import BACKLOG_COLUMNS, BILL_FLOWS
-from ledgerwatch.sources.sinks import materialize, read_report, replace_partitions, replace_table, workspace
+from ledgerwatch.sources.sinks import input_tag, materialize, read_report, replace_partitions, replace_table, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 AGE_DAYS = 91
@@ -253,13 +252,13 @@ def replay_backlog_stepwise(store: BacklogStore, flows: DataFrame, first_run, la
 
 def run_seed_open_flows(spark: SparkSession, root: str, start="2020-09-01", end="2020-09-30", backlog_dir: str | None = None) -> DataFrame:
     """Replace the open-charge backlog with the seeded rows (snapshot dated ``end``)."""
-    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "open_flows"))
+    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "open_flows", input_tag(root)))
     return store.replace_all(seed_open_flows(Tables(spark, root).bill_flows, start, end), end)
 
 
 def run_aged_open_flows(spark: SparkSession, root: str, as_of="2020-12-30", backlog_dir: str | None = None) -> DataFrame:
     """Seed the backlog from September's open flows, then advance it to ``as_of``."""
-    path = backlog_dir or workspace(spark, "backlog", "aged_open_flows")
+    path = backlog_dir or workspace(spark, "backlog", "aged_open_flows", input_tag(root))
     run_seed_open_flows(spark, root, backlog_dir=path)
     store = BacklogStore(spark, path)
     return advance_backlog(store, Tables(spark, root).bill_flows, as_of)
@@ -268,7 +267,7 @@ def run_aged_open_flows(spark: SparkSession, root: str, as_of="2020-12-30", back
 def run_backfill_open_flows(spark: SparkSession, root: str, start="2020-09-01 00:00:00", end="2020-09-30 00:00:00",
                             backlog_dir: str | None = None) -> DataFrame:
     """Replace the backlog with the rebuild from the full ledger for [start, end]."""
-    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "backfill_open_flows"))
+    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "backfill_open_flows", input_tag(root)))
     return store.replace_all(backfill_open_flows(Tables(spark, root).bill_flows, start, end), as_date(end))
 
 
@@ -277,8 +276,7 @@ def _replay_store(spark: SparkSession, root: str, backlog_dir: str | None) -> Ba
     folder in the workspace, so a resumed replay never mixes two ledgers."""
     if backlog_dir:
         return BacklogStore(spark, backlog_dir)
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return BacklogStore(spark, workspace(spark, "backlog", "replay", tag))
+    return BacklogStore(spark, workspace(spark, "backlog", "replay", input_tag(root)))
 
 
 def run_backlog_replay(spark: SparkSession, root: str, first_run="2020-08-01", last_run="2020-12-30",

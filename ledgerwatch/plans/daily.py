@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.calendar import as_date, shift_days
 from ledgerwatch.plans import ledger, orders
-from ledgerwatch.sources.sinks import workspace
+from ledgerwatch.sources.sinks import input_tag, workspace
 
 REPORTS = ("fee_mismatch", "unsynced_orders", "duplicate_charges", "balance_rollforward")
 
@@ -32,7 +32,7 @@ def run_daily_reconciliation(spark: SparkSession, root: str, as_of="2020-10-04",
     same content.
     """
     d = as_date(as_of)
-    base = reports_dir or workspace(spark, "reports")
+    base = reports_dir or workspace(spark, "reports", input_tag(root))
     steps = {
         "fee_mismatch": (shift_days(d, -2), lambda: orders.run_fee_mismatch(spark, root, d, f"{base}/fee_mismatch")),
         "unsynced_orders": (shift_days(d, -3), lambda: orders.run_unsynced_orders(spark, root, d, f"{base}/unsynced_orders")),

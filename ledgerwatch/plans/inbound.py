@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.calendar import year_month
 from ledgerwatch.operators.relational import rows_occurring_once
 from ledgerwatch.schemas import MONEY_SUM
-from ledgerwatch.sources.sinks import replace_table, workspace
+from ledgerwatch.sources.sinks import input_tag, replace_table, workspace
 from ledgerwatch.sources.tables import Tables
 
 RECEIPT_TYPES = (1, 3)
@@ -130,7 +130,7 @@ def run_charged_receipts(spark: SparkSession, root: str, table_dir: str | None =
     """Replace the charged receipt table."""
     t = Tables(spark, root)
     rows = charged_receipts(_receipt_rows(t), _resolved(t))
-    return replace_table(rows, table_dir or workspace(spark, "reports", "charged_receipts"))
+    return replace_table(rows, table_dir or workspace(spark, "reports", "charged_receipts", input_tag(root)))
 
 
 def run_uncharged_receipts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -138,7 +138,7 @@ def run_uncharged_receipts(spark: SparkSession, root: str, table_dir: str | None
     t = Tables(spark, root)
     rows = _receipt_rows(t)
     result = uncharged_receipts(rows, charged_receipts(rows, _resolved(t)))
-    return replace_table(result, table_dir or workspace(spark, "reports", "uncharged_receipts"))
+    return replace_table(result, table_dir or workspace(spark, "reports", "uncharged_receipts", input_tag(root)))
 
 
 def run_unresolved_storage_charges(spark: SparkSession, root: str) -> DataFrame:

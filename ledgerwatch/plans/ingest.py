@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from ledgerwatch.functions.calendar import year_month
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS
-from ledgerwatch.sources.sinks import read_report, workspace
+from ledgerwatch.sources.sinks import input_tag, read_report, workspace
 from ledgerwatch.sources.tables import read_table
 
 FLOW_COLUMNS = [f.name for f in BILL_FLOWS.fields]
@@ -116,12 +116,12 @@ def export_ledger_flows(flows: DataFrame, table: str, location: str | None = Non
 
 def run_ingest_ledger_flows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered flow files under the declared schema and store them validated."""
-    base = out_dir or workspace(spark, "lake", "ledger_flows")
+    base = out_dir or workspace(spark, "lake", "ledger_flows", input_tag(root))
     return ingest_ledger_flows(read_table(spark, root, "bill_flows"), f"{base}/valid", f"{base}/quarantine")
 
 
 def run_ingest_fee_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    base = out_dir or workspace(spark, "lake", "fee_lines")
+    base = out_dir or workspace(spark, "lake", "fee_lines", input_tag(root))
     return ingest_fee_lines(
         read_table(spark, root, "bil_income"), read_table(spark, root, "bil_business"), f"{base}/valid", f"{base}/quarantine"
     )

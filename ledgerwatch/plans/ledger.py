@@ -25,7 +25,7 @@ from ledgerwatch.functions.calendar import (
 )
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, OPEN_CHARGE, signed, when_type
 from ledgerwatch.schemas import MONEY, MONEY_SUM, MONEY_WIDE
-from ledgerwatch.sources.sinks import materialize, replace_partitions, replace_since, read_report, workspace
+from ledgerwatch.sources.sinks import input_tag, materialize, replace_partitions, replace_since, read_report, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 DUPLICATE_KEYS = ["CustomerCode", "OrderNumber", "TypesOfFee", "FlowType", "CurrencyCode", "Amount", "AddTime"]
@@ -385,13 +385,13 @@ DUPLICATE_REPORT_COLUMNS = ["dtdate", *DUPLICATE_KEYS, "repeat_cnt"]
 def run_duplicate_charges(spark: SparkSession, root: str, as_of="2020-10-04", report_dir: str | None = None) -> DataFrame:
     """Store the duplicate charge report of ``as_of`` as that day of the report."""
     result = duplicate_charges(Tables(spark, root).bill_flows, as_of).select(*DUPLICATE_REPORT_COLUMNS)
-    path = report_dir or workspace(spark, "reports", "duplicate_charges")
+    path = report_dir or workspace(spark, "reports", "duplicate_charges", input_tag(root))
     return replace_partitions(result, path, "dtdate", [as_date(as_of)])
 
 
 def run_duplicate_alert_summary(spark: SparkSession, root: str, as_of="2020-10-04", report_dir: str | None = None) -> DataFrame:
     """Write the duplicate report for D-1 and D, then count its rows of the last two days."""
-    path = report_dir or workspace(spark, "reports", "duplicate_charges")
+    path = report_dir or workspace(spark, "reports", "duplicate_charges", input_tag(root))
     for day in (shift_days(as_of, -1), as_date(as_of)):
         run_duplicate_charges(spark, root, day, path)
     flows_schema = Tables(spark, root).bill_flows.schema
@@ -410,7 +410,7 @@ def run_balance_rollforward(spark: SparkSession, root: str, as_of="2020-10-04",
     """Store the roll-forward differences stamped with load date ``as_of``,
     first removing rows loaded on or after that date."""
     result = balance_rollforward_for(Tables(spark, root), as_of).select(*BALANCE_REPORT_COLUMNS)
-    path = report_dir or workspace(spark, "reports", "balance_rollforward")
+    path = report_dir or workspace(spark, "reports", "balance_rollforward", input_tag(root))
     schema = T.StructType(list(result.schema.fields) + [T.StructField("load_date", T.DateType())])
     written = replace_since(result, path, "load_date", as_date(as_of), schema)
     return written.select(*BALANCE_REPORT_COLUMNS)

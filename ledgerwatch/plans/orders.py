@@ -26,7 +26,7 @@ from ledgerwatch.functions.calendar import (
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, ORDER_LABEL, when_type
 from ledgerwatch.operators.relational import restrict_to_keys, semi_join_keys, small_key_set
 from ledgerwatch.schemas import MONEY_SUM
-from ledgerwatch.sources.sinks import append_table, replace_partitions, workspace
+from ledgerwatch.sources.sinks import append_table, input_tag, replace_partitions, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 FEE_KEYS = ["warehouse_id", "customer_code", "order_code", "ship_time", "create_currency_code"]
@@ -345,8 +345,8 @@ def orphan_billed_orders(first_seen: DataFrame, orders: DataFrame) -> DataFrame:
 
 # -- jobs over a folder of tables ---------------------------------------------------
 
-def _report_dir(spark, name, report_dir):
-    return report_dir or workspace(spark, "reports", name)
+def _report_dir(spark, root, name, report_dir):
+    return report_dir or workspace(spark, "reports", name, input_tag(root))
 
 
 def run_order_fee_totals(spark: SparkSession, root: str, as_of="2020-10-04") -> DataFrame:
@@ -363,7 +363,7 @@ def run_fee_mismatch(spark: SparkSession, root: str, as_of="2020-10-04", report_
     """Compute the fee mismatch report of ``as_of`` and store it as day D-2 of the report."""
     day = shift_days(as_of, -2)
     result = fee_mismatch_for(Tables(spark, root), as_of).select(*MISMATCH_COLUMNS)
-    return replace_partitions(result, _report_dir(spark, "fee_mismatch", report_dir), "dtdate", [day])
+    return replace_partitions(result, _report_dir(spark, root, "fee_mismatch", report_dir), "dtdate", [day])
 
 
 def run_fee_mismatch_backfill(
@@ -375,7 +375,7 @@ def run_fee_mismatch_backfill(
         t.wms_orders, t.bil_business, t.bil_income, t.bill_orders, t.bill_flows, first_run, last_run
     ).select(*MISMATCH_COLUMNS)
     days = [shift_days(d, -2) for d in date_range(first_run, last_run)]
-    return replace_partitions(result, _report_dir(spark, "fee_mismatch", report_dir), "dtdate", days)
+    return replace_partitions(result, _report_dir(spark, root, "fee_mismatch", report_dir), "dtdate", days)
 
 
 def run_fee_mismatch_by_currency(spark: SparkSession, root: str, as_of="2020-10-04") -> DataFrame:
@@ -391,7 +391,7 @@ def run_unsynced_orders(spark: SparkSession, root: str, as_of="2020-10-04", repo
     """Compute the unsynced order report of ``as_of`` and store it as day D-3."""
     result = unsynced_orders_for(Tables(spark, root), as_of).select(*UNSYNCED_COLUMNS)
     return replace_partitions(
-        result, _report_dir(spark, "unsynced_orders", report_dir), "dtdate", [shift_days(as_of, -3)]
+        result, _report_dir(spark, root, "unsynced_orders", report_dir), "dtdate", [shift_days(as_of, -3)]
     )
 
 
@@ -403,7 +403,7 @@ def run_unsynced_orders_backfill(
         t.wms_orders, t.bil_business, t.bil_income, t.bill_orders, first_run, last_run
     ).select(*UNSYNCED_COLUMNS)
     days = [shift_days(d, -3) for d in date_range(first_run, last_run)]
-    return replace_partitions(result, _report_dir(spark, "unsynced_orders", report_dir), "dtdate", days)
+    return replace_partitions(result, _report_dir(spark, root, "unsynced_orders", report_dir), "dtdate", days)
 
 
 FIRST_SEEN_MONTHS = (202009, 202010)
@@ -416,7 +416,7 @@ def run_billed_order_first_seen(
     """Append the billed sales orders of ``months`` to the billed-order staging table."""
     t = Tables(spark, root)
     rows = billed_order_first_seen(t.bill_orders, t.bill_flows, months, since)
-    return append_table(rows, table_dir or workspace(spark, "staging", "billed_orders"))
+    return append_table(rows, table_dir or workspace(spark, "staging", "billed_orders", input_tag(root)))
 
 
 def run_orphan_billed_orders(
@@ -425,7 +425,7 @@ def run_orphan_billed_orders(
     """Append billed sales orders unknown to the warehouse to the orphan order report."""
     t = Tables(spark, root)
     rows = orphan_billed_orders(billed_order_first_seen(t.bill_orders, t.bill_flows, months, since), t.wms_orders)
-    return append_table(rows, _report_dir(spark, "orphan_orders", report_dir))
+    return append_table(rows, _report_dir(spark, root, "orphan_orders", report_dir))
 
 
 def top_mismatch_customers(history: DataFrame, n: int = 20) -> DataFrame:

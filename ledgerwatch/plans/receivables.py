@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.calendar import add_months, ts_lit, year_month
 from ledgerwatch.functions.codes import LOG_IN, LOG_OUT
 from ledgerwatch.schemas import MONEY, MONEY_SUM
-from ledgerwatch.sources.sinks import replace_table, workspace
+from ledgerwatch.sources.sinks import input_tag, replace_table, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 # Fee header codes of manually created receivables: other fees and value-added services.
@@ -80,7 +80,7 @@ def run_manual_receivables(spark: SparkSession, root: str, month: int = 202009,
     """Replace the manual receivables table; rows are stored newest bi_add_time first."""
     t = Tables(spark, root)
     rows = manual_receivables(t.bil_income, t.bil_business, t.bill_flows, month)
-    return replace_table(rows, table_dir or workspace(spark, "reports", "manual_receivables"))
+    return replace_table(rows, table_dir or workspace(spark, "reports", "manual_receivables", input_tag(root)))
 
 
 def run_manual_receivable_month_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -92,4 +92,4 @@ def run_fba_fee_lines(spark: SparkSession, root: str, table_dir: str | None = No
     """Replace the marketplace fee table."""
     t = Tables(spark, root)
     rows = fba_fee_lines(t.wms_orders, t.balance_log)
-    return replace_table(rows, table_dir or workspace(spark, "reports", "fba_fee_lines"))
+    return replace_table(rows, table_dir or workspace(spark, "reports", "fba_fee_lines", input_tag(root)))

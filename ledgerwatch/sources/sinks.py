@@ -17,6 +17,7 @@ report as it was; only a plain copy of already computed rows touches it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,13 +27,24 @@ from pyspark.sql import types as T
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder below the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """A folder below the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A session that names none gets one below its warehouse folder
+    (``spark.sql.warehouse.dir``), the catalog's own storage, which every
+    executor reaches as well.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerwatch_work"
     return "/".join([base.rstrip("/"), "ledgerwatch", *parts])
 
 
+def input_tag(root: str) -> str:
+    """A short name for a folder of input tables; default working folders of a
+    job end in it, so runs over different inputs never share state."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and store it reliably in the checkpoint folder (cuts the lineage)."""
     sc = df.sparkSession.sparkContext

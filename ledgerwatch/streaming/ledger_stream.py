@@ -25,7 +25,7 @@ from ledgerwatch.operators.relational import restrict_to_keys
 from ledgerwatch.plans.ingest import FLOW_COLUMNS, validate_flows
 from ledgerwatch.plans.ledger import DUPLICATE_KEYS
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS, MONEY_SUM, MONEY_WIDE
-from ledgerwatch.sources.sinks import read_report, replace_partitions, workspace
+from ledgerwatch.sources.sinks import input_tag, read_report, replace_partitions, workspace
 from ledgerwatch.sources.tables import read_table
 
 
@@ -282,25 +282,25 @@ def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructTyp
 
 
 def run_stream_ledger_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace(spark, "streams", "ledger_ingest")
+    out = out_dir or workspace(spark, "streams", "ledger_ingest", input_tag(root))
     stream_ledger_ingest(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return ingested_flows(spark, out)
 
 
 def run_stream_daily_ledger_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace(spark, "streams", "daily_ledger_totals")
+    out = out_dir or workspace(spark, "streams", "daily_ledger_totals", input_tag(root))
     stream_daily_ledger_totals(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return daily_totals_result(spark, out)
 
 
 def run_stream_duplicate_charges(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace(spark, "streams", "duplicate_charges")
+    out = out_dir or workspace(spark, "streams", "duplicate_charges", input_tag(root))
     stream_duplicate_charges(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return duplicate_groups(spark, out)
 
 
 def run_stream_order_match_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace(spark, "streams", "order_match_status")
+    out = out_dir or workspace(spark, "streams", "order_match_status", input_tag(root))
     business, bill_orders = read_table(spark, root, "bil_business"), read_table(spark, root, "bill_orders")
     stream_order_match_status(
         _table_stream(spark, root, "bil_income", BIL_INCOME),

@@ -71,3 +71,13 @@ def test_order_matching_over_slices_and_compaction_equals_the_whole_tables(spark
             ledger_stream.compact_match_changes(spark, out)
     got = ledger_stream.order_match_result(spark, out, t.bil_business, t.bill_orders)
     assert_same_rows(got, duck_rows(odd, reference_sql("order_match_status")))
+
+
+def test_default_stream_folders_keep_runs_over_different_inputs_apart(spark, sf0001, sf001):
+    from conftest import duck_rows
+
+    from ledgerwatch.plans import reference_sql
+
+    ledger_stream.run_stream_duplicate_charges(spark, sf0001)
+    got = ledger_stream.run_stream_duplicate_charges(spark, sf001)
+    assert_same_rows(got, duck_rows(sf001, reference_sql("duplicate_charges_all")))
