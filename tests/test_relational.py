@@ -40,3 +40,12 @@ def test_daily_reports_are_the_same_without_the_key_restriction(spark, odd, monk
     monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
     whole = sorted(orders.fee_mismatch_for(t, as_of).collect()) + sorted(orders.unsynced_orders_for(t, as_of).collect())
     assert reduced == whole
+
+
+def test_return_fee_lines_are_the_same_without_the_key_restriction(spark, odd, monkeypatch):
+    from ledgerwatch.plans import returns
+
+    reduced = sorted(returns.run_return_fee_lines(spark, odd).collect())
+    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
+    whole = sorted(returns.run_return_fee_lines(spark, odd).collect())
+    assert reduced == whole and len(whole) > 0
