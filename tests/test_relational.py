@@ -49,3 +49,18 @@ def test_return_fee_lines_are_the_same_without_the_key_restriction(spark, odd, m
     monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
     whole = sorted(returns.run_return_fee_lines(spark, odd).collect())
     assert reduced == whole and len(whole) > 0
+
+
+def test_currency_report_is_the_same_without_the_key_restriction(spark, odd, monkeypatch):
+    from ledgerwatch.sources.tables import Tables
+
+    t = Tables(spark, odd)
+
+    def report():
+        return sorted(orders.fee_mismatch_by_currency(
+            t.wms_orders, t.bil_business, t.bil_income, t.bill_orders, t.bill_flows, "2020-08-17"
+        ).collect())
+
+    reduced = report()
+    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
+    assert reduced == report() and len(reduced) > 0
