@@ -8,10 +8,10 @@ draws group likely pairs, pairs are verified by their exact weighted Jaccard
 similarity, and linked documents form classes.
 
 Equal texts are one node throughout. In a band, each node first meets one head
-drawn at random, a different one in each band. Where that leaves several classes
-in a band, all their nodes outside the largest class meet every node of another
-class, so no link between different texts that share a band is lost, while a
-large group of copies never compares all of its pairs.
+drawn at random, a different one in each band, which links most copies. Where
+that leaves several classes in a band, its nodes outside the largest class are
+compared with all others in small cells, so no link between different texts that
+share a band is lost.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ LEAST_DRAWS = round(DRAWS * (LEAST_SIMILARITY - 4 * (LEAST_SIMILARITY * (1 - LEA
 FREQUENCY_BITS = 18
 # Random variables of the sampling are drawn from tables of this many rows.
 TABLE_BITS = 16
+# Bits of the filter that keeps texts outside all pairs from being shuffled (4 MB).
+FILTER_BITS = 25
+# Nodes on either side of a cell.
+CELL_NODES = 500
 # Shingles handled at once, so that a very long text needs little memory.
 CHUNK = 512
 
@@ -103,14 +107,12 @@ def word_hashes(text: str | None) -> np.ndarray:
     return _mix((sums[ends] - sums[starts - 1]) * down[starts])
 
 
-def weighted_shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes in ascending order and their TF-IDF weights.
+def counted_shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingle hashes in ascending order, their numbers and the weight of one occurrence.
 
     A text of fewer than five words is one shingle; one without words has none.
     """
-    if not len(words):
-        return words, np.zeros(0)
-    n = max(len(words) - SHINGLE_WORDS + 1, 1)
+    n = max(len(words) - SHINGLE_WORDS + 1, min(len(words), 1))
     used = min(len(words), SHINGLE_WORDS)
     rarity = idf[_shift(words, 64 - FREQUENCY_BITS).astype(np.int64)]
     hashes, weights = np.zeros(n, np.uint64), np.zeros(n)
@@ -118,7 +120,13 @@ def weighted_shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, n
         hashes += words[place : place + n] * _tables().places[place]
         weights += rarity[place : place + n]
     shingles, first, counts = np.unique(_mix(hashes), return_index=True, return_counts=True)
-    return shingles, counts * weights[first] / used
+    return shingles, counts, weights[first] / max(used, 1)
+
+
+def weighted_shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes in ascending order and their TF-IDF weights."""
+    shingles, counts, weights = counted_shingles(words, idf)
+    return shingles, counts * weights
 
 
 def draw_sketch(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -196,6 +204,30 @@ def _pairs(a: Column | str, b: Column | str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _maybe_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not in ``wanted``, before any shuffle.
+
+    The wanted ids set bits of a bitmap of fixed size, which is small enough to
+    broadcast for any corpus; the caller's join removes what it lets through.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS)
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
+    )
+    position = F.bitmap_bit_position(bit)
+    octet = F.conv(F.hex(F.expr("substring(_bits, cast(_position div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = docs.withColumns({"_part": F.bitmap_bucket_number(bit), "_position": position}).join(
+        F.broadcast(bitmaps), "_part"
+    )
+    return marked.where(octet.bitwiseAND(F.expr("shiftleft(1, cast(_position % 8 as int))")) != 0).select(*docs.columns)
+
+
+def node_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the ``wanted`` doc_ids, one row each."""
+    texts = _maybe_wanted(docs.select(F.col("doc_id").cast("long"), "text"), wanted).join(wanted, "doc_id")
+    return stored(texts.dropDuplicates(["doc_id"]), "candidate-texts")
+
+
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """The pairs (a, b) of node ids whose texts reach the least similarity."""
     agree = F.aggregate(
@@ -205,8 +237,7 @@ def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, idf: np.
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     likely = stored(pairs.where(agree >= LEAST_DRAWS).select("a", "b"), "likely-pairs")
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    texts = stored(texts.dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = node_texts(docs, wanted)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(maxsize=256)
@@ -246,19 +277,79 @@ def connected_classes(links: DataFrame) -> DataFrame:
         links = stored(handed.unionByName(least.withColumnRenamed("m", "v")).distinct(), "links")
 
 
-def _open_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a band but lie in different classes, one node outside the band's largest class."""
+def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of bands that hold several classes: band, node, class_id and the band's ``largest`` class."""
+    classes = connected_classes(links)
     placed = shared.where("size > 2").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     sizes = placed.groupBy("band", "class_id").count()
     largest = sizes.groupBy("band").agg(
         F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count(F.lit(1)).alias("classes")
     )
-    unsettled = placed.join(largest.where("classes > 1"), "band")
-    outside = unsettled.where("class_id != largest").select(
-        "band", F.col("node").alias("other"), F.col("class_id").alias("other_class")
-    )
-    met = unsettled.join(outside, "band").where("class_id != other_class")
-    return met.select(*_pairs("node", "other")).distinct()
+    unsettled = placed.join(largest.where("classes > 1"), "band").select("band", "node", "class_id", "largest")
+    return stored(unsettled, "unsettled-bands")
+
+
+def similarities(rows: list[np.ndarray], others: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of every row with every other, all given by their word hashes.
+
+    Each occurrence of a shingle counts as a feature of its own, so the smaller
+    of two weights is the weight of the common features: a matrix product over
+    the features that several texts have.
+    """
+    features, weights, owners = [], [], []
+    for owner, words in enumerate([*rows, *others]):
+        shingles, counts, own = counted_shingles(words, idf)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        features.append(_mix(np.repeat(shingles, counts) + nth.astype(np.uint64)))
+        weights.append(np.repeat(own, counts))
+        owners.append(np.full(len(nth), owner))
+    totals = np.array([own.sum() for own in weights])
+    owner, weight = np.concatenate(owners), np.concatenate(weights)
+    _, column, times = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    order = order[column[order] >= 0]
+    common = np.zeros((len(rows), len(others)))
+    width = 1024
+    ends = np.searchsorted(column[order], np.arange(0, column.max(initial=0) + 1 + width, width))
+    for start, stop in zip(ends, ends[1:]):
+        own = order[start:stop]
+        block = np.zeros((len(totals), width))
+        block[owner[own], column[own] % width] = np.sqrt(weight[own])
+        common += block[: len(rows)] @ block[len(rows) :].T
+    return common / np.maximum(totals[: len(rows), None] + totals[None, len(rows) :] - common, 1e-12)
+
+
+def _links_in_cells(unsettled: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Links between different classes of a band, at least one for each node and class that have any.
+
+    A band's nodes outside its largest class form one side of a grid and all its
+    nodes the other; each cell holds at most about :data:`CELL_NODES` of either.
+    """
+    texts = node_texts(docs, unsettled.select(F.col("node").alias("doc_id")).distinct())
+    sizes = unsettled.groupBy("band").agg(F.expr(f"cast(count(1) div {CELL_NODES} as int)").alias("last"))
+    placed = unsettled.join(sizes, "band").join(texts.withColumnRenamed("doc_id", "node"), "node")
+    own = F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("last")))
+    columns = ["band", "node", "class_id", "text"]
+    outside = placed.where("class_id != largest").select(*columns, own.alias("row"), every.alias("column"))
+    members = placed.select(*columns, every.alias("row"), own.alias("column"))
+
+    def compare(rows: pa.Table, others: pa.Table) -> pa.Table:
+        found: dict[str, np.ndarray] = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)}
+        if len(rows) and len(others):
+            sides = [[word_hashes(text) for text in side["text"].to_pylist()] for side in (rows, others)]
+            classes = [side["class_id"].to_numpy() for side in (rows, others)]
+            near = (similarities(*sides, idf) >= LEAST_SIMILARITY) & (classes[0][:, None] != classes[1])
+            row, other = np.nonzero(near)
+            _, first = np.unique(np.stack([row, classes[1][other]]), axis=1, return_index=True)
+            found = {"a": rows["node"].to_numpy()[row[first]], "b": others["node"].to_numpy()[other[first]]}
+        return pa.table(found)
+
+    cell = ["band", "row", "column"]
+    members = members.toDF(*members.columns)  # both sides come from one table: give this one names of its own
+    links = outside.groupBy(*cell).cogroup(members.groupBy(*cell)).applyInArrow(compare, "a long, b long")
+    return links.select(*_pairs("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -282,11 +373,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = members.groupBy("band").agg(head.alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(members.join(heads, "band"), "shared-bands")
 
-    first = shared.where("node != head").select(*_pairs("node", "head")).distinct()
-    links = stored(verified_links(first, nodes, docs, idf), "verified-links")
-    classes = connected_classes(links)
-    more = _open_pairs(shared, classes).join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(verified_links(more, nodes, docs, idf))
+    met = shared.where("node != head").select(*_pairs("node", "head")).distinct()
+    links = stored(verified_links(met, nodes, docs, idf), "verified-links")
+    links = links.unionByName(_links_in_cells(_unsettled(shared, links), docs, idf))
     classes = connected_classes(links)
 
     named = nodes.join(classes, "node", "left").select("words_key", F.coalesce("class_id", "node").alias("class_id"))
