@@ -118,10 +118,6 @@ def period_containing_col(ts: Column) -> tuple[Column, Column]:
     return start, end
 
 
-def midnight(date_col: Column) -> Column:
-    """Midnight ``timestamp_ntz`` of a date column."""
-    return date_col.cast("timestamp_ntz")
-
 
 def date_range(start, end) -> list[dt.date]:
     """Every date from ``start`` through ``end`` inclusive."""

@@ -54,11 +54,6 @@ def when_type(type_col: str, value: int, amount: str) -> Column:
     return F.when(F.col(type_col) == value, F.col(amount))
 
 
-def split_by_direction(type_col: str, amount: str, value: int) -> Column:
-    """``amount`` when ``type_col = value``, else 0."""
-    return F.when(F.col(type_col) == value, F.col(amount)).otherwise(F.lit(0).cast("decimal(18,4)"))
-
-
 def signed(type_col: str, amount: str, plus: int, minus: int) -> Column:
     """``+amount`` for type ``plus``, ``-amount`` for type ``minus``, 0 otherwise."""
     return (
@@ -66,16 +61,3 @@ def signed(type_col: str, amount: str, plus: int, minus: int) -> Column:
         .when(F.col(type_col) == minus, -F.col(amount))
         .otherwise(F.lit(0).cast("decimal(18,4)"))
     )
-
-
-def money_sum(col) -> Column:
-    """Exact sum of a money column, as ``decimal(28,4)``."""
-    return F.sum(col).cast(MONEY_SUM)
-
-
-def wide(col) -> Column:
-    return col.cast(MONEY_WIDE)
-
-
-def sum_type(col) -> Column:
-    return col.cast(MONEY_SUM)

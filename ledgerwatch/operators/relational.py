@@ -1,8 +1,8 @@
-"""Set and row-picking operators built from Spark joins and aggregations."""
+"""Set operators built from Spark aggregations."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,90 +18,3 @@ def rows_occurring_once(a: DataFrame, b: DataFrame) -> DataFrame:
     both = a.unionByName(b.select(*cols))
     counted = both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return counted.where(F.col("_n") == 1).select(*cols)
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Column:
-    """Join condition ``left.k <=> right.k'`` over key pairs."""
-    cond = None
-    for lk, rk in keys:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def null_safe_merge(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                    suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL; non-key columns present on both
-    sides get ``suffixes``; key columns appear once, merged."""
-    shared = [c for c in left.columns if c in right.columns and c not in keys]
-    l = left.select(*[F.col(c).alias(f"{c}{suffixes[0]}" if c in shared else c) for c in left.columns])
-    r = right.select(
-        *[F.col(c).alias(f"_rk_{c}") for c in keys],
-        *[F.col(c).alias(f"{c}{suffixes[1]}" if c in shared else c) for c in right.columns if c not in keys],
-    )
-    joined = l.join(r, null_safe_condition(l, r, [(k, f"_rk_{k}") for k in keys]), how)
-    merged = [F.coalesce(F.col(k), F.col(f"_rk_{k}")).alias(k) for k in keys]
-    rest = [c for c in joined.columns if c not in keys and not c.startswith("_rk_")]
-    return joined.select(*merged, *rest)
-
-
-def pick_min_row(df: DataFrame, keys: list[str], values: list[str], prefix: str = "_pick") -> list[Column]:
-    """Aggregate expressions taking ``values`` all from one row of the group: the
-    row whose tuple of ``values`` is smallest (NULL first, text by code point)."""
-    struct = F.min(F.struct(*[F.col(v) for v in values])).alias(prefix)
-    return [struct]
-
-
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Rows belonging to each key's highest ``order`` value (all of them on ties).
-    An aggregate and a semi join, so no key's rows meet in one window task."""
-    top = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(top, [key, order], "left_semi")
-
-
-# Largest key set broadcast to filter a big table before it is shuffled.
-SMALL_KEY_ROWS = 1_000_000
-SMALL_KEY_BYTES = 64 * 1024 * 1024
-
-
-def small_key_set(keys: DataFrame, key: str, max_rows: int | None = None,
-                  max_bytes: int | None = None) -> DataFrame | None:
-    """The distinct non-NULL values of ``keys[key]`` (as column ``_key``) when
-    they are proven small, else None: at most ``max_rows`` non-NULL rows taking
-    at most ``max_bytes`` as UTF-8 text (defaults :data:`SMALL_KEY_ROWS`,
-    :data:`SMALL_KEY_BYTES`). Repeated keys count each time, so the bound only
-    overstates the distinct set.
-
-    The check is one aggregate over ``keys``: each task sends Spark's driver a
-    single partial count, whatever the size of ``keys``.
-    """
-    max_rows = SMALL_KEY_ROWS if max_rows is None else max_rows
-    max_bytes = SMALL_KEY_BYTES if max_bytes is None else max_bytes
-    present = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
-    row = present.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.length(F.col("_key").cast("string"))).alias("chars")
-    ).first()
-    if row["n"] > max_rows or (row["chars"] or 0) * 4 > max_bytes:
-        return None
-    return present.distinct()
-
-
-def semi_join_keys(big: DataFrame, big_key: str, small: DataFrame | None) -> DataFrame:
-    """Rows of ``big`` whose ``big_key`` is in a key set from :func:`small_key_set`,
-    by a broadcast semi join; ``big`` unchanged when the set is None (not small)."""
-    if small is None:
-        return big
-    return big.join(F.broadcast(small), big[big_key] == small["_key"], "left_semi")
-
-
-def restrict_to_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``big`` whose ``big_key`` occurs in ``keys[key]``, for a ``big``
-    that is about to meet ``keys`` in an equi-join on these columns anyway.
-
-    When the key set is proven small (:func:`small_key_set`) it is broadcast
-    and applied by a semi join inside ``big``'s scan stage, so only matching
-    rows reach the later shuffle. Otherwise ``big`` is returned unchanged and
-    the caller's join does the same filtering after its shuffle. NULL keys
-    never match an equi-join, so dropping them changes no result.
-    """
-    return semi_join_keys(big, big_key, small_key_set(keys, key))

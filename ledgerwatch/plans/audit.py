@@ -9,20 +9,20 @@ from ledgerwatch.functions.codes import MONEY_OUT
 from ledgerwatch.schemas import MONEY
 from ledgerwatch.sources.tables import Tables
 
-# HyperLogLog++ relative standard deviation for distinct-order estimates.
-DISTINCT_RSD = 0.01
+# Buckets of the distinct-count sketches as a power of two: about 1% standard error.
+SKETCH_BUCKETS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20201004
 
 
-def approx_distinct_orders_by_customer(flows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct billed orders per customer and shard (HyperLogLog++,
-    merged map-side, so a customer with a third of all flows costs no more
-    than a small one)."""
+def approx_distinct_orders_by_customer(flows: DataFrame, buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """Estimated distinct billed orders per customer and shard, from HyperLogLog
+    sketches merged map-side: a customer with few orders has a small sketch, and
+    one with a third of all flows costs no more than a fixed size."""
     return flows.groupBy("CustomerCode", "shard_month").agg(
-        F.approx_count_distinct("OrderNumber", rsd).cast("bigint").alias("approx_orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("OrderNumber", buckets)).cast("bigint").alias("approx_orders")
     )
 
 
@@ -38,9 +38,16 @@ def approx_fee_amount_quantiles(flows: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def sampled_flows(flows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each flow row kept independently with probability ``fraction``; the same
-    seed over the same input files gives the same sample."""
-    return flows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each flow row kept independently with probability ``fraction``.
+
+    The draw hashes the seed with the row's place in its file, so the same seed
+    and files give the same sample however the files are split over tasks, and
+    exact copies of a row are drawn separately. ``flows`` must be a table read
+    from files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    uniform = F.shiftrightunsigned(place, 11) / float(2**53)
+    return flows.where(uniform < fraction)
 
 
 def run_approx_distinct_orders_by_customer(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,9 @@
 The backlog is a table that feeds itself: each run date reads the previous
 snapshot, re-checks the orders it tracks against the ledger and adds the day
 that has just become 91 days old. Snapshots are stored per run date
-(``snapshot_date=...`` partitions) with a small progress log, so a replay can
-stop and resume, and rerunning a date reads its predecessor and rewrites the
-same snapshot.
+with a small log, so a replay can stop and resume, and rerunning a date reads
+its predecessor and replaces the snapshot. Seeding, rebuilding and the daily step
+share one backlog.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from ledgerwatch.functions.calendar import as_date, date_lit, date_range, month_of, shift_days, ts_lit, year_month
 from ledgerwatch.functions.codes import OPEN_CHARGE
+from ledgerwatch.plans.ingest import from_snake_case_layout, run_ledger_flows_export
 from ledgerwatch.schemas import BACKLOG_COLUMNS, BILL_FLOWS
-from ledgerwatch.sources.sinks import input_tag, materialize, read_report, replace_partitions, replace_table, workspace
+from ledgerwatch.sources.sinks import input_tag, materialize, read_report, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
 
 AGE_DAYS = 91
@@ -78,76 +79,91 @@ def advance_open_flows(previous: DataFrame, flows: DataFrame, as_of) -> DataFram
     return part_a.unionByName(part_b).distinct()
 
 
+LOG_SCHEMA = T.StructType([
+    T.StructField("snapshot_date", T.DateType()), T.StructField("version", T.LongType()),
+    T.StructField("starts_anew", T.BooleanType()),
+])
+
+
 class BacklogStore:
-    """Backlog snapshots by run date under one folder, with a progress log of
-    the dates whose snapshot is complete."""
+    """Backlog snapshots by run date under one folder.
+
+    Every write goes to a new version folder and is then logged; readers take the
+    newest logged version of a date. A run that fails while writing therefore
+    leaves the snapshot it meant to replace as it was. Older versions stay on
+    disk until the folder's owner removes them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.progress_path = f"{self.path}/_progress"
+        self.log_path = f"{self.path}/_log"
 
-    def _progress(self) -> DataFrame:
-        schema = T.StructType([T.StructField("snapshot_date", T.DateType())])
-        return read_report(self.spark, self.progress_path, schema)
+    def _current(self) -> DataFrame:
+        """The valid version of each date, none older than the last full replacement."""
+        log = read_report(self.spark, self.log_path, LOG_SCHEMA)
+        start = log.where("starts_anew").agg(F.coalesce(F.max("version"), F.lit(0)).alias("start")).first()["start"]
+        return log.where(F.col("version") >= start).groupBy("snapshot_date").agg(F.max("version").alias("version"))
+
+    def _next_version(self) -> int:
+        newest = read_report(self.spark, self.log_path, LOG_SCHEMA).agg(F.max("version")).first()[0]
+        return (newest or 0) + 1
+
+    def _record(self, days: list, version: int, starts_anew: bool = False) -> None:
+        rows = [(day, version, starts_anew) for day in days]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def latest(self, before=None, since=None) -> dt.date | None:
-        """Latest completed snapshot date, optionally < ``before`` and >= ``since``."""
-        p = self._progress()
+        """Latest snapshot date, optionally < ``before`` and >= ``since``."""
+        dates = self._current()
         if before is not None:
-            p = p.where(F.col("snapshot_date") < F.lit(as_date(before)))
+            dates = dates.where(F.col("snapshot_date") < F.lit(as_date(before)))
         if since is not None:
-            p = p.where(F.col("snapshot_date") >= F.lit(as_date(since)))
-        row = p.agg(F.max("snapshot_date")).first()
-        return row[0] if row else None
+            dates = dates.where(F.col("snapshot_date") >= F.lit(as_date(since)))
+        return dates.agg(F.max("snapshot_date")).first()[0]
 
     def snapshots(self, first, last) -> DataFrame:
-        """Every completed snapshot dated in [first, last], with its ``snapshot_date``.
+        """Every snapshot dated in [first, last], with its ``snapshot_date``.
         The date filter prunes the snapshot folders before any file is read."""
-        lo, hi = date_lit(as_date(first)), date_lit(as_date(last))
-        schema = T.StructType(list(BACKLOG_SCHEMA.fields) + [T.StructField("snapshot_date", T.DateType())])
-        rows = read_report(self.spark, self.path, schema).where(F.col("snapshot_date").between(lo, hi))
-        # One row per completed date of the range: bounded by the calendar.
-        done = self._progress().where(F.col("snapshot_date").between(lo, hi)).distinct()
-        return rows.join(F.broadcast(done), "snapshot_date", "left_semi").select(*BACKLOG_COLUMNS, "snapshot_date")
-
-    def _snapshot_path(self, day) -> str:
-        return f"{self.path}/snapshot_date={as_date(day).isoformat()}"
+        in_range = F.col("snapshot_date").between(date_lit(as_date(first)), date_lit(as_date(last)))
+        schema = T.StructType(list(BACKLOG_SCHEMA.fields) + list(LOG_SCHEMA.fields[:2]))
+        rows = read_report(self.spark, self.path, schema).where(in_range)
+        # One row per date of the range: bounded by the calendar.
+        valid = F.broadcast(self._current().where(in_range))
+        return rows.join(valid, ["snapshot_date", "version"], "left_semi").select(*BACKLOG_COLUMNS, "snapshot_date")
 
     def read(self, day) -> DataFrame:
-        try:
-            return self.spark.read.schema(BACKLOG_SCHEMA).parquet(self._snapshot_path(day))
-        except Exception as exc:  # no snapshot of that date
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], BACKLOG_SCHEMA)
-            raise
+        """The snapshot of ``day`` (empty when there is none)."""
+        found = self._current().where(F.col("snapshot_date") == F.lit(as_date(day))).first()
+        if found is None:
+            return self.spark.createDataFrame([], BACKLOG_SCHEMA)
+        return read_report(self.spark, self._folder(day, found["version"]), BACKLOG_SCHEMA)
+
+    def _folder(self, day, version: int) -> str:
+        return f"{self.path}/version={version}/snapshot_date={as_date(day).isoformat()}"
 
     def previous(self, day) -> DataFrame:
-        """The latest completed snapshot strictly before ``day`` (empty when there is none)."""
+        """The latest snapshot strictly before ``day`` (empty when there is none)."""
         last = self.latest(before=day)
-        if last is None:
-            return self.spark.createDataFrame([], BACKLOG_SCHEMA)
-        return self.read(last)
+        return self.spark.createDataFrame([], BACKLOG_SCHEMA) if last is None else self.read(last)
 
-    def write(self, rows: DataFrame, day) -> DataFrame:
-        """Store ``rows`` as the snapshot of ``day``, replacing it, then log the date.
-
-        A snapshot counts only once its date is in the progress log, so a run
-        stopped while writing simply redoes that date.
-        """
-        rows.select(*BACKLOG_COLUMNS).write.mode("overwrite").parquet(self._snapshot_path(day))
-        self.spark.createDataFrame([(as_date(day),)], "snapshot_date date").write.mode("append").parquet(
-            self.progress_path
-        )
+    def write(self, rows: DataFrame, day, starts_anew: bool = False) -> DataFrame:
+        """Store ``rows`` as the snapshot of ``day``, replacing it."""
+        version = self._next_version()
+        rows.select(*BACKLOG_COLUMNS).write.mode("overwrite").parquet(self._folder(day, version))
+        self._record([as_date(day)], version, starts_anew)
         return self.read(day)
 
     def replace_all(self, rows: DataFrame, day) -> DataFrame:
         """Replace the whole backlog with ``rows`` as the snapshot of ``day``."""
-        day = as_date(day)
-        stamped = materialize(rows.select(*BACKLOG_COLUMNS).withColumn("snapshot_date", F.lit(day)))
-        replace_table(stamped, self.path, partition_by=["snapshot_date"], staged=False)
-        replace_table(self.spark.createDataFrame([(day,)], "snapshot_date date"), self.progress_path, staged=False)
-        return self.read(day)
+        return self.write(rows, day, starts_anew=True)
+
+    def write_range(self, rows: DataFrame, days: list) -> None:
+        """Store the snapshots of all ``days`` at once from rows with a ``snapshot_date``."""
+        version = self._next_version()
+        snapshots = rows.select(*BACKLOG_COLUMNS, "snapshot_date").hint("rebalance", "snapshot_date")
+        snapshots.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.path}/version={version}")
+        self._record(days, version)
 
 
 def advance_backlog(store: BacklogStore, flows: DataFrame, as_of) -> DataFrame:
@@ -194,6 +210,8 @@ def backlog_entry_days(flows: DataFrame, first_run, last_run, previous: DataFram
         # Months of the starting state: at most one per month of history.
         initial_months = {r[0]: start for r in previous.select(year_month("AddTime")).distinct().collect()}
     flows_in = materialize(staged.join(tracked, "OrderNumber", "left"))
+    # The month search needs only dates: a table as small as the calendar, whatever the ledger.
+    dates = materialize(flows_in.select("month", "shard_month", "day", "b_entry", "tracked_from").distinct())
     months = dict(initial_months)
     while True:
         if months:
@@ -206,41 +224,55 @@ def backlog_entry_days(flows: DataFrame, first_run, last_run, previous: DataFram
         )
         by_a = F.when(F.col("tracked_from").isNotNull() & shard_in.isNotNull(), by_a)
         entry = F.least(F.col("b_entry"), by_a)
-        entered = flows_in.withColumn("entry", entry).where(F.col("entry") <= date_lit(last))
-        found = {r[0]: r[1] for r in entered.groupBy("month").agg(F.min("entry")).collect()}
+        in_time = F.col("entry") <= date_lit(last)
+        found = {r[0]: r[1] for r in dates.withColumn("entry", entry).where(in_time).groupBy("month").agg(F.min("entry")).collect()}
         updated = dict(found)
         for m, dday in initial_months.items():
             updated[m] = min(dday, updated.get(m, dday))
         if updated == months:
             break
         months = updated
+    entered = flows_in.withColumn("entry", entry).where(in_time)
     return entered.groupBy(*BACKLOG_COLUMNS).agg(F.min("entry").alias("entry_day"))
 
 
 def replay_backlog(store: BacklogStore, flows: DataFrame, first_run, last_run) -> DataFrame:
     """The daily step for every date of [first_run, last_run], from an empty state
-    before ``first_run``, writing one snapshot per date. Dates whose snapshot is
-    already complete are kept, so a stopped replay resumes from its latest
-    snapshot; all remaining snapshots are derived in one plan and written in one
-    job (see :func:`backlog_entry_days`)."""
-    spark = flows.sparkSession
+    before ``first_run``, writing one snapshot per date. A replay that stopped
+    before ``last_run`` resumes from its latest snapshot; a finished one is computed
+    anew from the ledger as it now is. All snapshots are derived in one plan and
+    written in one job (see :func:`backlog_entry_days`)."""
     first, last = as_date(first_run), as_date(last_run)
     done = store.latest(before=shift_days(last, 1), since=first)
-    if done is None or done < last:
-        begin = first if done is None else shift_days(done, 1)
-        previous = None if done is None else materialize(store.read(done))
-        entries = materialize(backlog_entry_days(flows, begin, last, previous))
-        earliest = entries.agg(F.min("entry_day")).first()[0]
-        days = date_range(begin, last)
-        snapshots = entries.select(
-            *BACKLOG_COLUMNS, F.explode(F.sequence("entry_day", date_lit(last))).alias("snapshot_date")
-        )
-        present = [] if earliest is None else [d for d in days if d >= earliest]
-        replace_partitions(snapshots, store.path, "snapshot_date", days, staged=False, present=present)
-        spark.createDataFrame([(d,) for d in days], "snapshot_date date").write.mode("append").parquet(store.progress_path)
+    if done == last:
+        done = None
+    begin = first if done is None else shift_days(done, 1)
+    return _replay_from(store, None if done is None else store.read(done), flows, begin, last)
+
+
+def _replay_from(store: BacklogStore, previous: DataFrame | None, flows: DataFrame, begin, last) -> DataFrame:
+    entries = backlog_entry_days(flows, begin, last, previous)
+    snapshots = entries.select(*BACKLOG_COLUMNS, F.explode(F.sequence("entry_day", date_lit(last))).alias("snapshot_date"))
+    store.write_range(snapshots, date_range(begin, last))
     return store.read(last)
 
 
+def carry_forward(store: BacklogStore, rows: DataFrame, rows_day, flows: DataFrame, first_run, last_run) -> DataFrame:
+    """Replace the backlog with ``rows`` and take the daily step for every date of
+    [first_run, last_run].
+
+    Rebuilt rows may leave the backlog again, so steps are taken one by one until
+    one keeps all rows of its predecessor. From then on no row ever leaves, and
+    the remaining snapshots follow from one plan.
+    """
+    day, last = as_date(first_run), as_date(last_run)
+    state, settled = store.replace_all(rows, rows_day), False
+    while day <= last and not settled:
+        before, state = state, advance_backlog(store, flows, day)
+        settled, day = before.subtract(state).isEmpty(), shift_days(day, 1)
+    return _replay_from(store, state, flows, day, last) if day <= last else state
+
+
 def replay_backlog_stepwise(store: BacklogStore, flows: DataFrame, first_run, last_run) -> DataFrame:
     """The same replay run one daily step at a time (a job per date)."""
     first, last = as_date(first_run), as_date(last_run)
@@ -250,27 +282,41 @@ def replay_backlog_stepwise(store: BacklogStore, flows: DataFrame, first_run, la
     return store.read(last)
 
 
+def _backlog(spark: SparkSession, root: str, backlog_dir: str | None) -> BacklogStore:
+    """The open-charge backlog that seeding, rebuilding and the daily step share."""
+    return BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "open_flows", input_tag(root)))
+
+
 def run_seed_open_flows(spark: SparkSession, root: str, start="2020-09-01", end="2020-09-30", backlog_dir: str | None = None) -> DataFrame:
     """Replace the open-charge backlog with the seeded rows (snapshot dated ``end``)."""
-    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "open_flows", input_tag(root)))
+    store = _backlog(spark, root, backlog_dir)
     return store.replace_all(seed_open_flows(Tables(spark, root).bill_flows, start, end), end)
 
 
 def run_aged_open_flows(spark: SparkSession, root: str, as_of="2020-12-30", backlog_dir: str | None = None) -> DataFrame:
     """Seed the backlog from September's open flows, then advance it to ``as_of``."""
-    path = backlog_dir or workspace(spark, "backlog", "aged_open_flows", input_tag(root))
-    run_seed_open_flows(spark, root, backlog_dir=path)
-    store = BacklogStore(spark, path)
-    return advance_backlog(store, Tables(spark, root).bill_flows, as_of)
+    run_seed_open_flows(spark, root, backlog_dir=backlog_dir)
+    return advance_backlog(_backlog(spark, root, backlog_dir), Tables(spark, root).bill_flows, as_of)
 
 
 def run_backfill_open_flows(spark: SparkSession, root: str, start="2020-09-01 00:00:00", end="2020-09-30 00:00:00",
                             backlog_dir: str | None = None) -> DataFrame:
     """Replace the backlog with the rebuild from the full ledger for [start, end]."""
-    store = BacklogStore(spark, backlog_dir or workspace(spark, "backlog", "backfill_open_flows", input_tag(root)))
+    store = _backlog(spark, root, backlog_dir)
     return store.replace_all(backfill_open_flows(Tables(spark, root).bill_flows, start, end), as_date(end))
 
 
+def run_live_backlog_rebuild(spark: SparkSession, root: str, start="2019-01-01 00:00:00", end="2020-07-10 00:00:00",
+                             first_run="2020-10-09", last_run="2020-12-30", table: str = "ledger_flows",
+                             backlog_dir: str | None = None) -> DataFrame:
+    """Publish the ledger's catalog copy, replace the backlog with the rebuild of
+    [start, end] from that copy for live orders only, and carry it forward by the
+    daily steps of [first_run, last_run]."""
+    flows = from_snake_case_layout(run_ledger_flows_export(spark, root, table))
+    rows = backfill_open_flows(flows, start, end, Tables(spark, root).wms_orders, live_only=True)
+    return carry_forward(_backlog(spark, root, backlog_dir), rows, as_date(end), flows, first_run, last_run)
+
+
 def _replay_store(spark: SparkSession, root: str, backlog_dir: str | None) -> BacklogStore:
     """The replay's snapshot store: ``backlog_dir``, or one folder per input
     folder in the workspace, so a resumed replay never mixes two ledgers."""

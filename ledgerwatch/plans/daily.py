@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.calendar import as_date, shift_days
 from ledgerwatch.plans import ledger, orders
-from ledgerwatch.sources.sinks import input_tag, workspace
 
 REPORTS = ("fee_mismatch", "unsynced_orders", "duplicate_charges", "balance_rollforward")
 
@@ -32,12 +31,15 @@ def run_daily_reconciliation(spark: SparkSession, root: str, as_of="2020-10-04",
     same content.
     """
     d = as_date(as_of)
-    base = reports_dir or workspace(spark, "reports", input_tag(root))
+
+    def folder(name: str) -> str | None:
+        return f"{reports_dir}/{name}" if reports_dir else None  # by default the single jobs' own tables
+
     steps = {
-        "fee_mismatch": (shift_days(d, -2), lambda: orders.run_fee_mismatch(spark, root, d, f"{base}/fee_mismatch")),
-        "unsynced_orders": (shift_days(d, -3), lambda: orders.run_unsynced_orders(spark, root, d, f"{base}/unsynced_orders")),
-        "duplicate_charges": (d, lambda: ledger.run_duplicate_charges(spark, root, d, f"{base}/duplicate_charges")),
-        "balance_rollforward": (d, lambda: ledger.run_balance_rollforward(spark, root, d, f"{base}/balance_rollforward")),
+        "fee_mismatch": (shift_days(d, -2), lambda: orders.run_fee_mismatch(spark, root, d, folder("fee_mismatch"))),
+        "unsynced_orders": (shift_days(d, -3), lambda: orders.run_unsynced_orders(spark, root, d, folder("unsynced_orders"))),
+        "duplicate_charges": (d, lambda: ledger.run_duplicate_charges(spark, root, d, folder("duplicate_charges"))),
+        "balance_rollforward": (d, lambda: ledger.run_balance_rollforward(spark, root, d, folder("balance_rollforward"))),
     }
     summary: list[tuple[str, dt.date, int]] = []
     failures: dict[str, Exception] = {}

@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerwatch.functions.calendar import year_month
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS
-from ledgerwatch.sources.sinks import input_tag, read_report, workspace
+from ledgerwatch.sources.sinks import input_tag, materialize, workspace
 from ledgerwatch.sources.tables import read_table
 
 FLOW_COLUMNS = [f.name for f in BILL_FLOWS.fields]
@@ -43,23 +42,26 @@ def validate_flows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", first_failing_rule(flow_rules()))
 
 
-def _write_split(checked: DataFrame, valid_cols: list[str], part_col: str, valid_path: str, quarantine_path: str) -> None:
+def _write_split(checked: DataFrame, valid_cols: list[str], part_col: str, valid_path: str, quarantine_path: str) -> DataFrame:
     """Write valid rows by partition (replacing the partitions written) and the
-    rejected rows with their reason; the input is scanned once per output."""
+    rejected rows with their reason. The checked rows are computed once, before
+    anything is replaced. Returns the valid rows of this load."""
+    checked = materialize(checked)
     valid = checked.where(F.col("reject_reason").isNull()).select(*valid_cols)
     (
-        valid.write.mode("overwrite")
+        valid.hint("rebalance", part_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(valid_path)
     )
     checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    return valid
 
 
 def ingest_ledger_flows(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
     """Validate raw flows; store valid rows by shard_month and rejects in a quarantine."""
-    _write_split(validate_flows(raw), FLOW_COLUMNS, "shard_month", valid_path, quarantine_path)
-    return read_report(raw.sparkSession, valid_path, BILL_FLOWS).select(*FLOW_COLUMNS)
+    return _write_split(validate_flows(raw), FLOW_COLUMNS, "shard_month", valid_path, quarantine_path)
 
 
 def validate_fee_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -74,14 +76,10 @@ def validate_fee_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", first_failing_rule(rules)).drop("_known")
 
 
-FEE_LINE_OUTPUT = T.StructType(list(BIL_INCOME.fields) + [T.StructField("charge_month", T.IntegerType())])
-
-
 def ingest_fee_lines(lines: DataFrame, headers: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
     """Validate fee lines against their headers; store valid ones by charge month."""
     checked = validate_fee_lines(lines, headers)
-    _write_split(checked, FEE_LINE_COLUMNS + ["charge_month"], "charge_month", valid_path, quarantine_path)
-    return read_report(lines.sparkSession, valid_path, FEE_LINE_OUTPUT).select(*FEE_LINE_COLUMNS, "charge_month")
+    return _write_split(checked, FEE_LINE_COLUMNS + ["charge_month"], "charge_month", valid_path, quarantine_path)
 
 
 # Snake_case names of the ledger copy, in column order.
@@ -97,6 +95,11 @@ def to_snake_case_layout(flows: DataFrame) -> DataFrame:
     return flows.select(*[F.col(src).alias(dst) for src, dst in SNAKE_CASE_NAMES.items()])
 
 
+def from_snake_case_layout(copy: DataFrame) -> DataFrame:
+    """The published copy under the ledger's own column names."""
+    return copy.select(*[F.col(dst).alias(src) for src, dst in SNAKE_CASE_NAMES.items()])
+
+
 def export_ledger_flows(flows: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Publish the ledger as catalog table ``table`` partitioned by shard_month,
     replacing it as a whole.
@@ -108,7 +111,7 @@ def export_ledger_flows(flows: DataFrame, table: str, location: str | None = Non
     spark = flows.sparkSession
     path = location or workspace(spark, "catalog", table)
     (
-        to_snake_case_layout(flows).write.mode("overwrite").partitionBy("shard_month").format("parquet")
+        to_snake_case_layout(flows).hint("rebalance", "shard_month").write.mode("overwrite").partitionBy("shard_month").format("parquet")
         .option("path", path).saveAsTable(table)
     )
     return spark.table(table).select(*SNAKE_CASE_NAMES.values())

@@ -228,19 +228,29 @@ def balance_rollforward_history(bill_funds: DataFrame, bill_orders: DataFrame, f
         .groupBy("AccountCode", "CurrencyCode", "flow_day")
         .agg(_weighted_net().alias("day_net"))
     )
-    in_period = rows.join(
-        daily,
-        (rows["AccountCode"] == daily["AccountCode"])
-        & (rows["CurrencyCode"] == daily["CurrencyCode"])
-        & (daily["flow_day"] >= F.to_date(rows["PeriodStart"]))
-        & (daily["flow_day"] < F.to_date(rows["PeriodEnd"])),
-        "left",
-    ).select(rows["*"], daily["day_net"])
     keys = ["AccountCode", "CurrencyCode", "BillId", "prev_bill_id"]
+    # Flows of a period: the running total before its end less the one before its start.
+    # Bounds are sorted in among the daily totals, so no bill is paired with days.
+    bounds = rows.select(
+        "AccountCode", "CurrencyCode", "BillId", "prev_bill_id",
+        F.explode(F.array(
+            F.struct(F.to_date("PeriodStart").alias("flow_day"), F.lit(-1).alias("sign")),
+            F.struct(F.to_date("PeriodEnd").alias("flow_day"), F.lit(1).alias("sign")),
+        )).alias("bound"),
+    ).select(*keys, "bound.flow_day", "bound.sign")
+    before = Window.partitionBy("AccountCode", "CurrencyCode").orderBy("flow_day").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    events = bounds.withColumn("flow_day", F.date_sub("flow_day", 1)).unionByName(daily, allowMissingColumns=True)
+    flow_sums = (
+        events.withColumn("running", F.sum("day_net").over(before)).where(F.col("sign").isNotNull())
+        .groupBy(*keys).agg(F.sum(F.col("sign") * F.coalesce("running", F.lit(0))).alias("period_net"))
+    )
+    in_period = rows.join(flow_sums, keys, "left")
     zero = F.lit(0).cast(MONEY)
     totals = in_period.groupBy(*keys).agg(
         F.coalesce(F.max("prev_end"), zero).cast(MONEY).alias("prev_end_balance"),
-        F.coalesce(F.sum("day_net"), zero).cast(MONEY_WIDE).alias("flow_amount"),
+        F.coalesce(F.max("period_net"), zero).cast(MONEY_WIDE).alias("flow_amount"),
         F.coalesce(F.max("end_balance"), zero).cast(MONEY).alias("end_balance"),
     )
     dif = (F.col("end_balance") - F.col("prev_end_balance") - F.col("flow_amount")).cast(MONEY_WIDE)

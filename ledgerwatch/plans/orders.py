@@ -24,7 +24,6 @@ from ledgerwatch.functions.calendar import (
     year_month,
 )
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, ORDER_LABEL, when_type
-from ledgerwatch.operators.relational import restrict_to_keys, semi_join_keys, small_key_set
 from ledgerwatch.schemas import MONEY_SUM
 from ledgerwatch.sources.sinks import append_table, input_tag, replace_partitions, workspace
 from ledgerwatch.sources.tables import Tables, read_month_shards
@@ -37,26 +36,10 @@ MISMATCH_COLUMNS = [
 UNSYNCED_COLUMNS = ["dtdate", "customer_code", "ds_code", "order_code", "bb_charge_time"]
 
 
-def _fee_lines(
-    orders: DataFrame, business: DataFrame, income: DataFrame, how: str,
-    small: str | None = None, day_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Orders joined to their fee headers and then (left) to the headers' lines.
-
-    ``small`` names the side a time window cuts down ("orders" or "headers")
-    and ``day_keys`` its order codes when proven small (:func:`small_key_set`):
-    the other tables are then first restricted to those keys, so a day's report
-    does not shuffle whole tables. History rebuilds pass neither; their keys
-    cover most of the tables.
-    """
+def _fee_lines(orders: DataFrame, business: DataFrame, income: DataFrame, how: str) -> DataFrame:
+    """Orders joined to their fee headers and then (left) to the headers' lines."""
     headers = business.select("bb_id", "bb_refer_code", "bb_charge_time")
     lines = income.select("bb_id", "bi_amount", "create_currency_code")
-    if day_keys is not None:
-        if small == "orders":
-            headers = semi_join_keys(headers, "bb_refer_code", day_keys)
-        else:
-            orders = semi_join_keys(orders, "order_code", day_keys)
-        lines = restrict_to_keys(lines, "bb_id", headers, "bb_id")
     joined = orders.join(headers, orders["order_code"] == headers["bb_refer_code"], how)
     return joined.join(lines, "bb_id", "left")
 
@@ -87,12 +70,7 @@ def order_fee_totals(orders: DataFrame, business: DataFrame, income: DataFrame,
     with NULL currency and amount. Two orders sharing a code each take all of
     that code's lines.
     """
-    shipped = shipped_orders(orders, as_of)
-    return _order_fee_totals(shipped, business, income, small_key_set(shipped, "order_code"))
-
-
-def _order_fee_totals(shipped: DataFrame, business: DataFrame, income: DataFrame, day_keys) -> DataFrame:
-    lines = _fee_lines(shipped, business, income, "left", "orders", day_keys)
+    lines = _fee_lines(shipped_orders(orders, as_of), business, income, "left")
     return lines.groupBy(*FEE_KEYS).agg(F.sum("bi_amount").cast(MONEY_SUM).alias("order_amount")).select(
         "warehouse_id", "customer_code", F.lit(ORDER_LABEL).alias("ds_code"), "order_code",
         "ship_time", "create_currency_code", "order_amount",
@@ -101,27 +79,20 @@ def _order_fee_totals(shipped: DataFrame, business: DataFrame, income: DataFrame
 
 # -- ledger order totals -----------------------------------------------------------
 
-def ledger_order_totals(bill_orders: DataFrame, flows: DataFrame, as_of, day_keys: DataFrame | None = None) -> DataFrame:
+def ledger_order_totals(bill_orders: DataFrame, flows: DataFrame, as_of) -> DataFrame:
     """Ledger money in and out per (shard_month, OrderNumber) for billing orders
     received since D-7, in the shards of D-2 and D-7.
 
     Every (order row, flow) pair counts, so an order row repeated k times counts
     its flows k times. Flows are summed per order before the join, which gives
-    the same totals while shuffling one row per order instead of every flow;
-    they are also restricted to the received orders' numbers first. With
-    ``day_keys`` (a key set from :func:`small_key_set`) only those orders are kept.
+    the same totals while shuffling one row per order instead of every flow.
     """
     d = as_date(as_of)
     shards = {month_of(shift_days(d, -2)), month_of(shift_days(d, -7))}
     received = read_month_shards(bill_orders, shards).where(
         F.col("AddTime") >= ts_lit(shift_days(d, -7))
     ).select("shard_month", "OrderNumber")
-    if day_keys is not None:
-        received = semi_join_keys(received, "OrderNumber", day_keys)
-        shard_flows = semi_join_keys(read_month_shards(flows, shards), "OrderNumber", day_keys)
-    else:
-        shard_flows = restrict_to_keys(read_month_shards(flows, shards), "OrderNumber", received, "OrderNumber")
-    totals = _flow_totals(shard_flows, ["shard_month", "OrderNumber"])
+    totals = _flow_totals(read_month_shards(flows, shards), ["shard_month", "OrderNumber"])
     return (
         received.join(totals, ["shard_month", "OrderNumber"], "left")
         .groupBy("shard_month", "OrderNumber")
@@ -162,14 +133,10 @@ def fee_mismatch(fee_totals: DataFrame, ledger_totals: DataFrame, as_of) -> Data
 
 
 def fee_mismatch_for(t: Tables, as_of) -> DataFrame:
-    """The report of one run date. The day's shipped order codes, when proven
-    small, restrict fee headers, billing orders and flows alike (the inner join
-    keeps no other order)."""
-    shipped = shipped_orders(t.wms_orders, as_of)
-    day_keys = small_key_set(shipped, "order_code")
+    """The report of one run date."""
     return fee_mismatch(
-        _order_fee_totals(shipped, t.bil_business, t.bil_income, day_keys),
-        ledger_order_totals(t.bill_orders, t.bill_flows, as_of, day_keys),
+        order_fee_totals(t.wms_orders, t.bil_business, t.bil_income, as_of),
+        ledger_order_totals(t.bill_orders, t.bill_flows, as_of),
         as_of,
     )
 
@@ -232,9 +199,8 @@ def fee_mismatch_by_currency(
     lo, hi = ts_lit(shift_days(d, -1)), ts_lit(d)
     keys = ["warehouse_id", "customer_code", "order_code", "bb_charge_time", "create_currency_code"]
     charged = business.where((F.col("bb_charge_time") >= lo) & (F.col("bb_charge_time") < hi))
-    day_keys = small_key_set(charged, "bb_refer_code")
     fees = (
-        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner", "headers", day_keys)
+        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner")
         .groupBy(*keys)
         .agg(F.sum("bi_amount").cast(MONEY_SUM).alias("order_amount"))
     )
@@ -242,9 +208,7 @@ def fee_mismatch_by_currency(
     received = read_month_shards(bill_orders, shard).where(
         (F.col("AddTime") >= lo) & (F.col("AddTime") < hi)
     ).select("shard_month", "OrderNumber", "CurrencyCode")
-    received = semi_join_keys(received, "OrderNumber", day_keys)
-    shard_flows = semi_join_keys(read_month_shards(flows, shard), "OrderNumber", day_keys)
-    totals = _flow_totals(shard_flows, ["shard_month", "OrderNumber"])
+    totals = _flow_totals(read_month_shards(flows, shard), ["shard_month", "OrderNumber"])
     ledger = (
         received.join(totals, ["shard_month", "OrderNumber"], "left")
         .groupBy("OrderNumber", "CurrencyCode")
@@ -263,31 +227,25 @@ def fee_mismatch_by_currency(
 
 # -- unsynced orders ---------------------------------------------------------------
 
-def _charged_fee_keys(orders, business, income, lo, hi, restrict: bool) -> tuple[DataFrame, DataFrame | None]:
-    """Distinct fee keys of orders charged in [lo, hi), with the charged order
-    codes when ``restrict`` and proven small (else None)."""
+def _charged_fee_keys(orders, business, income, lo, hi) -> DataFrame:
+    """Distinct fee keys of orders charged in [lo, hi)."""
     charged = business.where((F.col("bb_charge_time") >= lo) & (F.col("bb_charge_time") < hi))
-    day_keys = small_key_set(charged, "bb_refer_code") if restrict else None
-    fees = (
-        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner", "headers", day_keys)
+    return (
+        _fee_lines(orders.select("order_code", "customer_code", "warehouse_id"), charged, income, "inner")
         .select("warehouse_id", "customer_code", "order_code", "bb_charge_time", "create_currency_code")
         .distinct()
     )
-    return fees, day_keys
 
 
 def unsynced_orders(orders, business, income, bill_orders, as_of) -> DataFrame:
     """Orders charged in the warehouse on D-3 that no billing order of the shards
     of D-3 and D-13 received since D-13 carries (exact code match)."""
     d = as_date(as_of)
-    fees, day_keys = _charged_fee_keys(
-        orders, business, income, ts_lit(shift_days(d, -3)), ts_lit(shift_days(d, -2)), restrict=True
-    )
+    fees = _charged_fee_keys(orders, business, income, ts_lit(shift_days(d, -3)), ts_lit(shift_days(d, -2)))
     shards = {month_of(shift_days(d, -3)), month_of(shift_days(d, -13))}
     billed = read_month_shards(bill_orders, shards).where(
         F.col("AddTime") >= ts_lit(shift_days(d, -13))
     ).select("OrderNumber")
-    billed = semi_join_keys(billed, "OrderNumber", day_keys)
     missing = fees.join(billed, fees["order_code"] == billed["OrderNumber"], "left_anti")
     return missing.select(
         date_lit(shift_days(d, -3)).alias("dtdate"), "customer_code",
@@ -300,9 +258,7 @@ def unsynced_orders_history(orders, business, income, bill_orders, first_run, la
     a fee charged on day s belongs to run date s + 3, whose ledger window becomes
     the anti-join condition."""
     first, last = as_date(first_run), as_date(last_run)
-    fees, _ = _charged_fee_keys(
-        orders, business, income, ts_lit(shift_days(first, -3)), ts_lit(shift_days(last, -2)), restrict=False
-    )
+    fees = _charged_fee_keys(orders, business, income, ts_lit(shift_days(first, -3)), ts_lit(shift_days(last, -2)))
     fees = fees.withColumn("dtdate", F.to_date("bb_charge_time")).withColumn("since_day", F.date_sub("dtdate", 10))
     shard_lo, shard_hi = month_of(shift_days(first, -13)), month_of(shift_days(last, -3))
     billed = bill_orders.where(

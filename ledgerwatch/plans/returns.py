@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.calendar import ts_lit, year_month
 from ledgerwatch.functions.codes import decode_status
-from ledgerwatch.operators.relational import restrict_to_keys
 from ledgerwatch.schemas import MONEY_SUM
 from ledgerwatch.sources.tables import Tables
 
@@ -22,8 +21,6 @@ def _return_lines(business: DataFrame, income: DataFrame, lo=None, hi=None) -> D
     lines = income.select("bb_id", "ft_code", "currency_code", "bi_amount")
     if lo is not None:
         headers = headers.where((F.col("bb_charge_time") >= lo) & (F.col("bb_charge_time") <= hi))
-        # A charge window picks few headers: cut the line table to them before its shuffle.
-        lines = restrict_to_keys(lines, "bb_id", headers, "bb_id")
     return lines.join(headers.select("bb_id", "bb_refer_code"), "bb_id", "inner")
 
 

@@ -12,13 +12,13 @@ PURE_BATTERY_LABEL = "纯电"
 STOCK_TERMS = ["pi_sellable", "pi_reserved", "pi_unsellable", "pi_stocking"]
 
 
-def battery_inventory(product: DataFrame, inventory: DataFrame, match_customer: bool = False) -> DataFrame:
+def battery_inventory(product: DataFrame, inventory: DataFrame, match_customer: bool = True) -> DataFrame:
     """Pure-battery products with a positive weight, per barcode and customer:
     label, weight, height, width, length and total stock.
 
     A stock row's quantity is the sum of its four terms (a NULL term voids the
-    row); a product without stock gives NULL. With ``match_customer`` False a
-    product counts every customer's stock of its barcode. Stock is summed per
+    row); a product without stock, or without a customer, gives NULL. With
+    ``match_customer`` False a product counts every customer's stock of its barcode. Stock is summed per
     barcode first, so a barcode held by very many rows is added map-side.
     """
     keys = ["product_barcode"] + (["customer_code"] if match_customer else [])

@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # A day's few orders or fee headers meet whole tables: Spark then filters the
+    # table's scan by a Bloom filter of their keys before it is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1GB",
+    # Checkpointed results are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",

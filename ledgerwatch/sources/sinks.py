@@ -27,16 +27,10 @@ from pyspark.sql import types as T
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A folder below the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    A session that names none gets one below its warehouse folder
-    (``spark.sql.warehouse.dir``), the catalog's own storage, which every
-    executor reaches as well.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerwatch_work"
-    return "/".join([base.rstrip("/"), "ledgerwatch", *parts])
+    """A folder for lasting tables (reports, backlog, stream progress) below the
+    warehouse (``spark.sql.warehouse.dir``), which every executor reaches and
+    which clearing old checkpoints leaves alone."""
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "ledgerwatch", *parts])
 
 
 def input_tag(root: str) -> str:
@@ -49,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and store it reliably in the checkpoint folder (cuts the lineage)."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(workspace(df.sparkSession, "checkpoints"))
+        sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or workspace(df.sparkSession, "_checkpoints"))
     return df.checkpoint(eager=True)
 
 

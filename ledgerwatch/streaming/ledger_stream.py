@@ -9,34 +9,32 @@ rewrites the same output).
 
 No watermark is used: rows are never dropped as late. The daily volume keeps
 one state row per day, currency and direction. Duplicate groups and order
-matching keep no state store: their counts and sums are additive, so each
-batch writes its own partial values under its batch id (order matching looks
-up only the batch's keys in the static tables) and readers add them up.
+matching keep no state store: each batch writes its own additive counts or sums
+under its batch id, then the result rows of the keys it touched.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, signed
-from ledgerwatch.operators.relational import restrict_to_keys
 from ledgerwatch.plans.ingest import FLOW_COLUMNS, validate_flows
 from ledgerwatch.plans.ledger import DUPLICATE_KEYS
 from ledgerwatch.schemas import BIL_INCOME, BILL_FLOWS, MONEY_SUM, MONEY_WIDE
 from ledgerwatch.sources.sinks import input_tag, read_report, replace_partitions, workspace
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_month_shards, read_table
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching
-    ``file_glob``) as a stream, under a declared schema."""
+    """Parquet files arriving in ``folder`` (a path or glob) as a stream, under a declared schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -158,21 +156,43 @@ def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, k
     return last
 
 
+def _newest(stored: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Each key's values from the last batch that stored it."""
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{v}").alias(v) for v in values])
+
+
 # -- duplicate groups -------------------------------------------------------------------
 
 def stream_duplicate_charges(flows: DataFrame, out_dir: str, until_done: bool = True):
-    """Keep counts per duplicate candidate and FlowId current. Counts are
-    additive, so each batch writes its own counts per candidate and FlowId
-    (aggregated map-side within the batch) under its batch id, and readers add
-    them up: no state store grows with the number of flows, and a replayed
-    batch rewrites its own partition."""
+    """Keep the table of duplicate groups current as flows arrive.
+
+    Each batch writes its own counts per candidate and FlowId under its batch id;
+    counts are additive, so no state store grows with the number of flows. The
+    groups the batch touched are then recomputed and stored under the same id,
+    and readers take each group's newest row. A replayed batch rewrites its own
+    partitions."""
+    spark = flows.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*DUPLICATE_KEYS, "FlowId").agg(F.count(F.lit(1)).alias("n"))
         _write_parts(counts, f"{out_dir}/changes", batch_id)
+        touched = batch.select(*[F.col(k).alias(f"_{k}") for k in DUPLICATE_KEYS]).distinct()
+        current = _current(spark, out_dir, DUPLICATE_CHANGES_SCHEMA, [*DUPLICATE_KEYS, "FlowId"], ["n"])
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DUPLICATE_KEYS])
+        _write_parts(_groups(current.join(touched, same, "left_semi")), f"{out_dir}/groups", batch_id)
 
     return _run(flows.writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/duplicates", until_done)
 
 
+def _groups(counts: DataFrame) -> DataFrame:
+    """Repeat count and distinct FlowIds of every group with more than one row."""
+    groups = counts.groupBy(*DUPLICATE_KEYS).agg(
+        F.sum("n").cast("bigint").alias("repeat_cnt"), F.count(F.lit(1)).cast("bigint").alias("distinct_flow_ids")
+    )
+    return groups.where(F.col("repeat_cnt") > 1)
+
+
 DUPLICATE_CHANGES_SCHEMA = T.StructType(
     [BILL_FLOWS[k] for k in DUPLICATE_KEYS]
     + [BILL_FLOWS["FlowId"], T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())]
@@ -183,13 +203,16 @@ def compact_duplicate_changes(spark: SparkSession, out_dir: str) -> int | None:
     return compact_changelog(spark, out_dir, DUPLICATE_CHANGES_SCHEMA, [*DUPLICATE_KEYS, "FlowId"], ["n"])
 
 
+DUPLICATE_GROUPS_SCHEMA = T.StructType(
+    [BILL_FLOWS[k] for k in DUPLICATE_KEYS]
+    + [T.StructField(c, T.LongType()) for c in ("repeat_cnt", "distinct_flow_ids", "batch_id")]
+)
+
+
 def duplicate_groups(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current duplicate groups: repeat count and distinct FlowIds per group."""
-    current = _current(spark, out_dir, DUPLICATE_CHANGES_SCHEMA, [*DUPLICATE_KEYS, "FlowId"], ["n"])
-    groups = current.groupBy(*DUPLICATE_KEYS).agg(
-        F.sum("n").cast("bigint").alias("repeat_cnt"), F.count(F.lit(1)).cast("bigint").alias("distinct_flow_ids")
-    )
-    return groups.where(F.col("repeat_cnt") > 1)
+    """The current duplicate groups: the newest row of each group."""
+    stored = read_report(spark, f"{out_dir}/groups", DUPLICATE_GROUPS_SCHEMA)
+    return _newest(stored, DUPLICATE_KEYS, ["repeat_cnt", "distinct_flow_ids"])
 
 
 # -- order matching -----------------------------------------------------------------------
@@ -200,11 +223,10 @@ def stream_order_match_status(
     """Per-code fee and ledger sums, kept current as fee lines and flows stream in;
     headers and billing orders are read as they stand.
 
-    Each micro-batch looks up only its own keys in the static tables (a
-    size-checked broadcast semi join, :func:`restrict_to_keys`) instead of
-    joining whole tables per batch, and writes its per-code partial sums under
-    its batch id. The sums are additive, so the current value of a code is the
-    total over batches; a replayed batch rewrites its own partition.
+    Each micro-batch is summed per fee header and per billing order before it
+    meets the static tables, of which it reads only its own shard months, and
+    writes its per-code partial sums under its batch id. The status of the codes it touched is then recomputed and stored
+    under the same id. A replayed batch rewrites its own partitions.
     """
     fees = income.select(
         F.lit("fee").alias("side"), "bb_id", "bi_amount",
@@ -218,24 +240,26 @@ def stream_order_match_status(
     )
     headers = business.where(F.col("bb_status") == "y").select("bb_id", "bb_refer_code")
     order_keys = bill_orders.select("shard_month", "OrderNumber")
-    path = f"{out_dir}/changes"
+    spark = income.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        fee_rows = batch.where(F.col("side") == "fee")
-        flow_rows = batch.where(F.col("side") == "ledger")
-        fee_sums = fee_rows.join(restrict_to_keys(headers, "bb_id", fee_rows, "bb_id"), "bb_id", "inner").select(
-            F.col("bb_refer_code").alias("code"),
-            F.col("bi_amount").cast(MONEY_WIDE).alias("wms_sum"),
-            F.lit(None).cast(MONEY_WIDE).alias("ledger_sum"),
+        fee_sums = (
+            batch.where(F.col("side") == "fee").groupBy("bb_id").agg(F.sum("bi_amount").cast(MONEY_WIDE).alias("wms_sum"))
+            .join(headers, "bb_id").select(F.col("bb_refer_code").alias("code"), "wms_sum")
         )
-        known = restrict_to_keys(order_keys, "OrderNumber", flow_rows, "OrderNumber").distinct()
-        ledger_sums = flow_rows.join(known, ["shard_month", "OrderNumber"], "inner").select(
-            F.col("OrderNumber").alias("code"),
-            F.lit(None).cast(MONEY_WIDE).alias("wms_sum"),
-            signed("FlowType", "Amount", MONEY_OUT, MONEY_IN).cast(MONEY_WIDE).alias("ledger_sum"),
+        flow_sums = batch.where(F.col("side") == "ledger").groupBy("shard_month", "OrderNumber").agg(
+            F.sum(signed("FlowType", "Amount", MONEY_OUT, MONEY_IN)).cast(MONEY_WIDE).alias("ledger_sum")
         )
-        _write_parts(_summed(fee_sums.unionByName(ledger_sums), ["code"], ["wms_sum", "ledger_sum"]), path, batch_id)
+        # The batch's months: a few values of the calendar.
+        months = [r[0] for r in flow_sums.select("shard_month").distinct().collect()]
+        known = flow_sums.join(read_month_shards(order_keys, [m for m in months if m is not None]), ["shard_month", "OrderNumber"], "left_semi")
+        parts = fee_sums.unionByName(known.select(F.col("OrderNumber").alias("code"), "ledger_sum"), allowMissingColumns=True)
+        _write_parts(_summed(parts, ["code"], ["wms_sum", "ledger_sum"]), f"{out_dir}/changes", batch_id)
+        touched = read_report(spark, f"{out_dir}/changes", MATCH_CHANGES_SCHEMA).where(F.col("batch_id") == batch_id).select("code")
+        sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
+        codes = _known_codes(business, bill_orders).join(touched, "code", "left_semi")
+        _write_parts(_match_status(codes, sums), f"{out_dir}/status", batch_id)
         batch.unpersist()
 
     return _run(fees.unionByName(ledger).writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/match", until_done)
@@ -251,14 +275,23 @@ def compact_match_changes(spark: SparkSession, out_dir: str) -> int | None:
     return compact_changelog(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
 
 
-def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, bill_orders: DataFrame) -> DataFrame:
-    """Current match status per code from the streamed sums and the code lists."""
-    sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
+MATCH_STATUS_SCHEMA = T.StructType([
+    T.StructField("order_code", T.StringType()), T.StructField("wms_money", MONEY_SUM),
+    T.StructField("ledger_money", MONEY_WIDE), T.StructField("status", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def _known_codes(business: DataFrame, bill_orders: DataFrame) -> DataFrame:
+    """Order codes with whether the warehouse (valid headers) and the ledger know them."""
     wms_codes = business.where(F.col("bb_status") == "y").select(F.col("bb_refer_code").alias("code")).distinct()
     ledger_codes = bill_orders.select(F.col("OrderNumber").alias("code")).distinct()
-    codes = wms_codes.withColumn("in_wms", F.lit(True)).join(
+    return wms_codes.withColumn("in_wms", F.lit(True)).join(
         ledger_codes.withColumn("in_ledger", F.lit(True)), "code", "full_outer"
     )
+
+
+def _match_status(codes: DataFrame, sums: DataFrame) -> DataFrame:
     joined = codes.join(sums, "code", "left")
     wms_money = F.when(F.col("in_wms"), F.col("wms_sum").cast(MONEY_SUM))
     ledger_money = F.when(F.col("in_ledger"), F.coalesce(F.col("ledger_sum"), F.lit(0)).cast(MONEY_WIDE))
@@ -274,11 +307,22 @@ def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, b
     )
 
 
+def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, bill_orders: DataFrame) -> DataFrame:
+    """Current match status per code: the newest stored row, or the status without
+    sums of a code that no fee line or flow has reached yet."""
+    stored = read_report(spark, f"{out_dir}/status", MATCH_STATUS_SCHEMA)
+    current = _newest(stored, ["order_code"], ["wms_money", "ledger_money", "status"])
+    untouched = _known_codes(business, bill_orders).join(current, F.col("code") == F.col("order_code"), "left_anti")
+    no_sums = spark.createDataFrame([], MATCH_CHANGES_SCHEMA).drop("batch_id")
+    return current.unionByName(_match_status(untouched, no_sums))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """The table file ``{root}/{name}.parquet`` read as a stream source."""
-    return read_stream(spark, root, schema, file_glob=f"{name}.parquet")
+    """The table ``{root}/{name}.parquet``, a file or a folder of part files, as a
+    stream source (a glob, since a stream takes no single file's path)."""
+    return read_stream(spark, f"{root.rstrip('/')}/{name}.parquet*", schema)
 
 
 def run_stream_ledger_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -39,3 +39,12 @@ def test_sample_is_reproducible_and_near_one_percent(spark, sf001):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     n = flows.count()
     assert abs(len(a) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    whole = sorted(map(tuple, audit.run_sampled_flow_audit(spark, sf001).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sorted(map(tuple, audit.run_sampled_flow_audit(spark, sf001).collect())) == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.plans import backlog
 from ledgerwatch.sources.tables import Tables
@@ -78,3 +79,36 @@ def test_age_profile_counts_every_snapshot_row_once(spark, flows, tmp_path):
     }
     assert expected, "the sample range has backlog rows"
     assert got == {k: (n, len(o)) for k, (n, o) in expected.items()}
+
+
+def test_failed_rewrite_keeps_the_old_snapshot(spark, flows, tmp_path):
+    store = backlog.BacklogStore(spark, str(tmp_path / "b"))
+    kept = sorted(backlog.replay_backlog(store, flows, FIRST, LAST).collect())
+    broken = store.read(LAST).withColumn("ChargeType", F.expr("raise_error('made up for the test')").cast("int"))
+    with pytest.raises(Exception, match="made up"):
+        store.write(broken, LAST)
+    assert sorted(store.read(LAST).collect()) == kept and kept
+
+
+def test_finished_replay_follows_the_ledger_as_it_now_is(spark, flows, tmp_path):
+    store = backlog.BacklogStore(spark, str(tmp_path / "b"))
+    backlog.replay_backlog(store, flows.where("FlowId % 2 = 0"), FIRST, LAST)
+    fresh = backlog.BacklogStore(spark, str(tmp_path / "fresh"))
+    assert _same(backlog.replay_backlog(store, flows, FIRST, LAST), backlog.replay_backlog(fresh, flows, FIRST, LAST))
+
+
+def test_daily_step_continues_from_a_rebuild(spark, odd, flows, tmp_path):
+    folder = str(tmp_path / "b")
+    rebuilt = backlog.run_backfill_open_flows(spark, odd, backlog_dir=folder)
+    stepped = backlog.advance_backlog(backlog.BacklogStore(spark, folder), flows, "2020-12-30")
+    assert _same(stepped, backlog.advance_open_flows(rebuilt, flows, "2020-12-30"))
+
+
+def test_carried_rebuild_equals_single_steps(spark, odd, flows, tmp_path):
+    rows = backlog.backfill_open_flows(flows, "2019-01-01", "2020-07-10", Tables(spark, odd).wms_orders, live_only=True)
+    store = backlog.BacklogStore(spark, str(tmp_path / "b"))
+    got = backlog.carry_forward(store, rows, "2020-07-10", flows, "2020-10-09", "2020-10-16")
+    state = rows
+    for day in range(9, 17):
+        state = backlog.materialize(backlog.advance_open_flows(state, flows, f"2020-10-{day:02d}"))
+    assert _same(got, state) and got.count() > 0

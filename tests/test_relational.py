@@ -1,66 +1,7 @@
-import pytest
+from ledgerwatch.operators.relational import rows_occurring_once
 
-from ledgerwatch.operators import relational
-from ledgerwatch.operators.relational import restrict_to_keys, small_key_set
-from ledgerwatch.plans import orders
 
-BIG = [("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5), ("A", 6), ("a ", 7)]
-KEYS = [("a",), ("a",), (None,), ("c",), ("z",)]
-
-
-def _frames(spark):
-    big = spark.createDataFrame(BIG, "code string, v int")
-    keys = spark.createDataFrame(KEYS, "order_code string")
-    return big, keys
-
-
-def test_small_key_set_counts_distinct_non_null_keys(spark):
-    _, keys = _frames(spark)
-    assert sorted(r[0] for r in small_key_set(keys, "order_code").collect()) == ["a", "c", "z"]
-    # Four non-NULL rows (one repeated): the bound counts rows, not distinct keys.
-    assert small_key_set(keys, "order_code", max_rows=4) is not None
-    assert small_key_set(keys, "order_code", max_rows=3) is None
-    assert small_key_set(keys, "order_code", max_bytes=8) is None
-
-
-def test_restriction_keeps_exactly_the_rows_an_equi_join_can_match(spark, monkeypatch):
-    big, keys = _frames(spark)
-    reduced = sorted(tuple(r) for r in restrict_to_keys(big, "code", keys, "order_code").collect())
-    assert reduced == [("a", 1), ("a", 2), ("c", 5)]
-    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 1)
-    assert restrict_to_keys(big, "code", keys, "order_code").count() == len(BIG)
-
-
-@pytest.mark.parametrize("as_of", ["2020-10-04", "2020-08-17"])
-def test_daily_reports_are_the_same_without_the_key_restriction(spark, odd, monkeypatch, as_of):
-    from ledgerwatch.sources.tables import Tables
-
-    t = Tables(spark, odd)
-    reduced = sorted(orders.fee_mismatch_for(t, as_of).collect()) + sorted(orders.unsynced_orders_for(t, as_of).collect())
-    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
-    whole = sorted(orders.fee_mismatch_for(t, as_of).collect()) + sorted(orders.unsynced_orders_for(t, as_of).collect())
-    assert reduced == whole
-
-
-def test_return_fee_lines_are_the_same_without_the_key_restriction(spark, odd, monkeypatch):
-    from ledgerwatch.plans import returns
-
-    reduced = sorted(returns.run_return_fee_lines(spark, odd).collect())
-    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
-    whole = sorted(returns.run_return_fee_lines(spark, odd).collect())
-    assert reduced == whole and len(whole) > 0
-
-
-def test_currency_report_is_the_same_without_the_key_restriction(spark, odd, monkeypatch):
-    from ledgerwatch.sources.tables import Tables
-
-    t = Tables(spark, odd)
-
-    def report():
-        return sorted(orders.fee_mismatch_by_currency(
-            t.wms_orders, t.bil_business, t.bil_income, t.bill_orders, t.bill_flows, "2020-08-17"
-        ).collect())
-
-    reduced = report()
-    monkeypatch.setattr(relational, "SMALL_KEY_ROWS", 0)
-    assert reduced == report() and len(reduced) > 0
+def test_rows_in_both_tables_or_repeated_are_dropped(spark):
+    a = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "code string, v int")
+    b = spark.createDataFrame([(None, "b"), (4, "d")], "v int, code string")
+    assert sorted(map(tuple, rows_occurring_once(a, b).collect())) == [("c", 3), ("d", 4)]

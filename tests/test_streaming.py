@@ -81,3 +81,18 @@ def test_default_stream_folders_keep_runs_over_different_inputs_apart(spark, sf0
     ledger_stream.run_stream_duplicate_charges(spark, sf0001)
     got = ledger_stream.run_stream_duplicate_charges(spark, sf001)
     assert_same_rows(got, duck_rows(sf001, reference_sql("duplicate_charges_all")))
+
+
+def test_a_table_folder_streams_like_a_single_file(spark, odd, tmp_path):
+    from ledgerwatch.schemas import TABLES
+
+    for name in ("bill_flows", "bil_income", "bil_business", "bill_orders"):
+        assert name in TABLES
+        getattr(Tables(spark, odd), name).repartition(3).write.parquet(f"{tmp_path}/parts/{name}.parquet")
+    for job in (
+        ledger_stream.run_stream_ledger_ingest, ledger_stream.run_stream_daily_ledger_totals,
+        ledger_stream.run_stream_duplicate_charges, ledger_stream.run_stream_order_match_status,
+    ):
+        parts = job(spark, f"{tmp_path}/parts", f"{tmp_path}/{job.__name__}-parts").collect()
+        assert_same_rows(job(spark, odd, f"{tmp_path}/{job.__name__}-file"), parts)
+        assert parts
