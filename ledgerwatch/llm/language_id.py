@@ -52,6 +52,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to its nearest centroid and rejection of each text."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         cosines = np.zeros((len(texts), len(self.languages)), np.float32)
         for start in range(0, len(texts), 256):
             counts = np.stack([ngram_counts(text or "") for text in texts[start : start + 256]])
@@ -81,12 +83,13 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
 
     About ``rows_per_language`` rows of each language are used, chosen by a hash
     of their doc_id. ``slack`` widens the accepted distance: a text is rejected
-    below that part of the lowest cosine among its language's rows.
+    below that part of the lowest cosine among its language's rows. Without any
+    usable row the model knows no language and rejects every text.
     """
     usable = labelled.where("text is not null and lang is not null")
     per_language = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not per_language:
-        raise ValueError("no labelled rows to learn languages from")
+        return LanguageModel(np.ones(COLUMNS, np.float32), np.zeros((0, COLUMNS), np.float32), [], np.zeros(0))
     bound = F.lit(0.0)
     for lang, count in per_language.items():
         bound = F.when(F.col("lang") == lang, min(1.0, rows_per_language / count)).otherwise(bound)
@@ -94,12 +97,12 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [ngram_counts(text).astype("<u2").tobytes() for text in batch.column("text").to_pylist()]
+            counts = [ngram_counts(text).astype("<u4").tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(counts, pa.binary())], ["lang", "counts"])
 
     sample = usable.where(draw < bound).select("lang", "text").mapInArrow(count_ngrams, "lang string, counts binary")
     rows = sorted(sample.toLocalIterator(), key=lambda row: (row["lang"], bytes(row["counts"])))
-    counts = np.stack([np.frombuffer(row["counts"], "<u2") for row in rows])
+    counts = np.stack([np.frombuffer(row["counts"], "<u4") for row in rows])
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel(idf, np.zeros((0, COLUMNS), np.float32), [], np.zeros(0))
     vectors, langs = model.vectors(counts), np.array([row["lang"] for row in rows])
