@@ -135,3 +135,14 @@ def run_return_fee_totals(spark: SparkSession, root: str, start=RETURN_START, en
 def run_return_fee_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return return_fee_by_carrier(t.return_orders, t.bil_business, t.bil_income)
+
+
+def run_return_checklist_status(spark: SparkSession, root: str, start=RETURN_START, end=RETURN_END) -> DataFrame:
+    t = Tables(spark, root)
+    checklist = t.return_charge_checklist.withColumnRenamed("track_number", "tracking_number")
+    return return_checklist_status(checklist, t.return_orders, t.return_status_export, start, end)
+
+
+def run_carrier_return_status(spark: SparkSession, root: str, sm_code="UPSRT", start=RETURN_START, end=RETURN_END) -> DataFrame:
+    t = Tables(spark, root)
+    return carrier_return_status(t.return_charge_checklist, t.return_orders, sm_code, start, end)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources.tables import Tables
+
 # contain_battery code of a pure battery product, and its label.
 PURE_BATTERY = 2
 PURE_BATTERY_LABEL = "纯电"
@@ -38,3 +40,8 @@ def battery_inventory(product: DataFrame, inventory: DataFrame, match_customer:
         "product_barcode", "customer_code", F.lit(PURE_BATTERY_LABEL).alias("battery_type"),
         *[F.col(f"_dims.{d}").alias(d) for d in dims], "quantity",
     )
+
+
+def run_battery_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return battery_inventory(t.product, t.product_inventory)

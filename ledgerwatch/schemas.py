@@ -75,13 +75,19 @@ STORAGE_CHARGES = _struct(
 )
 # Product master and stock, read by the battery stock report.
 PRODUCT = _struct(
-    ("product_barcode", S), ("customer_code", S), ("contain_battery", I),
-    ("product_real_weight", T.DoubleType()), ("product_real_height", T.DoubleType()),
-    ("product_real_width", T.DoubleType()), ("product_real_length", T.DoubleType()),
+    ("product_barcode", S), ("customer_code", S), ("contain_battery", I), ("product_real_weight", MONEY),
+    ("product_real_height", MONEY), ("product_real_width", MONEY), ("product_real_length", MONEY),
 )
 PRODUCT_INVENTORY = _struct(
-    ("product_barcode", S), ("customer_code", S), ("pi_sellable", L), ("pi_reserved", L),
-    ("pi_unsellable", L), ("pi_stocking", L),
+    ("pi_id", L), ("product_barcode", S), ("customer_code", S), ("warehouse_id", L),
+    ("pi_sellable", I), ("pi_reserved", I), ("pi_unsellable", I), ("pi_stocking", I),
+)
+RETURN_STATUS_EXPORT = _struct(
+    ("return_number", S), ("order_number", S), ("tracking_number", S), ("wms_status", S), ("bsc_status", S),
+)
+RETURN_CHARGE_CHECKLIST = _struct(
+    ("return_number", S), ("order_number", S), ("track_number", S), ("warehouse_code", S), ("order_add_time", TS),
+    ("customer_amount", MONEY), ("total_amount", MONEY), ("charged_amount", MONEY),
 )
 
 TABLES = {
@@ -99,6 +105,8 @@ TABLES = {
     "storage_charges": STORAGE_CHARGES,
     "product": PRODUCT,
     "product_inventory": PRODUCT_INVENTORY,
+    "return_status_export": RETURN_STATUS_EXPORT,
+    "return_charge_checklist": RETURN_CHARGE_CHECKLIST,
 }
 
 # Columns of the open-charge backlog.

@@ -6,11 +6,12 @@ import pytest
 from conftest import assert_same_rows, duck_rows
 
 from ledgerwatch.plans import (
-    backlog, daily, inbound, ingest, ledger, matching, orders, receivables, reference_sql, returns,
+    backlog, daily, inbound, ingest, ledger, matching, orders, receivables, reference_sql, returns, stock,
 )
 from ledgerwatch.streaming import ledger_stream
 
 QUERIES = {
+    "battery_inventory": stock.run_battery_inventory,
     "duplicate_order_codes": matching.run_duplicate_order_codes,
     "multi_shard_orders": ledger.run_multi_shard_orders,
     "near_miss_order_codes": matching.run_near_miss_order_codes,
