@@ -34,6 +34,9 @@ KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:bigint,stop:bigint,score:double>>"
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+LETTERS_AND_DIGITS = 62
+# Weight of single characters against character pairs, in observations.
+FALLBACK = 50
 _CODE = np.full(128, len(SYMBOLS))  # one code for every other character
 _CODE[[ord(c) for c in SYMBOLS]] = range(len(SYMBOLS))
 
@@ -55,15 +58,22 @@ def _codes(token: str) -> np.ndarray:
 
 
 def transition_log_odds(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
-    """Log-likelihood ratio of each character pair: random string over ordinary identifier."""
+    """Log-likelihood ratio of each character pair: random string over ordinary identifier.
+
+    Pairs seen too rarely fall back to how often the second character occurs at all;
+    pairs with a separator count for neither side.
+    """
     tables = []
     for tokens in (random, ordinary):
-        counts = np.ones((len(SYMBOLS) + 1, len(SYMBOLS) + 1))
+        counts = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS) + 1))
         for token in tokens:
             codes = _codes(token)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        tables.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
-    return tables[0] - tables[1]
+        single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
+        tables.append(np.log((counts + FALLBACK * single) / (counts.sum(axis=1, keepdims=True) + FALLBACK)))
+    odds = tables[0] - tables[1]
+    odds[LETTERS_AND_DIGITS:] = odds[:, LETTERS_AND_DIGITS:] = 0
+    return odds
 
 
 def randomness(token: str, log_odds: np.ndarray) -> float:
@@ -73,7 +83,7 @@ def randomness(token: str, log_odds: np.ndarray) -> float:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """(value, secret): strings that the rules find, and ordinary words of eight letters or more."""
+    """(value, secret): strings that the rules find, and other words and numbers of eight characters or more."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +93,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
                 values += [re.split(r"[=:\s\"']+", text[a:b])[-1] for a, b, _ in spans]
                 secret += [True] * len(spans)
                 if not spans:
-                    words = re.findall(r"[A-Za-z_-]{8,}", text)[:100]
+                    words = re.findall(r"[A-Za-z0-9_-]{8,}", text)[:100]
                     values += words
                     secret += [False] * len(words)
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(secret, pa.bool_())], ["value", "secret"])
