@@ -66,6 +66,7 @@ class LicenceAutomaton:
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.vocabulary: dict[bytes, int] = {}
+        self.n_phrases = len(phrases)
         self.labels = [*phrases.values(), *(label for label, _ in notices)]
         texts = [words_of(text) for text in [*phrases, *(text for _, text in notices)]]
         self.sizes = [len(text) for text in texts]
@@ -85,7 +86,7 @@ class LicenceAutomaton:
                 while above > 0:
                     self.ends[above].append((number, position))
                     above = self.link[above]
-            if number < len(phrases):
+            if number < self.n_phrases and text:
                 own = state
                 for below in range(1, len(self.next)):
                     above = below
@@ -128,7 +129,7 @@ class LicenceAutomaton:
         known = np.concatenate([[False], coded >= 0, [False]])
         edges = np.flatnonzero(known[1:] != known[:-1])
         starts, stops = edges[::2], edges[1::2]
-        long = stops - starts > 1  # every notice has two words or more
+        long = stops - starts >= min(self.sizes, default=1)
         for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
             state = run = 0
             held = None
@@ -162,7 +163,7 @@ class LicenceAutomaton:
             if not ends or run < self.least_run:
                 continue
             for number, place in self.ends[state]:
-                if self.phrases and number < len(PHRASES):
+                if number < self.n_phrases:
                     continue
                 chain = chains.get(number)
                 if chain and place > chain[2] and position - run - chain[1] <= self.most_gap:
