@@ -57,18 +57,24 @@ def _codes(token: str) -> np.ndarray:
     return _CODE[np.frombuffer(token.encode("ascii", "replace"), np.uint8)]
 
 
-def transition_log_odds(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
+def transition_counts(tokens: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one within a token (tokens hold no line breaks)."""
+    joined = "\n".join(tokens)
+    codes, size = _codes(joined), len(SYMBOLS) + 1
+    inside = np.frombuffer(joined.encode("ascii", "replace"), np.uint8) != ord("\n")
+    pairs = (codes[:-1] * size + codes[1:])[inside[:-1] & inside[1:]]
+    return np.bincount(pairs, minlength=size * size).reshape(size, size)
+
+
+def transition_log_odds(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair: random string over ordinary identifier.
 
-    Pairs seen too rarely fall back to how often the second character occurs at all;
-    pairs with a separator count for neither side.
+    Both are :func:`transition_counts`. Pairs seen too rarely fall back to how
+    often the second character occurs at all; pairs with a separator count for
+    neither side.
     """
     tables = []
-    for tokens in (random, ordinary):
-        counts = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS) + 1))
-        for token in tokens:
-            codes = _codes(token)
-            np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    for counts in (random, ordinary):
         single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
         tables.append(np.log((counts + FALLBACK * single) / (counts.sum(axis=1, keepdims=True) + FALLBACK)))
     odds = tables[0] - tables[1]
@@ -82,31 +88,34 @@ def randomness(token: str, log_odds: np.ndarray) -> float:
     return float(log_odds[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
 
-def labelled_strings(docs: DataFrame) -> DataFrame:
-    """(value, secret): strings that the rules find, and other words and numbers of eight characters or more."""
+def labelled_strings(text: str) -> tuple[list[str], list[str]]:
+    """Secrets that the rules find in a text; in a text without any, its words and numbers of eight characters or more."""
+    secrets = [re.split(r"[=:\s\"']+", text[start:stop])[-1] for start, stop, _ in rule_spans(text)]
+    return secrets, [] if secrets else re.findall(r"[A-Za-z0-9_-]{8,}", text)
+
+
+def fit_randomness(docs: DataFrame) -> np.ndarray:
+    """Character pair log odds learned from the labelled strings of all whole texts.
+
+    Tasks send one count per model and character pair at most, so what reaches
+    the driver has the same bounded size for every corpus.
+    """
+    size = len(SYMBOLS) + 1
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, size, size), np.int64)
         for batch in batches:
-            values, secret = [], []
             for text in batch.column("text").to_pylist():
-                spans = rule_spans(text)
-                values += [re.split(r"[=:\s\"']+", text[a:b])[-1] for a, b, _ in spans]
-                secret += [True] * len(spans)
-                if not spans:
-                    words = re.findall(r"[A-Za-z0-9_-]{8,}", text)[:100]
-                    values += words
-                    secret += [False] * len(words)
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(secret, pa.bool_())], ["value", "secret"])
-
-    return docs.where("text is not null").select("text").mapInArrow(label, "value string, secret boolean")
-
-
-def fit_randomness(docs: DataFrame, sample_rows: int = 4000) -> np.ndarray:
-    """Character pair log odds learned from about ``sample_rows`` documents, chosen by a hash of doc_id."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(23), "doc_id"), 11) / float(2**53)
-    rows = labelled_strings(docs.where(draw < share)).collect()
-    return transition_log_odds([r["value"] for r in rows if r["secret"]], [r["value"] for r in rows if not r["secret"]])
+                for model, strings in enumerate(labelled_strings(text or "")):
+                    if strings:
+                        counts[model] += transition_counts(strings)
+        pairs = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.ravel()[pairs])], ["pair", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    table, total = counts.toArrow(), np.zeros(2 * size * size)
+    total[table["pair"].to_numpy()] = table["n"].to_numpy()
+    return transition_log_odds(*total.reshape(2, size, size))
 
 
 def find_secrets(docs: DataFrame, log_odds: np.ndarray, least: float = 1.0) -> DataFrame:
