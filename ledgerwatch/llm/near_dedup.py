@@ -134,17 +134,25 @@ def draw_sketch(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     tables = _tables()
     best, sketch = np.full(DRAWS, np.inf, np.float32), np.zeros(DRAWS, np.uint64)
     log_weights = np.log(weights).astype(np.float32)
+    draws = np.arange(DRAWS)
     for start in range(0, len(shingles), CHUNK):
-        own = shingles[start : start + CHUNK, None]
-        row = _shift(own * tables.functions, 64 - TABLE_BITS).astype(np.int32)
-        r, beta = tables.r[row], tables.beta[row]
-        step = np.floor(log_weights[start : start + CHUNK, None] * tables.inverse_r[row] + beta)
-        rank = tables.log_c[row] - r * (step - beta + 1)
-        least = rank.argmin(axis=0)
-        columns = np.arange(DRAWS)
-        value = _mix(own[least, 0] + step[least, columns].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        better = rank[least, columns] < best
-        best = np.where(better, rank[least, columns], best)
+        # One line per draw, worked on in place: most of the time goes into these few arrays.
+        own = shingles[start : start + CHUNK]
+        row = _shift(own * tables.functions[:, None], 64 - TABLE_BITS).view(np.int64)
+        beta = tables.beta[row]
+        step = tables.inverse_r[row]
+        step *= log_weights[start : start + CHUNK]
+        step += beta
+        np.floor(step, out=step)
+        rank = step - beta
+        rank += 1
+        rank *= -tables.r[row]
+        rank += tables.log_c[row]
+        least = rank.argmin(axis=1)
+        lowest = rank[draws, least]
+        value = _mix(own[least] + step[draws, least].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        better = lowest < best
+        best = np.where(better, lowest, best)
         sketch = np.where(better, value, sketch)
     return _shift(sketch, 32).astype(np.uint32).view(np.int32)
 
