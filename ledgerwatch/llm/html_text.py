@@ -26,8 +26,10 @@ from ledgerwatch.llm.storage import read_table
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL
 )
-# Elements whose whole content is no text of the page.
-SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "textarea", "button"}
+# Elements whose whole content is no text of the page. Those of RAW hold plain characters, which may look like tags.
+RAW = {"script", "style", "noscript", "iframe", "title", "textarea"}
+SILENT = RAW | {"template", "svg", "object", "select", "button"}
+END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in SILENT}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
@@ -70,29 +72,40 @@ class Block:
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, with references decoded and
-    white space runs as one blank."""
+    white space runs as one blank.
+
+    A silent element reaches to its own end tag, whatever stands before that.
+    Without one, a raw element takes the rest of the page and others hide nothing.
+    The tags of <head> may be left out, and all it can hold is silent or empty:
+    they are ignored.
+    """
     blocks = [Block(0, 0.0)]
     # Open block elements: name, number, weight of the surroundings.
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
     number = end = links = 0
-    silent = ""
+    unended: set[str] = set()
 
     def add(text: str) -> None:
         blocks[-1].parts.append(text)
         if links:
             blocks[-1].linked += len(text)
 
-    for tag in MARKUP.finditer(page):
-        if not silent and tag.start() > end:
+    while tag := MARKUP.search(page, end):
+        if tag.start() > end:
             add(page[end : tag.start()])
         end = tag.end()
         name = (tag[2] or "").lower()
-        if silent:
-            silent = "" if name == silent and tag[1] else silent
-        elif not name:
+        if not name or name == "head":
             continue
         elif name in SILENT:
-            silent = "" if tag[1] or tag[3].endswith("/") else name
+            if tag[1] or tag[3].endswith("/") or name in unended:
+                continue
+            if close := END_TAGS[name].search(page, end):
+                end = close.end()
+            elif name in RAW:
+                end = len(page)
+            else:
+                unended.add(name)
         elif name == "a":
             links = 0 if tag[1] else 1
         elif name == "br":
@@ -108,8 +121,7 @@ def text_blocks(page: str) -> list[Block]:
                 number += 1
                 stack.append((name, number, _surroundings(name, tag[3], stack[-1][2])))
             blocks.append(Block(stack[-2][1] if len(stack) > 1 else 0, stack[-1][2]))
-    if not silent:
-        add(page[end:])
+    add(page[end:])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
     return [block for block in blocks if block.text]
