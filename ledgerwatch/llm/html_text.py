@@ -39,8 +39,10 @@ INLINE = {
 # An element that ends when the next of its kind begins.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
-BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "fieldset"}
 ARTICLE_TAGS = {"article", "main"}
+# Elements whose attributes don't count.
+PAGE_TAGS = ARTICLE_TAGS | {"html", "body"}
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 BOILERPLATE_NAMES = re.compile(
@@ -50,6 +52,8 @@ BOILERPLATE_NAMES = re.compile(
     comments?|comment-?list|disqus|respond|replies|widget|pagination|pager|toolbar|contentinfo)(?![a-z])""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Names that say what a page has or lacks, such as has-sidebar, not what the element is.
+STATE_NAMES = re.compile(r"(?<![a-z])(?:has|no|with|without|show|hide)[-_]+\S*", re.IGNORECASE)
 HEADER_NAMES = re.compile(r"(?<![a-z])(?:site-?|page-?|top-?)?header(?![a-z])", re.IGNORECASE)
 
 # Weights of the classifier: the larger a block's score, the more it looks like content.
@@ -59,12 +63,26 @@ START, LONG_TEXT, SENTENCE, LINKED = -1.5, 3.0, 1.0, -4.0
 NEXT_BLOCK, SAME_PARENT = 0.3, 0.6
 
 
+@dataclass
+class Element:
+    """A block-level element."""
+
+    parent: int
+    name: str = ""
+    attributes: str = ""
+    aside: bool = False  # in an element that never holds the main text
+    holds_article: bool = False  # around the page's first <main> or <article>
+    size: int = 0  # characters inside, without links and what stands aside
+
+
 @dataclass
 class Block:
     """Text between two block-level tags with what surrounds it."""
 
     parent: int
-    place: float
+    inside: int
+    opened: int  # elements opened before the block
+    place: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -79,10 +97,11 @@ def text_blocks(page: str) -> list[Block]:
     The tags of <head> may be left out, and all it can hold is silent or empty:
     they are ignored.
     """
-    blocks = [Block(0, 0.0)]
-    # Open block elements: name, number, weight of the surroundings.
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
-    number = end = links = 0
+    blocks, elements = [Block(0, 0, 0)], [Element(0)]
+    # Numbers of the open elements.
+    stack = [0]
+    end = links = 0
+    articles: set[str] = set()
     unended: set[str] = set()
 
     def add(text: str) -> None:
@@ -112,34 +131,72 @@ def text_blocks(page: str) -> list[Block]:
             add(" ")
         elif name not in INLINE:
             if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].name == name), 0)
                 if depth:
                     del stack[depth:]
             elif name not in VOID:
-                if stack[-1][0] == "p" or name in SELF_CLOSING and stack[-1][0] == name:
+                last = elements[stack[-1]].name
+                if last == "p" or name in SELF_CLOSING and last == name:
                     stack.pop()
-                number += 1
-                stack.append((name, number, _surroundings(name, tag[3], stack[-1][2])))
-            blocks.append(Block(stack[-2][1] if len(stack) > 1 else 0, stack[-1][2]))
+                aside = elements[stack[-1]].aside or name in BOILERPLATE_TAGS
+                aside = aside or name not in PAGE_TAGS and bool(HIDDEN.search(tag[3]))
+                if name in ARTICLE_TAGS - articles and not aside and (name == "main" or not BOILERPLATE_NAMES.search(_names(tag[3]))):
+                    articles.add(name)
+                    for number in stack:
+                        elements[number].holds_article = True
+                elements.append(Element(stack[-1], name, tag[3], aside))
+                stack.append(len(elements) - 1)
+            blocks.append(Block(stack[-2] if len(stack) > 1 else 0, stack[-1], len(elements)))
     add(page[end:])
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    _place(blocks, elements)
+    return blocks
 
 
-def _surroundings(name: str, attributes: str, outside: float) -> float:
+def _place(blocks: list[Block], elements: list[Element]) -> None:
+    """Give each block the weight of its surroundings.
+
+    A form or an element named like boilerplate may be wrapped around the whole
+    page. It then counts as any other: when it holds the page's first <main> or
+    <article>, or when it holds most of the text and no content comes before it.
+    The latter can't excuse a name that is boilerplate as a whole word.
+    """
+    for block in blocks:
+        if not elements[block.inside].aside:
+            elements[block.inside].size += len(block.text) - block.linked
+    for element in reversed(elements[1:]):
+        elements[element.parent].size += element.size
+    weights, done, started = [0.0], 0, False
+    for number, element in enumerate(elements[1:] + [Element(0)], 1):
+        while done < len(blocks) and blocks[done].opened <= number:
+            blocks[done].place = weights[blocks[done].inside]
+            started = started or content_score(blocks[done]) > 0
+            done += 1
+        most = not started and 2 * element.size > elements[0].size
+        weights.append(_surroundings(element, weights[element.parent], most))
+
+
+def _names(attributes: str) -> str:
+    """The class, id, role and label of an element, without names of what it has or lacks."""
+    return STATE_NAMES.sub("", " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(attributes)))
+
+
+def _surroundings(element: Element, outside: float, most: bool) -> float:
     """Weight of standing inside this element; boilerplate stays so however deep."""
-    if outside < 0 or name in BOILERPLATE_TAGS:
+    if outside < 0 or element.aside:
+        return IN_BOILERPLATE
+    if element.name in ARTICLE_TAGS:
+        return IN_ARTICLE
+    if element.holds_article or element.name in PAGE_TAGS:
+        return outside
+    if element.name == "form" and not most or element.name == "header" and not outside:
         return IN_BOILERPLATE
-    if attributes and name not in ARTICLE_TAGS and name not in ("html", "body"):
-        names = " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(attributes))
-        if BOILERPLATE_NAMES.search(names) or HIDDEN.search(attributes):
-            return IN_BOILERPLATE
-        if not outside and HEADER_NAMES.search(names):
-            return IN_BOILERPLATE
-    if name == "header" and not outside:
+    names = _names(element.attributes) if element.attributes else ""
+    if BOILERPLATE_NAMES.search(names) and not (most and not any(map(BOILERPLATE_NAMES.fullmatch, names.split()))):
         return IN_BOILERPLATE
-    return IN_ARTICLE if name in ARTICLE_TAGS else outside
+    return IN_BOILERPLATE if not outside and not most and HEADER_NAMES.search(names) else outside
 
 
 def content_score(block: Block) -> float:
