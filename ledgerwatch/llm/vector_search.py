@@ -65,13 +65,18 @@ def build_index(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_in_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The k nearest index rows of each query, by bounds first and exactly then."""
+    """The k nearest vec_ids of each query, by bounds first and exactly then.
+
+    A repeated vec_id is one neighbour, as near as the nearest of its vectors.
+    """
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(index) and len(queries):
+        index = index.sort_by("vec_id")
         dimensions = len(index["embedding"][0])
         rows, asked = _matrix(index["embedding"], dimensions), _matrix(queries["embedding"], dimensions)
         lengths = np.sqrt((rows * rows).sum(axis=1))
         ids = index["vec_id"].to_numpy()
+        firsts = np.unique(ids, return_index=True)[1]
         bits = np.frombuffer(b"".join(index["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
         signs = np.unpackbits(bits, axis=1, count=dimensions).astype(np.float32) * 2 - 1
         correction = index["correction"].to_numpy()
@@ -80,12 +85,13 @@ def nearest_in_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         for query, vector, own in zip(queries["vec_id"].to_pylist(), asked, turned.astype(np.float32)):
             estimate = signs @ own / (np.sqrt(dimensions) * correction)
             others = ids != query
-            lower = np.where(others, estimate - error, -np.inf)
+            lower = np.maximum.reduceat(np.where(others, estimate - error, -np.inf), firsts)
             least = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
             near = np.flatnonzero(others & (estimate + error >= least))
             # Row by row in the same order of additions: equal vectors get equal scores.
             score = (rows[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
-            best = np.lexsort((ids[near], -score))[:k]
+            best = np.lexsort((ids[near], -score))
+            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
             found["query_id"] += [query] * len(best)
             found["vec_id"] += ids[near][best].tolist()
             found["score"] += score[best].tolist()
@@ -117,7 +123,6 @@ def search(index: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         rows.groupBy(*blocks)
         .cogroup(asked.groupBy(*blocks))
         .applyInArrow(lambda own, other: nearest_in_block(own, other, k), "query_id long, vec_id long, score double")
-        .distinct()  # a repeated vec_id is one neighbour
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
