@@ -40,13 +40,15 @@ def build_index(vectors: DataFrame) -> DataFrame:
     """vec_id, embedding, code (packed sign bits) and correction for every usable vector.
 
     Rows without a vec_id take no part, nor do vectors that are null, zero, hold
-    a null or non-finite component, or are shorter than the table's longest.
+    a null or non-finite component, or have another length than most.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(
         F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     ).select("vec_id", "embedding")
-    dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    dimensions = usual["length"] if usual else 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = rotation(dimensions)
