@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.storage import read_table, row_key, stored, without_rows
 
-# Distinct digests behind one filter; the number of buckets follows the snapshot.
+# Distinct digests of the snapshot or the batch in one bucket; the larger of the two sets the number of buckets.
 DIGESTS_PER_FILTER = 20_000
 
 GROUP_COLUMNS = ["text_sha256", "n_bytes", "keep_id", "group_size"]
@@ -118,7 +118,7 @@ def _bucket(n_buckets: int) -> Column:
 def screen(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """``batch`` groups with ``maybe_known``: false when the snapshot's filters
     prove that the digest is new. Both inputs are :func:`digest_groups`."""
-    n_buckets = snapshot.count() // DIGESTS_PER_FILTER + 1
+    n_buckets = max(snapshot.count(), batch.count()) // DIGESTS_PER_FILTER + 1
 
     def build(table: pa.Table) -> pa.Table:
         seed, segment, segments, slots = build_filter(_keys(table["text_sha256"]))
@@ -143,7 +143,7 @@ def screen(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Groups of the snapshot and the batch together, one row per distinct text."""
-    screened = stored(screen(snapshot, batch), "screened-digests")
+    screened = stored(screen(snapshot, stored(batch, "batch-groups")), "screened-digests")
     maybe = screened.where("maybe_known").select(
         "text_sha256", "n_bytes", F.col("keep_id").alias("new_id"), F.col("group_size").alias("new_size")
     )
