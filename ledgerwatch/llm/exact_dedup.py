@@ -158,7 +158,7 @@ def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Each row's group of equal texts: doc_id, keep_id, group_size, kept, text_sha256,
-    n_bytes and row_key (the doc_id, or a hash of the text where it is null).
+    n_bytes and row_key (a hash of doc_id and text).
 
     Texts are equal when identical after :func:`normal_text`; of a group, the
     row with the smallest doc_id is kept. The rows up to the middle of the
@@ -186,10 +186,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, the one :func:`exact_duplicates` keeps.
 
-    Rows without a doc_id are told apart by their text, and repeated rows of a
-    doc_id count as one; a doc_id is taken to name one text.
+    Different texts may share a doc_id or have none; repeated rows count as one.
     """
-    return without_rows(docs, exact_duplicates(docs).where("not kept").select("row_key"))
+    return without_rows(docs, row_key(docs), exact_duplicates(docs).where("not kept").select("row_key"))
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -393,8 +393,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document (smallest doc_id) of each class."""
-    return without_rows(docs, near_duplicates(docs).where("doc_id != class_id").select("doc_id"))
+    """``docs`` with only the first document (smallest doc_id) of each class.
+
+    Different texts may share a doc_id: the classes are formed over a hash of
+    both. Rows without a doc_id are kept, and repeated rows count as one.
+    """
+    key = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id is not null").select(key.alias("node"), F.col("doc_id").alias("first_id")).distinct()
+    texts = docs.select(F.when(F.col("doc_id").isNotNull(), key).alias("doc_id"), "text")
+    classes = near_duplicates(texts).where("doc_id is not null").distinct().toDF("node", "class_id")
+    classes = stored(classes.join(named, "node"), "named-classes")
+    firsts = classes.groupBy("class_id").agg(F.min(F.struct("first_id", "node"))["node"].alias("node"))
+    return without_rows(docs, key, classes.select("node").join(firsts, "node", "left_anti"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """The doc_id, or a hash of the text (white space runs as one blank) where it is null."""
+    """A 64-bit hash of the doc_id and the text (white space runs as one blank)."""
     text = F.regexp_replace(F.coalesce(docs["text"], F.lit("")), r"\s+", " ")
-    return F.when(docs["doc_id"].isNull(), F.xxhash64(text)).otherwise(docs["doc_id"])
+    return F.xxhash64(docs["doc_id"], text)
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose :func:`row_key` is in ``dropped`` (one column), each key once."""
-    keyed = docs.withColumn("_key", row_key(docs))
-    dropped = dropped.toDF("_key").distinct()
-    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).drop("_key")
+def without_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``dropped`` (one column), each key once."""
+    names = docs.columns
+    keyed = docs.select("*", key.alias("_row_key"))
+    dropped = dropped.toDF("_row_key").distinct()
+    return keyed.join(dropped, "_row_key", "left_anti").dropDuplicates(["_row_key"]).select(*names)
