@@ -5,7 +5,8 @@ fixed number of columns, weighted by TF-IDF and scaled to length one. Each
 language keeps several centroids, found by spherical k-means over a bounded
 sample of labelled rows, so that its different kinds of text each have one near.
 A text takes the language of the centroid with the largest cosine, and is
-rejected when that is farther away than the language's own rows ever lie.
+rejected when that is about as far away as rows of other languages lie. Very
+short texts say too little for that and are rejected only without a letter.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from ledgerwatch.llm.storage import read_table
 
 COLUMNS = 4096
 UNKNOWN = "und"
+# N-grams from which on a text can be rejected for its distance.
+ENOUGH_NGRAMS = 200
 
 # Everything in ASCII that is no letter separates words; other bytes belong to letters.
 _LOWER = bytes(b if 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -55,14 +58,16 @@ class LanguageModel:
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         cosines = np.zeros((len(texts), len(self.languages)), np.float32)
+        enough = np.zeros(len(texts), bool)
         for start in range(0, len(texts), 256):
             counts = np.stack([ngram_counts(text or "") for text in texts[start : start + 256]])
             cosines[start : start + 256] = self.vectors(counts) @ self.centroids.T
+            enough[start : start + 256] = counts.sum(axis=1) >= ENOUGH_NGRAMS
         nearest = cosines.argmax(axis=1)
         score = cosines[np.arange(len(texts)), nearest]
         lettered = np.array([bool(text and _LETTER.search(text)) for text in texts], bool)
         names = [self.languages[i] if known else UNKNOWN for i, known in zip(nearest, lettered)]
-        return names, np.where(lettered, np.clip(score, 0, 1), 0.0), ~lettered | (score < self.least[nearest])
+        return names, np.where(lettered, np.clip(score, 0, 1), 0.0), ~lettered | enough & (score < self.least[nearest])
 
 
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -82,9 +87,11 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
     """Fit a model on ``labelled`` (doc_id, text, lang); rows without text or lang are ignored.
 
     About ``rows_per_language`` rows of each language are used, chosen by a hash
-    of their doc_id. ``slack`` widens the accepted distance: a text is rejected
-    below that part of the lowest cosine among its language's rows. Without any
-    usable row the model knows no language and rejects every text.
+    of their doc_id. The lowest accepted cosine lies between those of other
+    languages' rows (their 90th percentile, 0 without other languages) and those
+    of the language's own (their first percentile); ``slack`` is its place from
+    0 to 1. Rows with few n-grams count only where a language has no others.
+    Without any usable row the model knows no language and rejects every text.
     """
     usable = labelled.where("text is not null and lang is not null")
     per_language = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -106,12 +113,16 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel(idf, np.zeros((0, COLUMNS), np.float32), [], np.zeros(0))
     vectors, langs = model.vectors(counts), np.array([row["lang"] for row in rows])
+    enough = counts.sum(axis=1) >= ENOUGH_NGRAMS
     centroids, least = [], []
     for lang in sorted(set(langs)):
-        own = vectors[langs == lang]
-        found = _clusters(own, clusters)
+        own = langs == lang
+        found = _clusters(vectors[own], clusters)
         centroids.append(found)
-        least += [slack * float((own @ found.T).max(axis=1).min())] * len(found)
+        near = (vectors @ found.T).max(axis=1)
+        low = np.percentile(near[own & enough] if (own & enough).any() else near[own], 1)
+        high = np.percentile(near[~own & enough], 90) if (~own & enough).any() else 0.0
+        least += [float(min(low, high + slack * (low - high)))] * len(found)
         model.languages += [str(lang)] * len(found)
     return LanguageModel(idf, np.concatenate(centroids).astype(np.float32), model.languages, np.array(least))
 
