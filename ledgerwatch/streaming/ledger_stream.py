@@ -319,7 +319,7 @@ def order_match_result(spark: SparkSession, out_dir: str, business: DataFrame, b
 
 # -- jobs over a folder of tables -------------------------------------------------------------
 
-def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """The table ``{root}/{name}.parquet``, a file or a folder of part files, as a
     stream source (a glob, since a stream takes no single file's path)."""
     return read_stream(spark, f"{root.rstrip('/')}/{name}.parquet*", schema)
@@ -327,19 +327,19 @@ def _table_stream(spark: SparkSession, root: str, name: str, schema: T.StructTyp
 
 def run_stream_ledger_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or workspace(spark, "streams", "ledger_ingest", input_tag(root))
-    stream_ledger_ingest(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
+    stream_ledger_ingest(table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return ingested_flows(spark, out)
 
 
 def run_stream_daily_ledger_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or workspace(spark, "streams", "daily_ledger_totals", input_tag(root))
-    stream_daily_ledger_totals(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
+    stream_daily_ledger_totals(table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return daily_totals_result(spark, out)
 
 
 def run_stream_duplicate_charges(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or workspace(spark, "streams", "duplicate_charges", input_tag(root))
-    stream_duplicate_charges(_table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
+    stream_duplicate_charges(table_stream(spark, root, "bill_flows", BILL_FLOWS), out)
     return duplicate_groups(spark, out)
 
 
@@ -347,8 +347,8 @@ def run_stream_order_match_status(spark: SparkSession, root: str, out_dir: str |
     out = out_dir or workspace(spark, "streams", "order_match_status", input_tag(root))
     business, bill_orders = read_table(spark, root, "bil_business"), read_table(spark, root, "bill_orders")
     stream_order_match_status(
-        _table_stream(spark, root, "bil_income", BIL_INCOME),
-        _table_stream(spark, root, "bill_flows", BILL_FLOWS),
+        table_stream(spark, root, "bil_income", BIL_INCOME),
+        table_stream(spark, root, "bill_flows", BILL_FLOWS),
         business, bill_orders, out,
     )
     return order_match_result(spark, out, business, bill_orders)

@@ -6,9 +6,10 @@ import pytest
 from conftest import assert_same_rows, duck_rows
 
 from ledgerwatch.plans import (
-    backlog, daily, inbound, ingest, ledger, matching, orders, receivables, reference_sql, returns, stock,
+    accruals, backlog, balances, daily, fee_matching, inbound, ingest, ledger, matching, orders, receivables, reference_sql,
+    repair, returns, settlement, stock,
 )
-from ledgerwatch.streaming import ledger_stream
+from ledgerwatch.streaming import late_charges, ledger_stream
 
 QUERIES = {
     "battery_inventory": stock.run_battery_inventory,
@@ -69,6 +70,12 @@ QUERIES = {
     "top_mismatch_customers": orders.run_top_mismatch_customers,
     "duplicate_charges_all": ledger.run_duplicate_charges_all,
     "return_fee_by_carrier": returns.run_return_fee_by_carrier,
+    "fee_line_matching": fee_matching.run_fee_line_matching,
+    "repaired_ledger": repair.run_repaired_ledger,
+    "month_end_accruals": accruals.run_month_end_accruals,
+    "balance_as_of": balances.run_balance_as_of,
+    "bill_period_gaps": balances.run_bill_period_gaps,
+    "settlement_groups": settlement.run_settlement_groups,
 }
 
 # Streaming jobs whose final result equals a batch query's.
@@ -77,6 +84,7 @@ STREAMING = {
     "stream_daily_ledger_totals": (ledger_stream.run_stream_daily_ledger_totals, "daily_ledger_totals"),
     "stream_duplicate_charges": (ledger_stream.run_stream_duplicate_charges, "duplicate_charges_all"),
     "stream_order_match_status": (ledger_stream.run_stream_order_match_status, "order_match_status"),
+    "late_charge_watch": (late_charges.run_late_charge_watch, "late_charge_watch"),
 }
 
 
