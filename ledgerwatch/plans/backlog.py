@@ -296,6 +296,11 @@ def run_seed_open_flows(spark: SparkSession, root: str, start="2020-09-01", end=
 def run_aged_open_flows(spark: SparkSession, root: str, as_of="2020-12-30", backlog_dir: str | None = None) -> DataFrame:
     """Seed the backlog from September's open flows, then advance it to ``as_of``."""
     run_seed_open_flows(spark, root, backlog_dir=backlog_dir)
+    return run_daily_backlog_step(spark, root, as_of, backlog_dir)
+
+
+def run_daily_backlog_step(spark: SparkSession, root: str, as_of, backlog_dir: str | None = None) -> DataFrame:
+    """Advance the standing backlog, whatever it holds, to ``as_of``: the job to run every day."""
     return advance_backlog(_backlog(spark, root, backlog_dir), Tables(spark, root).bill_flows, as_of)
 
 

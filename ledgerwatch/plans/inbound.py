@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.calendar import year_month
-from ledgerwatch.operators.relational import rows_occurring_once
+from ledgerwatch.operators.relational import join_null_safe, rows_occurring_once
 from ledgerwatch.schemas import MONEY_SUM
 from ledgerwatch.sources.sinks import input_tag, replace_table, workspace
 from ledgerwatch.sources.tables import Tables
@@ -43,11 +43,15 @@ def resolve_storage_charges(charges: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def charged_receipts(receipt_rows: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Receipt rows paired with each charge that covers them (NULL codes match)."""
-    r = resolved.select(F.col("receiving_code").alias("_code"), "wsc_code")
-    return receipt_rows.join(r, receipt_rows["receiving_code"].eqNullSafe(r["_code"]), "inner").select(
-        *RECEIPT_COLUMNS, "wsc_code"
-    )
+    """Receipt rows paired with each charge that covers them (NULL codes match).
+
+    Charges without a receipt all have a NULL code. They are joined apart, so they
+    don't pile up under one key, and cost nothing where every receipt has a code.
+    """
+    rows, pairs = F.col("receiving_code"), resolved.select("receiving_code", "wsc_code")
+    coded = receipt_rows.where(rows.isNotNull()).join(pairs.where(rows.isNotNull()), "receiving_code")
+    uncoded = join_null_safe(receipt_rows.where(rows.isNull()), pairs.where(rows.isNull()), ["receiving_code"])
+    return coded.select(*RECEIPT_COLUMNS, "wsc_code").unionByName(uncoded.select(*RECEIPT_COLUMNS, "wsc_code"))
 
 
 def uncharged_receipts(receipt_rows: DataFrame, charged: DataFrame) -> DataFrame:

@@ -42,26 +42,25 @@ def validate_flows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", first_failing_rule(flow_rules()))
 
 
-def _write_split(checked: DataFrame, valid_cols: list[str], part_col: str, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid rows by partition (replacing the partitions written) and the
-    rejected rows with their reason. The checked rows are computed once, before
-    anything is replaced. Returns the valid rows of this load."""
+def _write_split(
+    checked: DataFrame, valid_cols: list[str], part_col: str, valid_path: str, quarantine_path: str, load_id: str
+) -> DataFrame:
+    """Write valid rows by partition and the rejected rows with their reason, both
+    below the load they came with. Loading the same load again replaces its rows
+    and no others, so over all loads both tables hold every row delivered.
+    The checked rows are computed once, before anything is replaced. Returns the
+    valid rows of this load."""
     checked = materialize(checked)
     valid = checked.where(F.col("reject_reason").isNull()).select(*valid_cols)
-    (
-        valid.hint("rebalance", part_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(valid_path)
-    )
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    valid.hint("rebalance", part_col).write.mode("overwrite").partitionBy(part_col).parquet(f"{valid_path}/load_id={load_id}")
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/load_id={load_id}")
     return valid
 
 
-def ingest_ledger_flows(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+def ingest_ledger_flows(raw: DataFrame, valid_path: str, quarantine_path: str, load_id: str = "first") -> DataFrame:
     """Validate raw flows; store valid rows by shard_month and rejects in a quarantine."""
-    return _write_split(validate_flows(raw), FLOW_COLUMNS, "shard_month", valid_path, quarantine_path)
+    return _write_split(validate_flows(raw), FLOW_COLUMNS, "shard_month", valid_path, quarantine_path, load_id)
 
 
 def validate_fee_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -76,10 +75,12 @@ def validate_fee_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", first_failing_rule(rules)).drop("_known")
 
 
-def ingest_fee_lines(lines: DataFrame, headers: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+def ingest_fee_lines(
+    lines: DataFrame, headers: DataFrame, valid_path: str, quarantine_path: str, load_id: str = "first"
+) -> DataFrame:
     """Validate fee lines against their headers; store valid ones by charge month."""
     checked = validate_fee_lines(lines, headers)
-    return _write_split(checked, FEE_LINE_COLUMNS + ["charge_month"], "charge_month", valid_path, quarantine_path)
+    return _write_split(checked, FEE_LINE_COLUMNS + ["charge_month"], "charge_month", valid_path, quarantine_path, load_id)
 
 
 # Snake_case names of the ledger copy, in column order.
@@ -117,16 +118,17 @@ def export_ledger_flows(flows: DataFrame, table: str, location: str | None = Non
     return spark.table(table).select(*SNAKE_CASE_NAMES.values())
 
 
-def run_ingest_ledger_flows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered flow files under the declared schema and store them validated."""
+def run_ingest_ledger_flows(spark: SparkSession, root: str, out_dir: str | None = None, load_id: str = "first") -> DataFrame:
+    """Load the delivered flow files under the declared schema and store them validated, as load ``load_id``."""
     base = out_dir or workspace(spark, "lake", "ledger_flows", input_tag(root))
-    return ingest_ledger_flows(read_table(spark, root, "bill_flows"), f"{base}/valid", f"{base}/quarantine")
+    return ingest_ledger_flows(read_table(spark, root, "bill_flows"), f"{base}/valid", f"{base}/quarantine", load_id)
 
 
-def run_ingest_fee_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def run_ingest_fee_lines(spark: SparkSession, root: str, out_dir: str | None = None, load_id: str = "first") -> DataFrame:
     base = out_dir or workspace(spark, "lake", "fee_lines", input_tag(root))
     return ingest_fee_lines(
-        read_table(spark, root, "bil_income"), read_table(spark, root, "bil_business"), f"{base}/valid", f"{base}/quarantine"
+        read_table(spark, root, "bil_income"), read_table(spark, root, "bil_business"),
+        f"{base}/valid", f"{base}/quarantine", load_id,
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.calendar import ts_lit, year_month
-from ledgerwatch.functions.codes import decode_status
-from ledgerwatch.schemas import MONEY_SUM
+from ledgerwatch.functions.codes import MONEY_IN, MONEY_OUT, decode_status, signed
+from ledgerwatch.schemas import MONEY_SUM, MONEY_WIDE
 from ledgerwatch.sources.tables import Tables
 
 RETURN_LABEL_COLUMNS = ["order_code", "customer_code", "tracking_no", "sm_code", "asro_status", "asro_add_time", "currency_code"]
@@ -123,6 +123,34 @@ RETURN_START = "2020-09-01 00:00:00"
 RETURN_END = "2020-09-30 00:00:00"
 
 
+def return_charge_audit(checklist: DataFrame, returns: DataFrame, business: DataFrame, income: DataFrame, flows: DataFrame) -> DataFrame:
+    """Every checklist row with the warehouse's fees and the ledger's net charge of its return, and which of the three stands apart.
+
+    Fees and flows are summed per code first, so a return listed often costs no
+    more than one. A checklist row without an amount equals nothing.
+    """
+    fees = _return_lines(business.where(F.col("bb_status") == "y"), income).groupBy(F.col("bb_refer_code").alias("return_number")).agg(
+        F.sum("bi_amount").alias("fee_amount")
+    )
+    charges = flows.dropDuplicates(["FlowId"]).groupBy(F.col("OrderNumber").alias("return_number")).agg(
+        F.sum(signed("FlowType", "Amount", MONEY_OUT, MONEY_IN)).alias("ledger_amount")
+    )
+    known = returns.select(F.col("asro_code").alias("return_number"), F.lit(True).alias("known")).distinct()
+    zero = F.lit(0).cast(MONEY_WIDE)
+    rows = checklist.select("return_number", "charged_amount")
+    for side in (fees, charges, known):
+        rows = rows.join(side, "return_number", "left")
+    rows = rows.withColumns({c: F.coalesce(F.col(c).cast(MONEY_WIDE), zero) for c in ("fee_amount", "ledger_amount")})
+    equal = lambda a, b: F.coalesce(F.col(a) == F.col(b), F.lit(False))
+    fee, ledger = equal("charged_amount", "fee_amount"), equal("charged_amount", "ledger_amount")
+    verdict = (
+        F.when(F.col("known").isNull(), "unknown_return").when(fee & ledger, "agreed")
+        .when(equal("fee_amount", "ledger_amount"), "checklist_differs")
+        .when(ledger, "fees_differ").when(fee, "ledger_differs").otherwise("all_differ")
+    )
+    return rows.select("return_number", "charged_amount", "fee_amount", "ledger_amount", verdict.alias("verdict"))
+
+
 def run_return_fee_lines(spark: SparkSession, root: str, start=RETURN_START, end=RETURN_END) -> DataFrame:
     t = Tables(spark, root)
     return return_fee_lines(t.return_orders, t.bil_business, t.bil_income, t.bill_orders, start, end)
@@ -146,3 +174,8 @@ def run_return_checklist_status(spark: SparkSession, root: str, start=RETURN_STA
 def run_carrier_return_status(spark: SparkSession, root: str, sm_code="UPSRT", start=RETURN_START, end=RETURN_END) -> DataFrame:
     t = Tables(spark, root)
     return carrier_return_status(t.return_charge_checklist, t.return_orders, sm_code, start, end)
+
+
+def run_return_charge_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return return_charge_audit(t.return_charge_checklist, t.return_orders, t.bil_business, t.bil_income, t.bill_flows)

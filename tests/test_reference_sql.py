@@ -6,8 +6,8 @@ import pytest
 from conftest import assert_same_rows, duck_rows
 
 from ledgerwatch.plans import (
-    accruals, backlog, balances, daily, fee_matching, inbound, ingest, ledger, matching, orders, receivables, reference_sql,
-    repair, returns, settlement, stock,
+    accruals, audit_trail, backlog, balances, daily, fee_matching, inbound, ingest, ledger, matching, orders, payments,
+    receivables, reference_sql, repair, returns, settlement, stock,
 )
 from ledgerwatch.streaming import late_charges, ledger_stream
 
@@ -76,6 +76,9 @@ QUERIES = {
     "balance_as_of": balances.run_balance_as_of,
     "bill_period_gaps": balances.run_bill_period_gaps,
     "settlement_groups": settlement.run_settlement_groups,
+    "payment_allocation": payments.run_payment_allocation,
+    "order_audit_trail": audit_trail.run_order_audit_trail,
+    "return_charge_audit": returns.run_return_charge_audit,
 }
 
 # Streaming jobs whose final result equals a batch query's.
