@@ -8,6 +8,7 @@ the running stage. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm.byte_bpe import encode_documents, rank_file
 from ledgerwatch.llm.exact_dedup import drop_exact_duplicates
@@ -18,8 +19,14 @@ from ledgerwatch.llm.storage import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter and texts unlike every known language."""
+    """Drop texts without a letter and texts unlike every known language.
+
+    A table without any labelled text tells no language from another, so every
+    text with a letter stays.
+    """
     model = fit_languages(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).where("not lang_rejected").select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.storage import read_table
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL
-)
+MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+# What follows a tag's name. A quote holds a value only after an equals sign; elsewhere it is a character like any other.
+REST_OF_TAG = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 # Elements whose whole content is no text of the page. Those of RAW hold plain characters, which may look like tags.
 RAW = {"script", "style", "noscript", "iframe", "title", "textarea"}
 SILENT = RAW | {"template", "svg", "object", "select", "button"}
@@ -52,13 +52,18 @@ BOILERPLATE_NAMES = re.compile(
     comments?|comment-?list|disqus|respond|replies|widget|pagination|pager|toolbar|contentinfo)(?![a-z])""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Boilerplate names that a section of an article may carry for its topic, such as related-work.
+TOPIC_NAMES = {"related", "recommended", "search", "social", "share", "sharing", "menu", "promotion", "alert"}
 # Names that say what a page has or lacks, such as has-sidebar, not what the element is.
 STATE_NAMES = re.compile(r"(?<![a-z])(?:has|no|with|without|show|hide)[-_]+\S*", re.IGNORECASE)
 HEADER_NAMES = re.compile(r"(?<![a-z])(?:site-?|page-?|top-?)?header(?![a-z])", re.IGNORECASE)
 
 # Weights of the classifier: the larger a block's score, the more it looks like content.
-IN_ARTICLE, IN_BOILERPLATE = 3.0, -8.0
-START, LONG_TEXT, SENTENCE, LINKED = -1.5, 3.0, 1.0, -4.0
+IN_ARTICLE, BESIDE_TEXT, IN_BOILERPLATE = 3.0, 1.5, -8.0
+START, LONG_TEXT, SENTENCE, HEADING, LINKED, LINKED_IN_ARTICLE = -1.5, 3.0, 1.0, 1.0, -4.0, -2.0
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that divide a page into parts.
+PARTS = {"html", "body", "div", "section", "center", "form", "table", "tbody", "tr", "td"}
 # Smoothness between neighbouring blocks, and more of it between children of one element.
 NEXT_BLOCK, SAME_PARENT = 0.3, 0.6
 
@@ -73,6 +78,7 @@ class Element:
     aside: bool = False  # in an element that never holds the main text
     holds_article: bool = False  # around the page's first <main> or <article>
     size: int = 0  # characters inside, without links and what stands aside
+    teasers: int = 0  # blocks inside that are little but a link
 
 
 @dataclass
@@ -83,6 +89,7 @@ class Block:
     inside: int
     opened: int  # elements opened before the block
     place: float = 0.0
+    heading: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -95,11 +102,11 @@ def text_blocks(page: str) -> list[Block]:
     A silent element reaches to its own end tag, whatever stands before that.
     Without one, a raw element takes the rest of the page and others hide nothing.
     The tags of <head> may be left out, and all it can hold is silent or empty:
-    they are ignored.
+    they are ignored. A comment or tag that never ends takes the rest of the page.
     """
     blocks, elements = [Block(0, 0, 0)], [Element(0)]
-    # Numbers of the open elements.
-    stack = [0]
+    # Numbers of the open elements, and how many of each name there are.
+    stack, opened = [0], Counter()
     end = links = 0
     articles: set[str] = set()
     unended: set[str] = set()
@@ -112,12 +119,19 @@ def text_blocks(page: str) -> list[Block]:
     while tag := MARKUP.search(page, end):
         if tag.start() > end:
             add(page[end : tag.start()])
-        end = tag.end()
-        name = (tag[2] or "").lower()
-        if not name or name == "head":
+        name = (tag[3] or "").lower()
+        if not name:
+            close = "-->" if tag[1] else ">"
+            found = page.find(close, tag.end())
+            end = found + len(close) if found >= 0 else len(page)
+            continue
+        rest = REST_OF_TAG.match(page, tag.end())
+        end = rest.end() if rest else len(page)
+        if not rest or name == "head":
             continue
-        elif name in SILENT:
-            if tag[1] or tag[3].endswith("/") or name in unended:
+        ends, attributes = bool(tag[2]), rest[1]
+        if name in SILENT:
+            if ends or attributes.endswith("/") or name in unended:
                 continue
             if close := END_TAGS[name].search(page, end):
                 end = close.end()
@@ -126,26 +140,30 @@ def text_blocks(page: str) -> list[Block]:
             else:
                 unended.add(name)
         elif name == "a":
-            links = 0 if tag[1] else 1
+            links = 0 if ends else 1
         elif name == "br":
             add(" ")
         elif name not in INLINE:
-            if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].name == name), 0)
-                if depth:
-                    del stack[depth:]
+            if ends:
+                while opened[name]:
+                    last = elements[stack.pop()].name
+                    opened[last] -= 1
+                    if last == name:
+                        break
             elif name not in VOID:
                 last = elements[stack[-1]].name
                 if last == "p" or name in SELF_CLOSING and last == name:
                     stack.pop()
+                    opened[last] -= 1
                 aside = elements[stack[-1]].aside or name in BOILERPLATE_TAGS
-                aside = aside or name not in PAGE_TAGS and bool(HIDDEN.search(tag[3]))
-                if name in ARTICLE_TAGS - articles and not aside and (name == "main" or not BOILERPLATE_NAMES.search(_names(tag[3]))):
+                aside = aside or name not in PAGE_TAGS and bool(HIDDEN.search(attributes))
+                if name in ARTICLE_TAGS - articles and not aside and (name == "main" or not BOILERPLATE_NAMES.search(_names(attributes))):
                     articles.add(name)
                     for number in stack:
                         elements[number].holds_article = True
-                elements.append(Element(stack[-1], name, tag[3], aside))
+                elements.append(Element(stack[-1], name, attributes, aside))
                 stack.append(len(elements) - 1)
+                opened[name] += 1
             blocks.append(Block(stack[-2] if len(stack) > 1 else 0, stack[-1], len(elements)))
     add(page[end:])
     for block in blocks:
@@ -162,20 +180,52 @@ def _place(blocks: list[Block], elements: list[Element]) -> None:
     page. It then counts as any other: when it holds the page's first <main> or
     <article>, or when it holds most of the text and no content comes before it.
     The latter can't excuse a name that is boilerplate as a whole word.
+
+    Without <main> or <article>, what stands beside the paragraphs of the part
+    with the most text, such as its heading and lists, is likely to belong to them.
     """
     for block in blocks:
-        if not elements[block.inside].aside:
-            elements[block.inside].size += len(block.text) - block.linked
+        inside = elements[block.inside]
+        block.heading = inside.name in HEADINGS
+        inside.teasers += 5 * block.linked > 4 * len(block.text)
+        if not inside.aside:
+            inside.size += len(block.text) - block.linked
     for element in reversed(elements[1:]):
         elements[element.parent].size += element.size
+        elements[element.parent].teasers += element.teasers
+    main = None if any(element.holds_article for element in elements) else _main_part(elements)
     weights, done, started = [0.0], 0, False
     for number, element in enumerate(elements[1:] + [Element(0)], 1):
         while done < len(blocks) and blocks[done].opened <= number:
-            blocks[done].place = weights[blocks[done].inside]
+            inside = blocks[done].inside
+            bare = inside == main and elements[inside].name in PARTS - PAGE_TAGS
+            blocks[done].place = weights[inside] or BESIDE_TEXT * bare
             started = started or content_score(blocks[done]) > 0
             done += 1
         most = not started and 2 * element.size > elements[0].size
-        weights.append(_surroundings(element, weights[element.parent], most))
+        weight = _surroundings(element, weights[element.parent], most)
+        beside = element.parent == main and element.name not in PARTS
+        weights.append(weight or BESIDE_TEXT * beside)
+
+
+def _main_part(elements: list[Element]) -> int:
+    """The innermost part of the page that holds most of the text around it, boilerplate left out."""
+    sizes = [element.size for element in elements]
+    for element in elements[1:]:
+        sizes[element.parent] -= element.size
+    for number in range(len(elements) - 1, 0, -1):
+        element = elements[number]
+        if element.attributes and element.name not in PAGE_TAGS and BOILERPLATE_NAMES.search(_names(element.attributes)):
+            sizes[number] = 0
+        sizes[element.parent] += sizes[number]
+    heavy: dict[int, int] = {}
+    for number, element in enumerate(elements[1:], 1):
+        if element.name in PARTS and 2 * sizes[number] > sizes[element.parent]:
+            heavy[element.parent] = number
+    part = 0
+    while part in heavy:
+        part = heavy[part]
+    return part
 
 
 def _names(attributes: str) -> str:
@@ -194,6 +244,10 @@ def _surroundings(element: Element, outside: float, most: bool) -> float:
     if element.name == "form" and not most or element.name == "header" and not outside:
         return IN_BOILERPLATE
     names = _names(element.attributes) if element.attributes else ""
+    if outside > 0 and element.size >= 80 and not element.teasers:  # a section with a text of its own
+        found = {name.lower() for name in BOILERPLATE_NAMES.findall(names)}
+        if found <= TOPIC_NAMES and not any(map(BOILERPLATE_NAMES.fullmatch, names.split())):
+            return outside
     if BOILERPLATE_NAMES.search(names) and not (most and not any(map(BOILERPLATE_NAMES.fullmatch, names.split()))):
         return IN_BOILERPLATE
     return IN_BOILERPLATE if not outside and not most and HEADER_NAMES.search(names) else outside
@@ -207,7 +261,8 @@ def content_score(block: Block) -> float:
         + block.place
         + LONG_TEXT * min(size / 120, 1.0)
         + SENTENCE * (block.text[-1] in ".!?…\"”»")
-        + LINKED * min(block.linked / size, 1.0)
+        + HEADING * block.heading
+        + (LINKED_IN_ARTICLE if block.place >= IN_ARTICLE else LINKED) * min(block.linked / size, 1.0)
     )
 
 
