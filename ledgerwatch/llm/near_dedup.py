@@ -333,15 +333,22 @@ def _links_in_cells(unsettled: DataFrame, docs: DataFrame, idf: np.ndarray) -> D
 
     A band's nodes outside its largest class form one side of a grid and all its
     nodes the other; each cell holds at most about :data:`CELL_NODES` of either.
+    Texts are copied once per row or column, so a band with few nodes outside
+    costs little more than its texts.
     """
     texts = node_texts(docs, unsettled.select(F.col("node").alias("doc_id")).distinct())
-    sizes = unsettled.groupBy("band").agg(F.expr(f"cast(count(1) div {CELL_NODES} as int)").alias("last"))
+    sizes = unsettled.groupBy("band").agg(
+        F.expr(f"cast(count_if(class_id != largest) div {CELL_NODES} as int)").alias("last_row"),
+        F.expr(f"cast(count(1) div {CELL_NODES} as int)").alias("last_column"),
+    )
     placed = unsettled.join(sizes, "band").join(texts.withColumnRenamed("doc_id", "node"), "node")
-    own = F.pmod(F.xxhash64("node"), F.col("last") + 1).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("last")))
+    one = lambda last: F.pmod(F.xxhash64("node"), F.col(last) + 1).cast("int")
+    every = lambda last: F.explode(F.sequence(F.lit(0), F.col(last)))
     columns = ["band", "node", "class_id", "text"]
-    outside = placed.where("class_id != largest").select(*columns, own.alias("row"), every.alias("column"))
-    members = placed.select(*columns, every.alias("row"), own.alias("column"))
+    outside = placed.where("class_id != largest").select(
+        *columns, one("last_row").alias("row"), every("last_column").alias("column")
+    )
+    members = placed.select(*columns, every("last_row").alias("row"), one("last_column").alias("column"))
 
     def compare(rows: pa.Table, others: pa.Table) -> pa.Table:
         found: dict[str, np.ndarray] = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)}
@@ -379,7 +386,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode(bands).alias("band"))
     head = F.min(F.struct(F.xxhash64("node", "band").alias("draw"), "node"))["node"]
     heads = members.groupBy("band").agg(head.alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(members.join(heads, "band"), "shared-bands")
+    # The heads are stored first: Spark can then split the join where a band has very many members.
+    shared = stored(members.join(stored(heads, "band-heads"), "band"), "shared-bands")
 
     met = shared.where("node != head").select(*_pairs("node", "head")).distinct()
     links = stored(verified_links(met, nodes, docs, idf), "verified-links")
