@@ -258,8 +258,10 @@ def stream_order_match_status(
         _write_parts(_summed(parts, ["code"], ["wms_sum", "ledger_sum"]), f"{out_dir}/changes", batch_id)
         touched = read_report(spark, f"{out_dir}/changes", MATCH_CHANGES_SCHEMA).where(F.col("batch_id") == batch_id).select("code")
         sums = _current(spark, out_dir, MATCH_CHANGES_SCHEMA, ["code"], ["wms_sum", "ledger_sum"])
-        codes = _known_codes(business, bill_orders).join(touched, "code", "left_semi")
-        _write_parts(_match_status(codes, sums), f"{out_dir}/status", batch_id)
+        # Only the batch's codes go through the distinct and the outer join.
+        own = business.join(touched, F.col("bb_refer_code") == F.col("code"), "left_semi")
+        codes = _known_codes(own, bill_orders.join(touched, F.col("OrderNumber") == F.col("code"), "left_semi"))
+        _write_parts(_match_status(codes, sums.join(touched, "code", "left_semi")), f"{out_dir}/status", batch_id)
         batch.unpersist()
 
     return _run(fees.unionByName(ledger).writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/match", until_done)
