@@ -130,11 +130,15 @@ def find_secrets(docs: DataFrame, log_odds: np.ndarray, least: float = 1.0) -> D
     schema = kept.withColumn("secrets", F.lit(None).cast(SPANS)).schema
 
     def spans(text: str) -> list[dict]:
-        ruled = rule_spans(text)
+        ruled = sorted(rule_spans(text))
         found = [(start, KINDS.index(kind), stop, 1.0) for start, stop, kind in ruled]
+        begun = covered = 0  # rules' spans that start before the token ends, and how far they reach
         for token in TOKEN.finditer(text):
+            while begun < len(ruled) and ruled[begun][0] < token.end():
+                covered = max(covered, ruled[begun][1])
+                begun += 1
             score = randomness(token[0], log_odds)
-            if score >= least and not any(a < token.end() and token.start() < b for a, b, _ in ruled):
+            if score >= least and covered <= token.start():
                 found.append((token.start(), KINDS.index("random"), token.end(), score))
         return [{"kind": KINDS[kind], "start": a, "stop": b, "score": s} for a, kind, b, s in sorted(found)]
 
