@@ -1,25 +1,32 @@
 """Exact deduplication of a new batch against an immutable snapshot.
 
-The snapshot's distinct text digests are dealt into buckets, and each bucket
-gets a static binary-fuse filter of about nine bits per digest. A batch is first
-grouped by digest on its own; a digest its bucket's filter rejects is new for
-certain, and only the others meet the snapshot's exact buckets, where all
-digest bytes and the text's byte length must agree.
+A snapshot is stored once: its distinct texts lie in buckets by digest, and each
+bucket has a static binary-fuse filter of about nine bits per digest. Every later
+batch reuses both. It is first grouped by digest on its own; a digest its
+bucket's filter rejects is new for certain, and only the others meet the
+snapshot's texts, which are compared byte by byte.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.storage import read_table, row_key, stored, without_rows
+from ledgerwatch.llm.storage import new_folder, read_table, row_key, stored, without_rows
 
-# Distinct digests of the snapshot or the batch in one bucket; the larger of the two sets the number of buckets.
+# Most digests of a snapshot in one filter, and of a batch that one task looks up in it, on average.
 DIGESTS_PER_FILTER = 20_000
+# Folders that a snapshot's buckets are dealt into; a batch reads those in which it may have known texts.
+MOST_FOLDERS = 1_000
 
-GROUP_COLUMNS = ["text_sha256", "n_bytes", "keep_id", "group_size"]
+DIGEST = ["text_sha256", "n_bytes"]
+GROUP_COLUMNS = [*DIGEST, "keep_id", "group_size"]
+TEXT_SCHEMA = "text_sha256 binary, n_bytes int, keep_id long, group_size long, text string, bucket long, folder long"
+FILTER_SCHEMA = "bucket long, seed long, segment long, segments long, slots binary"
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -94,66 +101,118 @@ def normal_text(text: Column) -> Column:
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id, row_key, text_sha256 (binary) and n_bytes of each row's normalised text."""
+    """doc_id, row_key, text_sha256 (binary), n_bytes and text of each row, for its normalised text."""
     normal = normal_text(F.col("text"))
     return docs.select(
         "doc_id",
         row_key(docs).alias("row_key"),
         F.unhex(F.sha2(normal, 256)).alias("text_sha256"),
         F.octet_length(normal).alias("n_bytes"),
+        normal.alias("text"),
     )
 
 
-def digest_groups(digests: DataFrame) -> DataFrame:
+def digest_groups(digests: DataFrame, *more: Column) -> DataFrame:
     """One row per distinct text: its smallest doc_id and its number of rows."""
-    return digests.groupBy("text_sha256", "n_bytes").agg(
-        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    return digests.groupBy(*DIGEST).agg(
+        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), *more
     )
 
 
-def _bucket(n_buckets: int) -> Column:
-    return F.conv(F.hex(F.substring("text_sha256", 1, 4)), 16, 10).cast("long") % n_buckets
+def _digest_number(first_byte: int) -> Column:
+    return F.conv(F.hex(F.substring("text_sha256", first_byte, 4)), 16, 10).cast("long")
+
+
+class Snapshot(NamedTuple):
+    """A stored snapshot: its distinct texts, one filter per bucket and the number of buckets."""
+
+    texts: DataFrame
+    filters: DataFrame
+    n_buckets: int
+
 
+def save_snapshot(docs: DataFrame, path: str) -> Snapshot:
+    """Store the distinct texts of ``docs`` and their filters in the new folder ``path``.
 
-def screen(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """``batch`` groups with ``maybe_known``: false when the snapshot's filters
-    prove that the digest is new. Both inputs are :func:`digest_groups`."""
-    n_buckets = max(snapshot.count(), batch.count()) // DIGESTS_PER_FILTER + 1
+    A snapshot never changes; a folder that already holds one is an error.
+    """
+    n_buckets = docs.count() // DIGESTS_PER_FILTER + 1
+    bucket = _digest_number(1) % n_buckets
+    texts = digest_groups(text_digests(docs), F.first("text").alias("text")).withColumn("bucket", bucket)
+    texts.repartition("bucket").withColumn("folder", F.col("bucket") % MOST_FOLDERS).write.partitionBy("folder").parquet(f"{path}/texts")
 
     def build(table: pa.Table) -> pa.Table:
         seed, segment, segments, slots = build_filter(_keys(table["text_sha256"]))
         row = {"bucket": table["bucket"][:1], "seed": [seed], "segment": [segment], "segments": [segments]}
         return pa.table(row | {"slots": pa.array([slots], pa.binary())})
 
+    spark = docs.sparkSession
+    held = spark.read.schema(TEXT_SCHEMA).parquet(f"{path}/texts").select("bucket", "text_sha256")
+    held.groupBy("bucket").applyInArrow(build, FILTER_SCHEMA).write.parquet(f"{path}/filters")
+    spark.createDataFrame([(n_buckets,)], "n_buckets long").coalesce(1).write.parquet(f"{path}/size")
+    return open_snapshot(spark, path)
+
+
+def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
+    """The snapshot that :func:`save_snapshot` stored in ``path``."""
+    return Snapshot(
+        spark.read.schema(TEXT_SCHEMA).parquet(f"{path}/texts"),
+        spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters"),
+        spark.read.parquet(f"{path}/size").first()["n_buckets"],
+    )
+
+
+def deal(groups: DataFrame, n_buckets: int) -> tuple[DataFrame, int]:
+    """``groups`` with their ``bucket`` and ``slice``, and the number of slices: a
+    batch much larger than the snapshot meets each filter in several tasks."""
+    slices = groups.count() // (n_buckets * DIGESTS_PER_FILTER) + 1
+    return groups.withColumns({"bucket": _digest_number(1) % n_buckets, "slice": _digest_number(5) % slices}), slices
+
+
+def screen(snapshot: Snapshot, groups: DataFrame) -> DataFrame:
+    """The :func:`digest_groups` of a batch that the snapshot's filters don't prove new, with their ``bucket``."""
+    dealt, slices = deal(groups, snapshot.n_buckets)
+    filters = snapshot.filters.withColumn("slice", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")))
+
     def probe(batch: pa.Table, filters: pa.Table) -> pa.Table:
         known = np.zeros(len(batch), bool)
-        for own in filters.drop_columns("bucket").to_pylist() if len(batch) else []:
+        for own in filters.drop_columns(["bucket", "slice"]).to_pylist() if len(batch) else []:
             known |= may_contain(_keys(batch["text_sha256"]), *own.values())
-        return batch.drop_columns("bucket").append_column("maybe_known", pa.array(known))
+        return batch.drop_columns("slice").filter(pa.array(known))
 
-    filters = (
-        snapshot.select(_bucket(n_buckets).alias("bucket"), "text_sha256")
-        .groupBy("bucket")
-        .applyInArrow(build, "bucket long, seed long, segment long, segments long, slots binary")
-    )
-    dealt = batch.select(_bucket(n_buckets).alias("bucket"), *GROUP_COLUMNS)
-    schema = batch.select(*GROUP_COLUMNS).withColumn("maybe_known", F.lit(True)).schema
-    return dealt.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(probe, schema)
+    keys = ["bucket", "slice"]
+    return dealt.groupBy(*keys).cogroup(filters.groupBy(*keys)).applyInArrow(probe, dealt.drop("slice").schema)
 
 
-def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """Groups of the snapshot and the batch together, one row per distinct text."""
-    screened = stored(screen(snapshot, stored(batch, "batch-groups")), "screened-digests")
-    maybe = screened.where("maybe_known").select(
-        "text_sha256", "n_bytes", F.col("keep_id").alias("new_id"), F.col("group_size").alias("new_size")
-    )
-    met = snapshot.join(maybe, ["text_sha256", "n_bytes"], "full_outer").select(
-        "text_sha256",
-        "n_bytes",
+def known_texts(snapshot: Snapshot, digests: DataFrame, groups: DataFrame) -> DataFrame:
+    """The batch's ``groups`` whose text the snapshot holds; ``digests`` are the batch's :func:`text_digests`.
+
+    Texts are read only for groups that pass the filters. Where digests and
+    lengths agree and bytes don't, the stored snapshot is damaged, and the job stops.
+    """
+    maybe = stored(screen(snapshot, groups), "screened-digests")
+    # The row with the kept doc_id stands for its group, so copies of one text don't meet in one task.
+    own = maybe.select(*DIGEST, F.col("keep_id").alias("doc_id"))
+    same_row = [digests[c].eqNullSafe(own[c]) for c in own.columns]
+    texts = digests.join(own, same_row, "left_semi").groupBy(*DIGEST).agg(F.first("text").alias("text"))
+    held = snapshot.texts.select("folder", *DIGEST, F.col("text").alias("held_text"))
+    met = maybe.withColumn("folder", F.col("bucket") % MOST_FOLDERS).join(texts, DIGEST).join(held, ["folder", *DIGEST])
+    damaged = F.raise_error(F.lit("a stored text differs from the text of its digest")).cast("boolean")
+    return met.where(F.when(F.col("text") == F.col("held_text"), True).otherwise(damaged)).select(*GROUP_COLUMNS)
+
+
+def merge_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """Groups of the snapshot and the documents ``batch`` together, one row per distinct text."""
+    digests = text_digests(batch)
+    groups = stored(digest_groups(digests), "batch-groups")
+    known = stored(known_texts(snapshot, digests, groups), "known-texts")
+    more = known.select(*DIGEST, F.col("keep_id").alias("new_id"), F.col("group_size").alias("new_size"))
+    met = snapshot.texts.select(*GROUP_COLUMNS).join(more, DIGEST, "left").select(
+        *DIGEST,
         F.least("keep_id", "new_id").alias("keep_id"),
-        (F.coalesce("group_size", F.lit(0)) + F.coalesce("new_size", F.lit(0))).alias("group_size"),
+        (F.col("group_size") + F.coalesce("new_size", F.lit(0))).alias("group_size"),
     )
-    return met.unionByName(screened.where("not maybe_known").drop("maybe_known"))
+    return met.unionByName(groups.join(known, DIGEST, "left_anti"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -166,13 +225,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows without a doc_id belong to the batch and are kept only where no row
     of their group has one; repeated rows with the kept doc_id are all kept.
     """
-    digests = stored(text_digests(docs), "text-digests")
-    bounds = digests.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    bounds = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     middle = 0 if bounds["low"] is None else (bounds["low"] + bounds["high"]) // 2
     older = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
-    snapshot = stored(digest_groups(digests.where(older)), "snapshot-groups")
-    groups = merge_batch(snapshot, digest_groups(digests.where(~older)))
-    return digests.join(groups, ["text_sha256", "n_bytes"]).select(
+    snapshot = save_snapshot(docs.where(older), new_folder(docs.sparkSession, "snapshot"))
+    groups = merge_batch(snapshot, docs.where(~older))
+    digests = stored(text_digests(docs).drop("text"), "text-digests")
+    return digests.join(groups, DIGEST).select(
         "doc_id",
         "keep_id",
         "group_size",

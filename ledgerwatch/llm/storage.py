@@ -13,18 +13,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path not used before in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+    A local session that names none uses its warehouse. On a cluster that would
+    be a folder of one machine, so there the setting is required.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     The copy survives lost executors, ends the lineage and has a size Spark
-    knows, so a join broadcasts it only when it really is small. The folder is
-    ``spark.checkpoint.dir``, or the warehouse of a session that names none.
+    knows, so a join broadcasts it only when it really is small.
     """
-    spark = df.sparkSession
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{base.rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def row_key(docs: DataFrame) -> Column:
