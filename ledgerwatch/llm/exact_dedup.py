@@ -1,14 +1,15 @@
 """Exact deduplication of a new batch against an immutable snapshot.
 
-A snapshot is stored once: its distinct texts lie in buckets by digest, and each
-bucket has a static binary-fuse filter of about nine bits per digest. Every later
-batch reuses both. It is first grouped by digest on its own; a digest its
-bucket's filter rejects is new for certain, and only the others meet the
-snapshot's texts, which are compared byte by byte.
+A snapshot is stored once: its distinct texts in a table bucketed by digest, and
+static binary-fuse filters of about nine bits per digest. Every later batch
+reuses both. It is first grouped by digest on its own; a digest that its filter
+rejects is new for certain, and only the others go to the buckets of the
+snapshot, where texts are compared byte by byte. The snapshot is never shuffled again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,10 @@ from ledgerwatch.llm.storage import new_folder, read_table, row_key, stored, wit
 
 # Most digests of a snapshot in one filter, and of a batch that one task looks up in it, on average.
 DIGESTS_PER_FILTER = 20_000
-# Folders that a snapshot's buckets are dealt into; a batch reads those in which it may have known texts.
-MOST_FOLDERS = 1_000
 
 DIGEST = ["text_sha256", "n_bytes"]
 GROUP_COLUMNS = [*DIGEST, "keep_id", "group_size"]
-TEXT_SCHEMA = "text_sha256 binary, n_bytes int, keep_id long, group_size long, text string, bucket long, folder long"
+TEXT_SCHEMA = "text_sha256 binary, n_bytes int, keep_id long, group_size long, text string"
 FILTER_SCHEMA = "bucket long, seed long, segment long, segments long, slots binary"
 
 
@@ -124,64 +123,74 @@ def _digest_number(first_byte: int) -> Column:
 
 
 class Snapshot(NamedTuple):
-    """A stored snapshot: its distinct texts, one filter per bucket and the number of buckets."""
+    """A stored snapshot: its distinct texts, its filters and their number."""
 
     texts: DataFrame
     filters: DataFrame
-    n_buckets: int
+    n_filters: int
+
+
+def _text_table(spark: SparkSession, path: str, n_buckets: int) -> str:
+    """Name of the bucketed table over the texts in ``path``, registered if the session doesn't know it."""
+    name = f"corpus_snapshot_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+    place = f"{path}/texts".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({TEXT_SCHEMA}) USING parquet "
+        f"CLUSTERED BY ({', '.join(DIGEST)}) INTO {n_buckets} BUCKETS LOCATION '{place}'"
+    )
+    return name
 
 
 def save_snapshot(docs: DataFrame, path: str) -> Snapshot:
-    """Store the distinct texts of ``docs`` and their filters in the new folder ``path``.
+    """Store the distinct texts of ``docs`` and their filters in the new folder ``path`` (absolute).
 
-    A snapshot never changes; a folder that already holds one is an error.
+    A snapshot never changes; a folder that already holds one is an error. Texts
+    get as many buckets as a shuffle has partitions, so grouping deals them out.
     """
-    n_buckets = docs.count() // DIGESTS_PER_FILTER + 1
-    bucket = _digest_number(1) % n_buckets
-    texts = digest_groups(text_digests(docs), F.first("text").alias("text")).withColumn("bucket", bucket)
-    texts.repartition("bucket").withColumn("folder", F.col("bucket") % MOST_FOLDERS).write.partitionBy("folder").parquet(f"{path}/texts")
+    spark = docs.sparkSession
+    n_filters, n_buckets = docs.count() // DIGESTS_PER_FILTER + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = spark.createDataFrame([(n_filters, n_buckets)], "n_filters long, n_buckets long")
+    sizes.coalesce(1).write.parquet(f"{path}/sizes")
+    table = _text_table(spark, path, n_buckets)
+    digest_groups(text_digests(docs), F.first("text").alias("text")).write.insertInto(table)
 
     def build(table: pa.Table) -> pa.Table:
         seed, segment, segments, slots = build_filter(_keys(table["text_sha256"]))
         row = {"bucket": table["bucket"][:1], "seed": [seed], "segment": [segment], "segments": [segments]}
         return pa.table(row | {"slots": pa.array([slots], pa.binary())})
 
-    spark = docs.sparkSession
-    held = spark.read.schema(TEXT_SCHEMA).parquet(f"{path}/texts").select("bucket", "text_sha256")
+    held = spark.table(table).select((_digest_number(1) % n_filters).alias("bucket"), "text_sha256")
     held.groupBy("bucket").applyInArrow(build, FILTER_SCHEMA).write.parquet(f"{path}/filters")
-    spark.createDataFrame([(n_buckets,)], "n_buckets long").coalesce(1).write.parquet(f"{path}/size")
     return open_snapshot(spark, path)
 
 
 def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """The snapshot that :func:`save_snapshot` stored in ``path``."""
-    return Snapshot(
-        spark.read.schema(TEXT_SCHEMA).parquet(f"{path}/texts"),
-        spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters"),
-        spark.read.parquet(f"{path}/size").first()["n_buckets"],
-    )
+    filters = spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters")  # written last: an unfinished snapshot has none
+    sizes = spark.read.parquet(f"{path}/sizes").first()
+    return Snapshot(spark.table(_text_table(spark, path, sizes["n_buckets"])), filters, sizes["n_filters"])
 
 
-def deal(groups: DataFrame, n_buckets: int) -> tuple[DataFrame, int]:
-    """``groups`` with their ``bucket`` and ``slice``, and the number of slices: a
+def deal(groups: DataFrame, n_filters: int) -> tuple[DataFrame, int]:
+    """``groups`` with their filter's ``bucket`` and a ``slice``, and the number of slices: a
     batch much larger than the snapshot meets each filter in several tasks."""
-    slices = groups.count() // (n_buckets * DIGESTS_PER_FILTER) + 1
-    return groups.withColumns({"bucket": _digest_number(1) % n_buckets, "slice": _digest_number(5) % slices}), slices
+    slices = groups.count() // (n_filters * DIGESTS_PER_FILTER) + 1
+    return groups.withColumns({"bucket": _digest_number(1) % n_filters, "slice": _digest_number(5) % slices}), slices
 
 
 def screen(snapshot: Snapshot, groups: DataFrame) -> DataFrame:
-    """The :func:`digest_groups` of a batch that the snapshot's filters don't prove new, with their ``bucket``."""
-    dealt, slices = deal(groups, snapshot.n_buckets)
+    """The :func:`digest_groups` of a batch that the snapshot's filters don't prove new."""
+    dealt, slices = deal(groups, snapshot.n_filters)
     filters = snapshot.filters.withColumn("slice", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")))
 
     def probe(batch: pa.Table, filters: pa.Table) -> pa.Table:
         known = np.zeros(len(batch), bool)
         for own in filters.drop_columns(["bucket", "slice"]).to_pylist() if len(batch) else []:
             known |= may_contain(_keys(batch["text_sha256"]), *own.values())
-        return batch.drop_columns("slice").filter(pa.array(known))
+        return batch.select(GROUP_COLUMNS).filter(pa.array(known))
 
     keys = ["bucket", "slice"]
-    return dealt.groupBy(*keys).cogroup(filters.groupBy(*keys)).applyInArrow(probe, dealt.drop("slice").schema)
+    return dealt.groupBy(*keys).cogroup(filters.groupBy(*keys)).applyInArrow(probe, groups.select(*GROUP_COLUMNS).schema)
 
 
 def known_texts(snapshot: Snapshot, digests: DataFrame, groups: DataFrame) -> DataFrame:
@@ -195,8 +204,8 @@ def known_texts(snapshot: Snapshot, digests: DataFrame, groups: DataFrame) -> Da
     own = maybe.select(*DIGEST, F.col("keep_id").alias("doc_id"))
     same_row = [digests[c].eqNullSafe(own[c]) for c in own.columns]
     texts = digests.join(own, same_row, "left_semi").groupBy(*DIGEST).agg(F.first("text").alias("text"))
-    held = snapshot.texts.select("folder", *DIGEST, F.col("text").alias("held_text"))
-    met = maybe.withColumn("folder", F.col("bucket") % MOST_FOLDERS).join(texts, DIGEST).join(held, ["folder", *DIGEST])
+    held = snapshot.texts.select(*DIGEST, F.col("text").alias("held_text"))
+    met = maybe.join(texts, DIGEST).join(held, DIGEST)
     damaged = F.raise_error(F.lit("a stored text differs from the text of its digest")).cast("boolean")
     return met.where(F.when(F.col("text") == F.col("held_text"), True).otherwise(damaged)).select(*GROUP_COLUMNS)
 
