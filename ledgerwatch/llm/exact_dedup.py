@@ -2,9 +2,10 @@
 
 A snapshot is stored once: its distinct texts in a table bucketed by digest, and
 static binary-fuse filters of about nine bits per digest. Every later batch
-reuses both. It is first grouped by digest on its own; a digest that its filter
-rejects is new for certain, and only the others go to the buckets of the
-snapshot, where texts are compared byte by byte. The snapshot is never shuffled again.
+reuses both. It is first grouped by digest on its own and stored in such buckets
+too; a digest that its filter rejects is new for certain, and only the others
+meet the snapshot, where texts are compared byte by byte. Each text is shuffled
+once, when it is grouped.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 def digest_groups(digests: DataFrame, *more: Column) -> DataFrame:
-    """One row per distinct text: its smallest doc_id and its number of rows."""
+    """One row per distinct text: its smallest doc_id, its number of rows and ``more`` aggregates."""
     return digests.groupBy(*DIGEST).agg(
         F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), *more
     )
@@ -132,8 +133,8 @@ class Snapshot(NamedTuple):
 
 def _text_table(spark: SparkSession, path: str, n_buckets: int) -> str:
     """Name of the bucketed table over the texts in ``path``, registered if the session doesn't know it."""
-    name = f"corpus_snapshot_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
-    place = f"{path}/texts".replace("\\", "\\\\").replace("'", "\\'")
+    name = f"corpus_texts_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+    place = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TEXT_SCHEMA}) USING parquet "
         f"CLUSTERED BY ({', '.join(DIGEST)}) INTO {n_buckets} BUCKETS LOCATION '{place}'"
@@ -141,25 +142,35 @@ def _text_table(spark: SparkSession, path: str, n_buckets: int) -> str:
     return name
 
 
+def _n_buckets(spark: SparkSession) -> int:
+    """As many as a shuffle has partitions, so that grouping texts also deals them into buckets."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def save_texts(docs: DataFrame, path: str) -> DataFrame:
+    """The distinct texts of ``docs`` with their groups, stored in the new folder ``path`` in buckets by digest."""
+    table = _text_table(docs.sparkSession, path, _n_buckets(docs.sparkSession))
+    digest_groups(text_digests(docs), F.first("text").alias("text")).write.insertInto(table)
+    return docs.sparkSession.table(table)
+
+
 def save_snapshot(docs: DataFrame, path: str) -> Snapshot:
     """Store the distinct texts of ``docs`` and their filters in the new folder ``path`` (absolute).
 
-    A snapshot never changes; a folder that already holds one is an error. Texts
-    get as many buckets as a shuffle has partitions, so grouping deals them out.
+    A snapshot never changes; a folder that already holds one is an error.
     """
     spark = docs.sparkSession
-    n_filters, n_buckets = docs.count() // DIGESTS_PER_FILTER + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = spark.createDataFrame([(n_filters, n_buckets)], "n_filters long, n_buckets long")
+    n_filters = docs.count() // DIGESTS_PER_FILTER + 1
+    sizes = spark.createDataFrame([(n_filters, _n_buckets(spark))], "n_filters long, n_buckets long")
     sizes.coalesce(1).write.parquet(f"{path}/sizes")
-    table = _text_table(spark, path, n_buckets)
-    digest_groups(text_digests(docs), F.first("text").alias("text")).write.insertInto(table)
+    texts = save_texts(docs, f"{path}/texts")
 
     def build(table: pa.Table) -> pa.Table:
         seed, segment, segments, slots = build_filter(_keys(table["text_sha256"]))
         row = {"bucket": table["bucket"][:1], "seed": [seed], "segment": [segment], "segments": [segments]}
         return pa.table(row | {"slots": pa.array([slots], pa.binary())})
 
-    held = spark.table(table).select((_digest_number(1) % n_filters).alias("bucket"), "text_sha256")
+    held = texts.select((_digest_number(1) % n_filters).alias("bucket"), "text_sha256")
     held.groupBy("bucket").applyInArrow(build, FILTER_SCHEMA).write.parquet(f"{path}/filters")
     return open_snapshot(spark, path)
 
@@ -168,14 +179,14 @@ def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """The snapshot that :func:`save_snapshot` stored in ``path``."""
     filters = spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters")  # written last: an unfinished snapshot has none
     sizes = spark.read.parquet(f"{path}/sizes").first()
-    return Snapshot(spark.table(_text_table(spark, path, sizes["n_buckets"])), filters, sizes["n_filters"])
+    return Snapshot(spark.table(_text_table(spark, f"{path}/texts", sizes["n_buckets"])), filters, sizes["n_filters"])
 
 
 def deal(groups: DataFrame, n_filters: int) -> tuple[DataFrame, int]:
     """``groups`` with their filter's ``bucket`` and a ``slice``, and the number of slices: a
     batch much larger than the snapshot meets each filter in several tasks."""
     slices = groups.count() // (n_filters * DIGESTS_PER_FILTER) + 1
-    return groups.withColumns({"bucket": _digest_number(1) % n_filters, "slice": _digest_number(5) % slices}), slices
+    return groups.select(*GROUP_COLUMNS).withColumns({"bucket": _digest_number(1) % n_filters, "slice": _digest_number(5) % slices}), slices
 
 
 def screen(snapshot: Snapshot, groups: DataFrame) -> DataFrame:
@@ -193,35 +204,30 @@ def screen(snapshot: Snapshot, groups: DataFrame) -> DataFrame:
     return dealt.groupBy(*keys).cogroup(filters.groupBy(*keys)).applyInArrow(probe, groups.select(*GROUP_COLUMNS).schema)
 
 
-def known_texts(snapshot: Snapshot, digests: DataFrame, groups: DataFrame) -> DataFrame:
-    """The batch's ``groups`` whose text the snapshot holds; ``digests`` are the batch's :func:`text_digests`.
+def known_texts(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The groups of ``batch`` (see :func:`save_texts`) whose text the snapshot holds.
 
     Texts are read only for groups that pass the filters. Where digests and
     lengths agree and bytes don't, the stored snapshot is damaged, and the job stops.
     """
-    maybe = stored(screen(snapshot, groups), "screened-digests")
-    # The row with the kept doc_id stands for its group, so copies of one text don't meet in one task.
-    own = maybe.select(*DIGEST, F.col("keep_id").alias("doc_id"))
-    same_row = [digests[c].eqNullSafe(own[c]) for c in own.columns]
-    texts = digests.join(own, same_row, "left_semi").groupBy(*DIGEST).agg(F.first("text").alias("text"))
+    maybe = stored(screen(snapshot, batch), "screened-digests")
     held = snapshot.texts.select(*DIGEST, F.col("text").alias("held_text"))
-    met = maybe.join(texts, DIGEST).join(held, DIGEST)
+    met = maybe.join(batch.select(*DIGEST, "text"), DIGEST).join(held, DIGEST)
     damaged = F.raise_error(F.lit("a stored text differs from the text of its digest")).cast("boolean")
     return met.where(F.when(F.col("text") == F.col("held_text"), True).otherwise(damaged)).select(*GROUP_COLUMNS)
 
 
-def merge_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    """Groups of the snapshot and the documents ``batch`` together, one row per distinct text."""
-    digests = text_digests(batch)
-    groups = stored(digest_groups(digests), "batch-groups")
-    known = stored(known_texts(snapshot, digests, groups), "known-texts")
+def merge_batch(snapshot: Snapshot, docs: DataFrame) -> DataFrame:
+    """Groups of the snapshot and the new documents ``docs`` together, one row per distinct text."""
+    batch = save_texts(docs, new_folder(docs.sparkSession, "batch-texts"))
+    known = stored(known_texts(snapshot, batch), "known-texts")
     more = known.select(*DIGEST, F.col("keep_id").alias("new_id"), F.col("group_size").alias("new_size"))
     met = snapshot.texts.select(*GROUP_COLUMNS).join(more, DIGEST, "left").select(
         *DIGEST,
         F.least("keep_id", "new_id").alias("keep_id"),
         (F.col("group_size") + F.coalesce("new_size", F.lit(0))).alias("group_size"),
     )
-    return met.unionByName(groups.join(known, DIGEST, "left_anti"))
+    return met.unionByName(batch.select(*GROUP_COLUMNS).join(known, DIGEST, "left_anti"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
