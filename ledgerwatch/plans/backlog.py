@@ -5,14 +5,15 @@ snapshot, re-checks the orders it tracks against the ledger and adds the day
 that has just become 91 days old. Snapshots are stored per run date
 with a small log, so a replay can stop and resume, and rerunning a date reads
 its predecessor and replaces the snapshot. Seeding, rebuilding and the daily step
-share one backlog.
+share one backlog. The snapshots of a replay share their rows: each row is stored
+once, under the first date that has it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +83,8 @@ def advance_open_flows(previous: DataFrame, flows: DataFrame, as_of) -> DataFram
 LOG_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()), T.StructField("version", T.LongType()),
     T.StructField("starts_anew", T.BooleanType()),
+    # The snapshot's rows lie in its version's folders from this date to its own; NULL: in its own folder only.
+    T.StructField("rows_since", T.DateType()),
 ])
 
 
@@ -103,14 +106,16 @@ class BacklogStore:
         """The valid version of each date, none older than the last full replacement."""
         log = read_report(self.spark, self.log_path, LOG_SCHEMA)
         start = log.where("starts_anew").agg(F.coalesce(F.max("version"), F.lit(0)).alias("start")).first()["start"]
-        return log.where(F.col("version") >= start).groupBy("snapshot_date").agg(F.max("version").alias("version"))
+        newest = log.where(F.col("version") >= start).groupBy("snapshot_date").agg(
+            F.max("version").alias("version"), F.max_by("rows_since", "version").alias("rows_since"))
+        return newest.withColumn("rows_since", F.coalesce("rows_since", "snapshot_date"))
 
     def _next_version(self) -> int:
         newest = read_report(self.spark, self.log_path, LOG_SCHEMA).agg(F.max("version")).first()[0]
         return (newest or 0) + 1
 
     def _record(self, days: list, version: int, starts_anew: bool = False) -> None:
-        rows = [(day, version, starts_anew) for day in days]
+        rows = [(day, version, starts_anew, min(days)) for day in days]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def latest(self, before=None, since=None) -> dt.date | None:
@@ -123,24 +128,28 @@ class BacklogStore:
         return dates.agg(F.max("snapshot_date")).first()[0]
 
     def snapshots(self, first, last) -> DataFrame:
-        """Every snapshot dated in [first, last], with its ``snapshot_date``.
-        The date filter prunes the snapshot folders before any file is read."""
-        in_range = F.col("snapshot_date").between(date_lit(as_date(first)), date_lit(as_date(last)))
+        """The rows of every snapshot dated in [first, last], each with the dates
+        ``first_date`` to ``last_date`` whose snapshots hold it. A row has one such
+        range per unbroken run of dates that were written together."""
+        days = self._current().where(F.col("snapshot_date").between(date_lit(first), date_lit(last)))
+        position = F.row_number().over(Window.partitionBy("version", "rows_since").orderBy("snapshot_date"))
+        runs = days.withColumn("run", F.date_sub("snapshot_date", position)).groupBy("version", "rows_since", "run").agg(
+            F.min("snapshot_date").alias("run_start"), F.max("snapshot_date").alias("last_date"))
+        # One version per date of the range at most: bounded by the calendar.
+        versions = [r[0] for r in days.select("version").distinct().collect()]
         schema = T.StructType(list(BACKLOG_SCHEMA.fields) + list(LOG_SCHEMA.fields[:2]))
-        rows = read_report(self.spark, self.path, schema).where(in_range)
-        # One row per date of the range: bounded by the calendar.
-        valid = F.broadcast(self._current().where(in_range))
-        return rows.join(valid, ["snapshot_date", "version"], "left_semi").select(*BACKLOG_COLUMNS, "snapshot_date")
+        rows = read_report(self.spark, self.path, schema).where(F.col("version").isin(versions))
+        held = rows.join(F.broadcast(runs), "version").where(F.col("snapshot_date").between(F.col("rows_since"), F.col("last_date")))
+        return held.select(*BACKLOG_COLUMNS, F.greatest("run_start", "snapshot_date").alias("first_date"), "last_date")
 
     def read(self, day) -> DataFrame:
         """The snapshot of ``day`` (empty when there is none)."""
         found = self._current().where(F.col("snapshot_date") == F.lit(as_date(day))).first()
         if found is None:
             return self.spark.createDataFrame([], BACKLOG_SCHEMA)
-        return read_report(self.spark, self._folder(day, found["version"]), BACKLOG_SCHEMA)
-
-    def _folder(self, day, version: int) -> str:
-        return f"{self.path}/version={version}/snapshot_date={as_date(day).isoformat()}"
+        schema = T.StructType([*BACKLOG_SCHEMA.fields, LOG_SCHEMA["snapshot_date"]])
+        rows = read_report(self.spark, f"{self.path}/version={found['version']}", schema)
+        return rows.where(F.col("snapshot_date").between(date_lit(found["rows_since"]), date_lit(day))).select(*BACKLOG_COLUMNS)
 
     def previous(self, day) -> DataFrame:
         """The latest snapshot strictly before ``day`` (empty when there is none)."""
@@ -150,7 +159,8 @@ class BacklogStore:
     def write(self, rows: DataFrame, day, starts_anew: bool = False) -> DataFrame:
         """Store ``rows`` as the snapshot of ``day``, replacing it."""
         version = self._next_version()
-        rows.select(*BACKLOG_COLUMNS).write.mode("overwrite").parquet(self._folder(day, version))
+        folder = f"{self.path}/version={version}/snapshot_date={as_date(day).isoformat()}"
+        rows.select(*BACKLOG_COLUMNS).write.mode("overwrite").parquet(folder)
         self._record([as_date(day)], version, starts_anew)
         return self.read(day)
 
@@ -159,10 +169,11 @@ class BacklogStore:
         return self.write(rows, day, starts_anew=True)
 
     def write_range(self, rows: DataFrame, days: list) -> None:
-        """Store the snapshots of all ``days`` at once from rows with a ``snapshot_date``."""
+        """Store the snapshots of all ``days`` at once. ``rows`` holds each row once,
+        with the ``snapshot_date`` from which on every snapshot has it."""
         version = self._next_version()
-        snapshots = rows.select(*BACKLOG_COLUMNS, "snapshot_date").hint("rebalance", "snapshot_date")
-        snapshots.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.path}/version={version}")
+        entries = rows.select(*BACKLOG_COLUMNS, "snapshot_date").hint("rebalance", "snapshot_date")
+        entries.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.path}/version={version}")
         self._record(days, version)
 
 
@@ -251,9 +262,8 @@ def replay_backlog(store: BacklogStore, flows: DataFrame, first_run, last_run) -
 
 
 def _replay_from(store: BacklogStore, previous: DataFrame | None, flows: DataFrame, begin, last) -> DataFrame:
-    entries = backlog_entry_days(flows, begin, last, previous)
-    snapshots = entries.select(*BACKLOG_COLUMNS, F.explode(F.sequence("entry_day", date_lit(last))).alias("snapshot_date"))
-    store.write_range(snapshots, date_range(begin, last))
+    entries = backlog_entry_days(flows, begin, last, previous).withColumnRenamed("entry_day", "snapshot_date")
+    store.write_range(entries, date_range(begin, last))
     return store.read(last)
 
 
@@ -344,14 +354,34 @@ OLDEST_BUCKET = "over 365"
 
 def backlog_age_profile(snapshots: DataFrame) -> DataFrame:
     """Backlog rows and distinct orders per snapshot date and age bucket: how
-    long the open charges of each run date have been waiting."""
-    age = F.datediff("snapshot_date", F.to_date("AddTime"))
-    bucket = F.lit(OLDEST_BUCKET)
-    for label, upper in reversed(AGE_BUCKETS):
-        bucket = F.when(age <= upper, label).otherwise(bucket)
-    return snapshots.groupBy("snapshot_date", bucket.alias("age_bucket")).agg(
-        F.count(F.lit(1)).alias("backlog_rows"), F.countDistinct("OrderNumber").alias("open_orders")
+    long the open charges of each run date have been waiting.
+
+    ``snapshots`` holds rows with the dates they are in the backlog, ``first_date``
+    to ``last_date``. Rows are counted by ranges of dates, and only the counts are
+    spread over single dates. An order counts once a date: each of its ranges adds
+    the dates after those that its earlier ranges cover.
+    """
+    added, ranges, youngest = F.col("added"), [], None
+    for label, oldest in (*AGE_BUCKETS, (OLDEST_BUCKET, None)):
+        start = F.col("first_date") if youngest is None else F.greatest("first_date", F.date_add(added, youngest))
+        end = F.col("last_date") if oldest is None else F.least("last_date", F.date_add(added, oldest))
+        ranges.append(F.struct(F.lit(label).alias("age_bucket"), start.alias("start"), end.alias("end")))
+        youngest = None if oldest is None else oldest + 1
+    spans = (
+        snapshots.groupBy("OrderNumber", F.to_date("AddTime").alias("added"), "first_date", "last_date").agg(F.count(F.lit(1)).alias("n"))
+        .select("OrderNumber", "n", F.inline(F.array(*ranges))).where(F.col("start") <= F.col("end"))
     )
+    earlier = Window.partitionBy("OrderNumber", "age_bucket").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = F.greatest("start", F.date_add(F.max("end").over(earlier), 1))
+    is_order = F.col("OrderNumber").isNotNull().cast("bigint")
+    counts = spans.withColumn("uncovered", uncovered).select("age_bucket", F.inline(F.array(
+        F.struct("start", "end", F.col("n").alias("backlog_rows"), F.lit(0).cast("bigint").alias("open_orders")),
+        F.struct(F.col("uncovered").alias("start"), "end", F.lit(0).cast("bigint").alias("backlog_rows"), is_order.alias("open_orders")),
+    ))).where(F.col("start") <= F.col("end"))
+    sums = [F.sum(c).alias(c) for c in ("backlog_rows", "open_orders")]
+    by_range = counts.groupBy("age_bucket", "start", "end").agg(*sums)
+    by_date = by_range.withColumn("snapshot_date", F.explode(F.sequence("start", "end")))
+    return by_date.groupBy("snapshot_date", "age_bucket").agg(*sums)
 
 
 def run_backlog_age_profile(spark: SparkSession, root: str, first_run="2020-08-01", last_run="2020-12-30",

@@ -112,3 +112,17 @@ def test_carried_rebuild_equals_single_steps(spark, odd, flows, tmp_path):
     for day in range(9, 17):
         state = backlog.materialize(backlog.advance_open_flows(state, flows, f"2020-10-{day:02d}"))
     assert _same(got, state) and got.count() > 0
+
+
+def test_replay_profiles_each_row_once_whatever_the_number_of_dates(spark, flows, tmp_path):
+    last = "2020-08-05"
+    store = backlog.BacklogStore(spark, str(tmp_path / "b"))
+    state = backlog.replay_backlog(store, flows, FIRST, last)
+    assert store.snapshots(FIRST, last).count() == state.count() > 0
+    steps = backlog.BacklogStore(spark, str(tmp_path / "steps"))
+    backlog.replay_backlog_stepwise(steps, flows, FIRST, last)
+    profile = lambda s: backlog.backlog_age_profile(s.snapshots(FIRST, last))
+    assert _same(profile(store), profile(steps))
+    # One date written anew splits the ranges of its rows and changes no count.
+    backlog.advance_backlog(store, flows, "2020-08-03")
+    assert _same(profile(store), profile(steps))
