@@ -1,103 +1,92 @@
 """A watch over charged orders that billing doesn't receive in time.
 
-Charges and billing orders arrive as streams, in any order. Each order's first
-charge and first arrival are kept as state, and a timer wakes the order when its
-waiting time is over, whether or not anything new has arrived for it.
+Charges and billing orders arrive as streams, in any order. Each micro-batch
+stores the first charge and first arrival of its orders under its batch id, and
+then reports the orders whose waiting time is over by the run's clock, whether or
+not anything new has arrived for them.
 
-The watermark follows the run's clock and not the rows' own times: every row
-carries the clock of the run that reads it, so no row is ever too late, and a
-tick that each run adds moves the clock on even when no new file has come.
+No watermark is used, so no row is ever too late. A tick that each run adds to the
+stream gives it a batch to report in even when no new file has come.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from ledgerwatch.functions.calendar import as_datetime, ts_lit
+from ledgerwatch.functions.calendar import ts_lit
 from ledgerwatch.schemas import BIL_BUSINESS, BILL_ORDERS
-from ledgerwatch.sources.sinks import input_tag, workspace
-from ledgerwatch.streaming.ledger_stream import read_stream, table_stream
+from ledgerwatch.sources.sinks import input_tag, read_report, workspace
+from ledgerwatch.streaming.ledger_stream import _current, _run, _summed, _write_parts, compact_changelog, read_stream, table_stream
+
+TIMES = ["charge_time", "arrival_time"]
+TIMES_SCHEMA = T.StructType([
+    T.StructField("order_code", T.StringType()), *[T.StructField(c, T.TimestampNTZType()) for c in TIMES],
+    T.StructField("batch_id", T.LongType()),
+])
+TICK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
+
 
-REPORT = "order_code string, charge_time timestamp_ntz, due_time timestamp_ntz, arrival_time timestamp_ntz"
-STATE = "charge_us long, arrival_us long, reported boolean"
-TICK = "clock timestamp_ntz"
-EPOCH = dt.datetime(1970, 1, 1)
-MICROSECOND = dt.timedelta(microseconds=1)
-NEVER = np.iinfo(np.int64).min  # numpy's "not a time"
+def _due(wait_days: int):
+    return F.col("charge_time") + F.make_dt_interval(F.lit(wait_days))
 
 
-def _earliest(known: int | None, times: pd.Series) -> int | None:
-    found = [int(time) for time in times.tolist() if time is not None and time == time]
-    return min(found if known is None else [known, *found], default=None)
+def _is_late(wait_days: int):
+    return F.col("arrival_time").isNull() | (F.col("arrival_time") > _due(wait_days))
 
 
-def watch_orders(charges: DataFrame, arrivals: DataFrame, ticks: DataFrame, clock, wait_days: int = 3) -> DataFrame:
-    """A stream of report rows: orders overdue at ``clock``, and later changes to them.
+def watch_orders(charges: DataFrame, arrivals: DataFrame, ticks: DataFrame, out_dir: str, clock, wait_days: int = 3):
+    """Take in what the streams hold and store the orders overdue at ``clock``.
 
     An order is reported when its waiting time is over and it hasn't arrived within
-    it. A reported order is sent again when an earlier charge or its arrival turns
-    up; :func:`overdue_orders` gives the current state of each.
+    it. A reported order is stored again when an earlier charge or its arrival turns
+    up; :func:`overdue_orders` gives the current state of each. A replayed batch
+    rewrites its own partitions.
     """
-    now = (as_datetime(clock) - EPOCH) // MICROSECOND
-    wait = wait_days * 86_400_000_000
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        charge, arrival, reported = state.get if state.exists else (None, None, False)
-        for batch in batches:  # none when the timer woke the order
-            charge, arrival = _earliest(charge, batch["charge_us"]), _earliest(arrival, batch["arrival_us"])
-        late = charge is not None and charge + wait <= now and (arrival is None or arrival > charge + wait)
-        state.update((charge, arrival, reported or late))
-        if charge is not None and charge + wait > now:
-            # A timer ends once the watermark, a millisecond behind the clock, has passed it.
-            state.setTimeoutTimestamp(max((charge + wait) // 1000 - 2, now // 1000))
-        if late or reported:
-            times = np.array([charge, charge + wait, NEVER if arrival is None else arrival], "datetime64[us]")
-            yield pd.DataFrame({"order_code": [key[0]], "charge_time": times[:1], "due_time": times[1:2], "arrival_time": times[2:]})
-
-    none, unknown = F.lit(None).cast("long"), ts_lit(clock).alias("clock")
-    micros = lambda column: F.unix_micros(F.col(column).cast("timestamp"))
+    spark, none = charges.sparkSession, F.lit(None).cast("timestamp_ntz")
     events = (
         charges.where(F.col("ds_code") == "so")
-        .select(F.col("bb_refer_code").alias("order_code"), micros("bb_charge_time").alias("charge_us"), none.alias("arrival_us"), unknown)
+        .select(F.col("bb_refer_code").alias("order_code"), F.col("bb_charge_time").alias("charge_time"), none.alias("arrival_time"))
         .unionByName(arrivals.where(F.col("BusinessType") == "so").select(
-            F.col("OrderNumber").alias("order_code"), none.alias("charge_us"), micros("AddTime").alias("arrival_us"), unknown))
-        .unionByName(ticks.select(F.lit(None).cast("string").alias("order_code"), none.alias("charge_us"), none.alias("arrival_us"), "clock"))
-    )
-    return (
-        events.withColumn("clock", F.col("clock").cast("timestamp")).withWatermark("clock", "1 millisecond")
-        .groupBy("order_code")
-        .applyInPandasWithState(watch, REPORT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+            F.col("OrderNumber").alias("order_code"), none.alias("charge_time"), F.col("AddTime").alias("arrival_time")))
+        .unionByName(ticks.select(F.lit(None).cast("string").alias("order_code"), none.alias("charge_time"), none.alias("arrival_time")))
     )
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(F.col("charge_time").isNotNull() | F.col("arrival_time").isNotNull())
+        _write_parts(_summed(timed, ["order_code"], TIMES, F.min), f"{out_dir}/changes", batch_id)
+        current = _current(spark, out_dir, TIMES_SCHEMA, ["order_code"], TIMES, F.min)
+        due = current.where(_due(wait_days) <= ts_lit(clock))
+        reported = read_report(spark, f"{out_dir}/overdue", TIMES_SCHEMA).where(F.col("batch_id") < batch_id)
+        # Only late orders and the few reported before meet here.
+        known = _summed(reported, ["order_code"], TIMES, F.min).select(
+            F.col("order_code").alias("_code"), F.struct(*TIMES).alias("_known"))
+        changed = due.join(known, F.col("order_code").eqNullSafe(F.col("_code")), "left").where(
+            F.when(F.col("_known").isNull(), _is_late(wait_days)).otherwise(~F.struct(*TIMES).eqNullSafe(F.col("_known"))))
+        _write_parts(changed.select("order_code", *TIMES), f"{out_dir}/overdue", batch_id)
+
+    return _run(events.writeStream.foreachBatch(write), f"{out_dir}/_checkpoints/orders")
 
-def overdue_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+
+def compact_order_times(spark: SparkSession, out_dir: str) -> int | None:
+    return compact_changelog(spark, out_dir, TIMES_SCHEMA, ["order_code"], TIMES, F.min)
+
+
+def overdue_orders(spark: SparkSession, out_dir: str, wait_days: int = 3) -> DataFrame:
     """The reported orders as last known; those that proved to be in time are left out."""
-    reported = spark.read.schema(REPORT).parquet(f"{out_dir}/reported")
-    latest = reported.groupBy("order_code").agg(*[F.min(c).alias(c) for c in ("charge_time", "due_time", "arrival_time")])
-    return latest.where(F.col("arrival_time").isNull() | (F.col("arrival_time") > F.col("due_time")))
+    latest = _summed(read_report(spark, f"{out_dir}/overdue", TIMES_SCHEMA), ["order_code"], TIMES, F.min)
+    return latest.where(_is_late(wait_days)).select("order_code", "charge_time", _due(wait_days).alias("due_time"), "arrival_time")
 
 
 def late_charge_watch(spark: SparkSession, charges: DataFrame, arrivals: DataFrame, out_dir: str, clock) -> DataFrame:
     """Take in what has arrived since the last run and report the orders overdue at ``clock``.
 
-    State, progress and reported rows live in ``out_dir``. A run that was stopped
-    is continued by the next; no order is lost or reported twice.
+    Stored times, progress and reported rows live in ``out_dir``. A run that was
+    stopped is continued by the next; no order is lost or reported twice.
     """
     spark.range(1).select(ts_lit(clock).alias("clock")).write.mode("append").parquet(f"{out_dir}/ticks")
-    ticks = read_stream(spark, f"{out_dir}/ticks", spark.createDataFrame([], TICK).schema)
-    query = (
-        watch_orders(charges, arrivals, ticks, clock).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{out_dir}/reported").option("checkpointLocation", f"{out_dir}/progress")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    watch_orders(charges, arrivals, read_stream(spark, f"{out_dir}/ticks", TICK), out_dir, clock)
     return overdue_orders(spark, out_dir)
 
 

@@ -118,24 +118,26 @@ def _write_parts(parts: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _summed(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Totals of every key over additive per-batch parts."""
-    return parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+def _summed(parts: DataFrame, keys: list[str], values: list[str], total=F.sum) -> DataFrame:
+    """Totals of every key over per-batch parts: sums, or with ``F.min`` the smallest values."""
+    return parts.groupBy(*keys).agg(*[total(v).alias(v) for v in values])
 
 
-def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> DataFrame:
+def _current(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str], total=F.sum) -> DataFrame:
     """Current totals from the newest compacted snapshot (if any) and the
     changelog batches after it; the batch filter prunes older partitions."""
     snapshots = read_report(spark, f"{out_dir}/snapshots", schema)
     covered = snapshots.agg(F.max("batch_id")).first()[0]
     changes = read_report(spark, f"{out_dir}/changes", schema)
     if covered is None:
-        return _summed(changes, keys, values)
+        return _summed(changes, keys, values, total)
     base = snapshots.where(F.col("batch_id") == covered)
-    return _summed(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values)
+    return _summed(base.unionByName(changes.where(F.col("batch_id") > covered)), keys, values, total)
 
 
-def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str]) -> int | None:
+def compact_changelog(
+    spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str], values: list[str], total=F.sum
+) -> int | None:
     """Fold the changelog into a snapshot of current totals, stamped with the
     last batch id it covers, and return that id (None without batches).
 
@@ -150,7 +152,7 @@ def compact_changelog(spark: SparkSession, out_dir: str, schema: T.StructType, k
     done = read_report(spark, f"{out_dir}/snapshots", schema).agg(F.max("batch_id")).first()[0]
     if done is not None and done >= last:
         return done
-    current = _current(spark, out_dir, schema, keys, values)
+    current = _current(spark, out_dir, schema, keys, values, total)
     rows = current.withColumn("batch_id", F.lit(last).cast("long")).select(*schema.fieldNames())
     replace_partitions(rows, f"{out_dir}/snapshots", "batch_id", [last])
     return last

@@ -47,3 +47,20 @@ def test_slices_in_any_order_end_like_the_whole_tables(spark, odd, tmp_path):
             spark, read_stream(spark, f"{tmp_path}/charges/*", BIL_BUSINESS), read_stream(spark, f"{tmp_path}/orders/*", BILL_ORDERS),
             f"{tmp_path}/out", clock)
     assert_same_rows(found, duck_rows(odd, reference_sql("late_charge_watch")))
+
+
+def test_order_times_are_kept_in_tables_and_can_be_compacted(spark, tmp_path):
+    def run(n, charges, arrivals, clock):
+        headers = [(n * 100 + i, code, None, 1, "so", "y", time) for i, (code, time) in enumerate(charges)]
+        orders = [(code, 202010, time, time, "USD", "so", 0, "C", "A") for code, time in arrivals]
+        spark.createDataFrame(headers, BIL_BUSINESS).write.parquet(f"{tmp_path}/charges/{n}")
+        spark.createDataFrame(orders, BILL_ORDERS).write.parquet(f"{tmp_path}/orders/{n}")
+        found = late_charges.late_charge_watch(
+            spark, read_stream(spark, f"{tmp_path}/charges/*", BIL_BUSINESS), read_stream(spark, f"{tmp_path}/orders/*", BILL_ORDERS),
+            f"{tmp_path}/out", clock)
+        return {r["order_code"]: r["arrival_time"] for r in found.collect()}
+
+    assert run(1, [("a", DAY(1)), ("b", DAY(2))], [], "2020-10-04") == {"a": None}
+    assert late_charges.compact_order_times(spark, f"{tmp_path}/out") == 0
+    assert run(2, [("c", DAY(3))], [("a", DAY(7)), ("c", DAY(3))], "2020-10-08") == {"a": DAY(7), "b": None}
+    assert not list((tmp_path / "out").rglob("state")), "no state store holds the orders"
