@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.calendar import year_month
 from ledgerwatch.operators.relational import join_null_safe
 from ledgerwatch.schemas import BILL_FLOWS
-from ledgerwatch.sources.sinks import input_tag, read_report, replace_table, workspace
+from ledgerwatch.sources.sinks import input_tag, materialize, read_report, replace_table, workspace
 from ledgerwatch.sources.tables import Tables
 
 
@@ -52,6 +52,9 @@ def publish_repaired_ledger(flows: DataFrame, orders: DataFrame, path: str) -> D
 
 # FlowIds whose rows are compared by one digest.
 DIGEST_RANGE = 10_000
+# Rows that one task counts, so that its memory doesn't grow with the ledger: few while that takes
+# at most 200 tasks, up to which Spark's shuffle writers hold no rows back in memory.
+FEW_ROWS, MOST_ROWS, FEW_TASKS = 200_000, 1_000_000, 200
 
 
 def _digests(flows: DataFrame) -> DataFrame:
@@ -72,16 +75,22 @@ def ledger_copy_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
 
     All columns count and NULL equals NULL; order, files and partitions don't
     matter. Digests of ranges of FlowIds are compared first, and only rows in
-    ranges that differ are shuffled and counted.
+    ranges that differ are shuffled and counted. They are dealt to tasks before
+    they are counted: nearly all are distinct, so counting them where they are
+    read would hold a whole file split in memory and save nothing.
     """
     columns = BILL_FLOWS.fieldNames()
     digest = ["id_range", "n", "digest", "second_digest"]
     both = _digests(source).unionByName(_digests(copy)).groupBy(*digest).agg(F.count(F.lit(1)).alias("holders"))
-    unequal = both.where(F.col("holders") < 2).select("id_range").distinct()
+    differing = materialize(both.where(F.col("holders") < 2).groupBy("id_range").agg(F.sum("n").alias("n")))
+    n_rows = differing.agg(F.sum("n")).first()[0] or 0
+    tasks = max(min(n_rows // FEW_ROWS + 1, FEW_TASKS), n_rows // MOST_ROWS + 1)
+    unequal = differing.select("id_range")
     rows = source.select(*columns, F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(
         copy.select(*columns, F.lit(0).alias("s"), F.lit(1).alias("c"))
     ).withColumn("id_range", F.floor(F.col("FlowId") / DIGEST_RANGE))
-    counted = join_null_safe(rows, unequal, ["id_range"], "left_semi").groupBy(*columns).agg(
+    dealt = join_null_safe(rows, unequal, ["id_range"], "left_semi").repartition(tasks, *columns)
+    counted = dealt.groupBy(*columns).agg(
         F.sum("s").alias("source_rows"), F.sum("c").alias("copy_rows")
     )
     return counted.where(F.col("source_rows") != F.col("copy_rows"))

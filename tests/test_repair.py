@@ -56,3 +56,12 @@ def test_copy_check_finds_exactly_the_planted_changes(spark):
     swapped = repair.ledger_copy_diff(table(changed), table(rows)).collect()
     assert {(r["source_rows"], r["copy_rows"]) for r in swapped} == {(b, a) for a, b in expected.values()}
     assert repair.ledger_copy_diff(table(rows), table(rows[::-1])).count() == 0
+
+
+def test_copy_check_deals_a_larger_ledger_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repair, "FEW_ROWS", 100)
+    monkeypatch.setattr(repair, "MOST_ROWS", 100)
+    table = lambda codes: spark.createDataFrame([_flow(i, f"{codes}{i}") for i in range(1000)], schemas.BILL_FLOWS).coalesce(1)
+    found = repair.ledger_copy_diff(table("SO"), table("so"))
+    assert found.rdd.getNumPartitions() == 21
+    assert found.count() == 2000
