@@ -33,6 +33,7 @@ def test_replay_resumes_after_a_stop_with_the_same_result(spark, flows, tmp_path
     stopped = backlog.BacklogStore(spark, str(tmp_path / "stopped"))
     backlog.replay_backlog(stopped, flows, FIRST, "2020-08-10")
     assert stopped.latest() is not None
+    assert spark.read.parquet(f"{whole.path}/version=1").count() == expected.count(), "each row is stored once"
     resumed = backlog.replay_backlog(stopped, flows, FIRST, LAST)
     assert _same(resumed, expected)
     again = backlog.replay_backlog(stopped, flows, FIRST, LAST)
