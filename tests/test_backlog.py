@@ -113,6 +113,8 @@ def test_carried_rebuild_equals_single_steps(spark, odd, flows, tmp_path):
     for day in range(9, 17):
         state = backlog.materialize(backlog.advance_open_flows(state, flows, f"2020-10-{day:02d}"))
     assert _same(got, state) and got.count() > 0
+    newest = spark.read.parquet(store.path).agg(F.max("version")).first()[0]
+    assert spark.read.parquet(f"{store.path}/version={newest}").count() == got.count(), "each carried row is stored once"
 
 
 def test_replay_profiles_each_row_once_whatever_the_number_of_dates(spark, flows, tmp_path):
